@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+
+Tables are read as views named after the stored tables. Tests compare each
+query with its SQL on the small data folders.
+"""
+
+from __future__ import annotations
+
+ORACLES: dict[str, str] = {}

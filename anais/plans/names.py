@@ -50,10 +50,3 @@ def explode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_review_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = read_table(spark, data_dir, "review_answers")
     return N.uncovered_pairs(review_sheet(spark, data_dir), answers)
-
-
-def top_authors(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` names with most distinct records (ties by name)."""
-    from anais.operators.stats import top_names
-
-    return top_names(author_mentions(spark, data_dir), k)

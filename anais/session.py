@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Session key holding the working folder of a local run without a checkpoint folder.
+LOCAL_BASE_KEY = "anais.local.workdir"
+
 # Settings the jobs are written for; all are standard Spark options.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -34,27 +38,34 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raise if unset."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext._jsc.sc().conf().get("spark.checkpoint.dir", "")
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A local-mode session without it
+    (a test or a laptop run) gets a fresh folder of its own, since there the
+    local disk is the only disk.
+    """
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_BASE_KEY, None)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return base.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="anais-")
+        spark.conf.set(LOCAL_BASE_KEY, base)
+    base = base.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base + "/rdd")
+    return base
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when there is none."""
-    try:
-        base = checkpoint_base(spark)
-    except RuntimeError:
-        base = fallback.rstrip("/")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base + "/rdd")
-    return base
+    """Use the session's checkpoint folder, or ``fallback`` when there is none."""
+    if not spark.sparkContext.getConf().get("spark.checkpoint.dir", None) and not spark.conf.get(LOCAL_BASE_KEY, None):
+        spark.conf.set(LOCAL_BASE_KEY, fallback.rstrip("/"))
+    return checkpoint_base(spark)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
