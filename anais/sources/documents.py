@@ -87,7 +87,7 @@ def write_document_parts(fragments: DataFrame, path: str) -> DataFrame:
 
 def document_files_scan(spark: SparkSession, path: str, ext: str = ".md") -> DataFrame:
     """Read a folder of documents back, one row per file: (doc, content, n_bytes)."""
-    df = spark.read.option("wholetext", True).option("pathGlobFilter", f"*{ext}").text(path)
+    df = spark.read.option("pathGlobFilter", f"*{ext}").text(path, wholetext=True)
     name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
     return df.select(
         name.alias("doc"),

@@ -27,10 +27,11 @@ from anais.sources.tables import SUBMISSION_COLUMNS
 
 def export_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """The raw export rows of ``data_dir`` as a file stream."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/submissions.parquet").schema
+    glob = "submissions*.parquet"
+    schema = spark.read.option("pathGlobFilter", glob).parquet(data_dir).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", "submissions*.parquet")
+        .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(data_dir)
     )
