@@ -82,12 +82,16 @@ def shingle_hashes(df: DataFrame, id_col: str, text_col: str, k: int = 5) -> Dat
 
 
 def minhash_signatures(shingles: DataFrame, n_hashes: int) -> DataFrame:
-    """(id, sig): ``n_hashes`` MinHash values per shingle set, JVM-side."""
-    sig = F.transform(
-        F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-        lambda i: F.array_min(F.transform(F.col("shingles"), lambda s: F.xxhash64(s, i))),
-    )
-    return shingles.select("id", sig.alias("sig"))
+    """(id, sig): ``n_hashes`` MinHash values per shingle set.
+
+    Shingles are exploded to rows and every hash is a plain seeded column
+    expression, so the work runs in generated code; the per-record minimum is
+    a hash aggregation with a map-side partial step.
+    """
+    rows = shingles.select("id", F.explode("shingles").alias("s"))
+    hashed = rows.select("id", *[F.xxhash64(F.col("s"), F.lit(i)).alias(f"h{i}") for i in range(n_hashes)])
+    mins = hashed.groupBy("id").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(n_hashes)])
+    return mins.select("id", F.array(*[F.col(f"h{i}") for i in range(n_hashes)]).alias("sig"))
 
 
 def lsh_candidates(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
