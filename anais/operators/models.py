@@ -42,8 +42,14 @@ def _jac(a: Column, b: Column) -> Column:
 
 def pair_features(df: DataFrame, a: str = "nome1", b: str = "nome2") -> DataFrame:
     """Order-free similarity features of two names; swapping them changes none."""
-    x = F.regexp_replace(fold(F.btrim(F.col(a), F.lit(" "))), r"\s+", " ")
-    y = F.regexp_replace(fold(F.btrim(F.col(b), F.lit(" "))), r"\s+", " ")
+    # The folded names become columns first so the lambdas below read them
+    # instead of re-folding the text for every character.
+    df = df.select(
+        "*",
+        F.regexp_replace(fold(F.btrim(F.col(a), F.lit(" "))), r"\s+", " ").alias("_x"),
+        F.regexp_replace(fold(F.btrim(F.col(b), F.lit(" "))), r"\s+", " ").alias("_y"),
+    )
+    x, y = F.col("_x"), F.col("_y")
     lx, ly = F.length(x), F.length(y)
     mx = F.greatest(lx, ly, F.lit(1)).cast("double")
     wx, wy = F.split(x, " "), F.split(y, " ")
@@ -68,7 +74,7 @@ def pair_features(df: DataFrame, a: str = "nome1", b: str = "nome2") -> DataFram
         "f_word_gap": F.abs(F.size(wx) - F.size(wy)).cast("double"),
         "f_prefix": prefix.cast("double") / mx,
     }
-    return df.select("*", *[F.coalesce(v, F.lit(0.0)).alias(k) for k, v in feats.items()])
+    return df.select("*", *[F.coalesce(v, F.lit(0.0)).alias(k) for k, v in feats.items()]).drop("_x", "_y")
 
 
 def pair_labels(answers: DataFrame) -> DataFrame:

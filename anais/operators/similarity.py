@@ -70,13 +70,16 @@ def shingle_hashes(df: DataFrame, id_col: str, text_col: str, k: int = 5) -> Dat
     """(id, shingles): distinct 64-bit hashes of runs of ``k`` consecutive words.
 
     Text is lower-cased and split on whitespace; a text shorter than ``k``
-    words is one shingle.
+    words is one shingle. The word array is materialised as a column before
+    the per-shingle lambda runs, so each text is split once, not once per
+    shingle.
     """
     words = F.filter(F.split(F.lower(F.col(text_col)), r"\s+", -1), lambda w: w != F.lit(""))
-    n = F.size(words)
+    split = df.select(F.col(id_col).alias("id"), words.alias("_w"))
+    n = F.size("_w")
     starts = F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1)))
-    sh = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, k), " ")))
-    return df.select(F.col(id_col).alias("id"), F.when(n > 0, F.array_distinct(sh)).alias("shingles")).filter(
+    sh = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(F.col("_w"), i, k), " ")))
+    return split.select("id", F.when(n > 0, F.array_distinct(sh)).alias("shingles")).filter(
         F.col("shingles").isNotNull()
     )
 
