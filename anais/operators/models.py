@@ -161,7 +161,8 @@ def predict_themes(trained, records: DataFrame, spellings: DataFrame) -> DataFra
     labels, model = trained
     scored = model.transform(_text(records))
     pred = scored.select("codigo", _predicted_label(labels).alias("theme_label"))
-    # One row per theme label: a short list.
+    # One row per theme label, no more rows than the model has classes, and the
+    # fitted model already holds one coefficient row per class.
     return pred.join(F.broadcast(spellings), "theme_label", "left").select("codigo", F.col("spelling").alias("predicted"))
 
 

@@ -20,8 +20,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anais.session import list_files
-
 # Ship this module's code inside the UDFs, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -65,24 +63,24 @@ def write_document_parts(fragments: DataFrame, path: str) -> DataFrame:
     """Write each doc as ordered part files in ``path/doc=<doc>``; return the manifest.
 
     The global sort by (doc, ord) range-partitions the fragments, so a large
-    document spans several tasks and its part files follow one another.
+    document spans several tasks and its part files follow one another. The
+    text writer ends every fragment with one line break, so a doc's written
+    size is the sum of its fragments' UTF-8 lengths plus one byte each; the
+    manifest computes it in the same aggregation as the fragment count.
     """
-    spark = fragments.sparkSession
-    counts = fragments.groupBy("doc").agg(F.count(F.lit(1)).alias("n_fragments"))
+    value = F.coalesce(F.col("content"), F.lit(""))
     (
         fragments.orderBy("doc", "ord")
-        .select("doc", F.coalesce(F.col("content"), F.lit("")).alias("value"))
+        .select("doc", value.alias("value"))
         .write.mode("overwrite")
         .partitionBy("doc")
         .option("lineSep", "\n")
         .text(path)
     )
-    sizes = []
-    for doc in [r["doc"] for r in counts.select("doc").collect()]:
-        files = list_files(spark, f"{path.rstrip('/')}/doc={doc}")
-        sizes.append((doc, sum(s for _, s in files)))
-    size_df = spark.createDataFrame(sizes, "doc string, n_bytes bigint")
-    return counts.join(size_df, "doc").select("doc", "n_fragments", "n_bytes")
+    return fragments.groupBy("doc").agg(
+        F.count(F.lit(1)).alias("n_fragments"),
+        F.sum(F.octet_length(value) + F.lit(1)).cast("bigint").alias("n_bytes"),
+    )
 
 
 def document_files_scan(spark: SparkSession, path: str, ext: str = ".md") -> DataFrame:
