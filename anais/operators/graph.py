@@ -1,10 +1,11 @@
 """Iterative graph jobs: connected components and pointer following.
 
 Both run as a loop of joins over tables that shrink or stay bounded. Each round
-is cut from its lineage with a reliable ``checkpoint()`` (the folder named by
-``spark.checkpoint.dir``), so a lost executor recomputes one round at most and
-the plan does not grow with the number of rounds. Convergence is checked with
-a count, a single number per round.
+is written once as a table in the folder named by ``spark.checkpoint.dir`` and
+read back, so a lost executor recomputes one round at most and the plan does
+not grow with the number of rounds. A round's table is removed once the next
+round is written. Convergence is checked with a count, a single number per
+round.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anais.session import checkpoint_base
+from anais.session import materialize, remove_own_path
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -25,12 +26,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     pointer jumping (a node takes its label's label), converges in a number of
     rounds close to the logarithm of the component diameter.
     """
-    checkpoint_base(edges.sparkSession)
+    spark = edges.sparkSession
     e = edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
+    links, links_path = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), "cc-links")
     nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels, labels_path = materialize(nodes.select("node", F.col("node").alias("label")), "cc-labels")
     for _ in range(max_rounds):
         neighbour = links.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"
@@ -40,19 +41,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
         )
         hop = cand.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = cand.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
-        ).checkpoint()
+        jumped, jumped_path = materialize(
+            cand.join(hop, "label", "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
+            ),
+            "cc-labels",
+        )
         changed = (
             jumped.join(labels.withColumnRenamed("label", "old"), "node")
             .filter(F.col("label") != F.col("old"))
             .count()
         )
-        labels = jumped
+        remove_own_path(spark, labels_path)
+        labels, labels_path = jumped, jumped_path
         if changed == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")
+    remove_own_path(spark, links_path)
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -72,8 +78,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     gives null for both. Pointer doubling needs about log2(chain length)
     rounds.
     """
-    checkpoint_base(pointers.sparkSession)
-    p = pointers.select("src", "dst", "ambiguous").checkpoint()
+    spark = pointers.sparkSession
+    p, p_path = materialize(pointers.select("src", "dst", "ambiguous"), "chain-pointers")
     n_src = p.count()
     # state: where a src has got to (at), steps so far, and whether it ended.
     state = p.select(
@@ -84,11 +90,15 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     )
     srcs = p.select(F.col("src").alias("at"), F.col("ambiguous").alias("at_bad"))
     # A src whose current node is no src has ended.
-    state = state.join(srcs, "at", "left").select(
-        "src", "at", "hops",
-        (F.col("bad") | F.coalesce(F.col("at_bad"), F.lit(False))).alias("bad"),
-        F.col("at_bad").isNull().alias("done"),
-    ).checkpoint()
+    state, state_path = materialize(
+        state.join(srcs, "at", "left").select(
+            "src", "at", "hops",
+            (F.col("bad") | F.coalesce(F.col("at_bad"), F.lit(False))).alias("bad"),
+            F.col("at_bad").isNull().alias("done"),
+        ),
+        "chain-state",
+    )
+    remove_own_path(spark, p_path)
     rounds = max(1, math.ceil(math.log2(max(n_src, 1))) + 2)
     for _ in range(rounds):
         open_rows = state.filter(~F.col("done") & ~F.col("bad")).count()
@@ -99,13 +109,18 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             F.col("bad").alias("bad2"), F.col("done").alias("done2"),
         )
         moving = ~F.col("done") & ~F.col("bad")
-        state = state.join(nxt, "at", "left").select(
-            "src",
-            F.when(moving, F.col("at2")).otherwise(F.col("at")).alias("at"),
-            F.when(moving, F.col("hops") + F.col("h2")).otherwise(F.col("hops")).alias("hops"),
-            F.when(moving, F.col("bad2")).otherwise(F.col("bad")).alias("bad"),
-            F.when(moving, F.col("done2")).otherwise(F.col("done")).alias("done"),
-        ).checkpoint()
+        new_state, new_path = materialize(
+            state.join(nxt, "at", "left").select(
+                "src",
+                F.when(moving, F.col("at2")).otherwise(F.col("at")).alias("at"),
+                F.when(moving, F.col("hops") + F.col("h2")).otherwise(F.col("hops")).alias("hops"),
+                F.when(moving, F.col("bad2")).otherwise(F.col("bad")).alias("bad"),
+                F.when(moving, F.col("done2")).otherwise(F.col("done")).alias("done"),
+            ),
+            "chain-state",
+        )
+        remove_own_path(spark, state_path)
+        state, state_path = new_state, new_path
     # Whatever has neither ended nor failed after enough doublings is on a cycle.
     ok = F.col("done") & ~F.col("bad")
     return state.select(

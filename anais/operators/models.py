@@ -93,12 +93,16 @@ def pair_split(df: DataFrame, held_out_of: int = 4) -> Column:
     return F.pmod(F.xxhash64(F.least(a, b), F.greatest(a, b)), F.lit(held_out_of)) == 0
 
 
-def train_pair_model(labelled: DataFrame):
-    """Fit the pair model on the training share of labelled answers."""
+def train_pair_model(labelled: DataFrame, max_iter: int = 30):
+    """Fit the pair model on the training share of labelled answers.
+
+    Each L-BFGS iteration is one pass over the training rows; nine features
+    converge well within ``max_iter`` passes.
+    """
     feats = pair_features(labelled)
     train = feats.filter(~pair_split(feats))
     asm = VectorAssembler(inputCols=PAIR_FEATURES, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01)
     return Pipeline(stages=[asm, lr]).fit(train)
 
 
@@ -131,11 +135,13 @@ def _text(records: DataFrame) -> DataFrame:
     return records.withColumn("_text", F.concat_ws(" ", F.col("titulo"), F.col("titulo"), F.col("resumo")))
 
 
-def train_theme_model(labelled: DataFrame, vocab_size: int = 1 << 18):
+def train_theme_model(labelled: DataFrame, vocab_size: int = 1 << 18, max_iter: int = 30):
     """Fit TF-IDF + multinomial logistic regression; returns (labels, model).
 
     The vocabulary keeps words seen in at least two training records, capped
-    at ``vocab_size`` by frequency, which bounds the model's width.
+    at ``vocab_size`` by frequency, which bounds the model's width. Each
+    L-BFGS iteration is one distributed pass over the cached training
+    vectors; held-out accuracy settles well before ``max_iter`` passes.
     """
     from pyspark.ml.feature import StringIndexer
 
@@ -146,7 +152,7 @@ def train_theme_model(labelled: DataFrame, vocab_size: int = 1 << 18):
         StopWordsRemover(inputCol="_tok", outputCol="_words", stopWords=StopWordsRemover.loadDefaultStopWords("portuguese")),
         CountVectorizer(inputCol="_words", outputCol="_tf", minDF=2.0, vocabSize=vocab_size),
         IDF(inputCol="_tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001, family="multinomial"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001, family="multinomial"),
     ]
     return list(indexer.labels), Pipeline(stages=stages).fit(indexer.transform(train))
 

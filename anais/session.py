@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session key holding the working folder of a local run without a checkpoint folder.
 LOCAL_BASE_KEY = "anais.local.workdir"
@@ -110,6 +110,29 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[s
     return sorted(out)
 
 
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
+
+
+def materialize(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once as a table under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    only once (an unpersisted ``checkpoint()`` runs it twice: once to count,
+    once to save), and the re-read table gives the planner exact sizes.
+    Returns the table and its path, so an iterative job can remove the
+    rounds it no longer needs.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), path
+
+
 def local_dir(path: str) -> str:
     os.makedirs(local_fs_path(path), exist_ok=True)
     return path
