@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from anais.operators import publishing as P
 from anais.plans.common import config_map, config_value, load_current
 from anais.plans.records import out_dir
-from anais.sources.documents import document_files_scan as _scan
 from anais.sources.documents import write_document_parts, write_documents
 from anais.sources.tables import read_table
 
@@ -74,13 +73,6 @@ def publish_markdown(spark: SparkSession, data_dir: str, out: str | None = None)
     return manifest.select("doc", F.col("n_fragments").alias("n_records"), "n_bytes")
 
 
-def document_files_scan(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the Markdown parts, then read the folder back one row per file."""
-    path = out_dir(spark, out, "documents", "markdown")
-    write_documents(markdown_dump(spark, data_dir), path, ".md")
-    return _scan(spark, path, ".md")
-
-
 def publish_proceedings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the dump, contents, index and body documents; return the manifest."""
     base = out_dir(spark, out, "documents", "proceedings")

@@ -12,7 +12,7 @@ from anais.operators.categories import metadata_report as _metadata
 from anais.session import work_path
 from anais.sources.csv import csv_report_sink, csv_scan
 from anais.sources.documents import table_refresh
-from anais.sources.tables import SUBMISSION_COLUMNS, SUBMISSION_TEXT_COLUMNS, submissions
+from anais.sources.tables import SUBMISSION_COLUMNS, submissions
 
 
 def out_dir(spark: SparkSession, out: str | None, *parts: str) -> str:
@@ -91,19 +91,6 @@ def csv_report_roundtrip(spark: SparkSession, data_dir: str, out: str | None = N
     return back.select(F.col("codigo").cast("bigint").alias("codigo"), *[c for c in df.columns if c != "codigo"])
 
 
-def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rename display headers of an export to identifiers (stand-in headers)."""
-    from anais.operators.schema import DISPLAY_HEADERS, normalize_columns as _norm
-
-    raw = submissions(spark, data_dir)
-    shown = raw.select(
-        F.col("codigo").cast("string").alias(DISPLAY_HEADERS[0]),
-        *[F.col(c).alias(h) for c, h in zip(SUBMISSION_TEXT_COLUMNS, DISPLAY_HEADERS[1:])],
-        "exported_at",
-    )
-    return _norm(shown)
-
-
 def merge_submission_exports(
     spark: SparkSession, data_dir: str, out: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
