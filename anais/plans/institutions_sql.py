@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for the institution clean-up."""
 
+from anais.plans.names_sql import MENTIONS_CTE
 from anais.plans.records_sql import CURRENT_RECORDS_CTE
 
 
@@ -67,3 +68,8 @@ FROM units WHERE level = 1 GROUP BY unit"""
 
 INSTITUTION_ALIAS_GAPS_SQL = f"""WITH {OVERRIDES_CTE}
 SELECT instituicao, count(*) AS n_records FROM expanded WHERE matched AND nome IS NULL GROUP BY instituicao"""
+
+AUTHOR_INSTITUTIONS_SQL = f"""WITH {OVERRIDES_CTE},{MENTIONS_CTE}
+SELECT m.autor, list_sort(list(DISTINCT u.unit)) AS institutions, count(DISTINCT m.codigo) AS n_records
+FROM mentions m JOIN units u ON u.codigo = m.codigo AND u.level = 1
+WHERE m.autor <> '' GROUP BY m.autor"""

@@ -11,7 +11,8 @@ def fold_sql(expr: str) -> str:
     return f"lower({out})"
 
 
-AUTHOR_MENTIONS_CTE = f"""{CURRENT_RECORDS_CTE},
+# Mentions and roll-up over a `records` CTE defined before them.
+MENTIONS_CTE = f"""
 lists AS (
   SELECT codigo, string_split_regex(trim(autores, ' ;.,'), '\\s*;[;\\s]*') AS l FROM records WHERE autores IS NOT NULL
 ),
@@ -21,6 +22,8 @@ rollup AS (
   SELECT autor, count(*) AS n, list_sort(list(codigo)) AS codigos FROM mentions WHERE autor <> '' GROUP BY autor
 )"""
 
+AUTHOR_MENTIONS_CTE = f"{CURRENT_RECORDS_CTE},{MENTIONS_CTE}"
+
 AUTHOR_MENTIONS_SQL = f"WITH {AUTHOR_MENTIONS_CTE} SELECT * FROM mentions"
 
 AUTHOR_ROLLUP_SQL = f"WITH {AUTHOR_MENTIONS_CTE} SELECT * FROM rollup"

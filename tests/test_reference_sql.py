@@ -12,7 +12,8 @@ from anais.plans import programme_sql as G
 from anais.plans import publishing_sql as P
 from anais.plans import records_sql as R
 from anais.plans import review_sql as V
-from anais.plans.analytics import author_theme_sets, coauthor_pairs, duplicate_titles, top_authors
+from anais.plans import analytics_sql as Y
+from anais.plans.analytics import author_theme_sets, coauthor_pairs, duplicate_titles, near_duplicate_abstracts, top_authors
 
 from conftest import data_root
 from helpers import duckdb_rows, rows
@@ -40,6 +41,7 @@ CASES = [
     (top_authors, N.TOP_AUTHORS_SQL),
     (coauthor_pairs, N.COAUTHOR_PAIRS_SQL),
     (duplicate_titles, N.DUPLICATE_TITLES_SQL),
+    (near_duplicate_abstracts, Y.NEAR_DUPLICATE_ABSTRACTS_SQL),
     (review.review_sheet_load, V.REVIEW_SHEET_LOAD_SQL),
     (review.review_edges, V.REVIEW_EDGES_SQL),
     (review.correction_map, V.CORRECTION_MAP_SQL),
@@ -51,6 +53,7 @@ CASES = [
     (institutions.normalize_institutions, I.NORMALIZE_INSTITUTIONS_SQL),
     (institutions.institution_counts, I.INSTITUTION_COUNTS_SQL),
     (institutions.institution_alias_gaps, I.INSTITUTION_ALIAS_GAPS_SQL),
+    (institutions.author_institutions, I.AUTHOR_INSTITUTIONS_SQL),
     (programme.typed_outline, G.TYPED_OUTLINE_SQL),
     (programme.outline_fill, G.OUTLINE_FILL_SQL),
     (programme.theme_sequence, G.THEME_SEQUENCE_SQL),
