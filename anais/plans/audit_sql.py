@@ -2,7 +2,7 @@
 
 from anais.plans.records_sql import CURRENT_RECORDS_CTE
 
-_DOMAINS = """
+DOMAINS_CTE = """
 record_domains AS (
   SELECT DISTINCT codigo, flagged, lower(regexp_replace(piece, '^[^@]+@', '')) AS domain
   FROM (
@@ -17,14 +17,14 @@ INVALID_EMAILS_SQL = f"""WITH {CURRENT_RECORDS_CTE}
 SELECT codigo, e_mail FROM records
 WHERE e_mail IS NOT NULL AND NOT regexp_matches(lower(e_mail), '^[a-z0-9_\\-\\.]+@')"""
 
-EMAIL_DOMAINS_SQL = f"WITH {CURRENT_RECORDS_CTE}, {_DOMAINS} SELECT DISTINCT domain FROM record_domains"
+EMAIL_DOMAINS_SQL = f"WITH {CURRENT_RECORDS_CTE}, {DOMAINS_CTE} SELECT DISTINCT domain FROM record_domains"
 
-DOMAIN_MX_STATUS_SQL = f"""WITH {CURRENT_RECORDS_CTE}, {_DOMAINS}
+DOMAIN_MX_STATUS_SQL = f"""WITH {CURRENT_RECORDS_CTE}, {DOMAINS_CTE}
 SELECT d.domain,
        CASE WHEN m.has_mx THEN 'ok' WHEN NOT m.has_mx THEN 'fail' ELSE 'unknown' END AS status
 FROM (SELECT DISTINCT domain FROM record_domains) d LEFT JOIN mx_snapshot m ON m.domain = d.domain"""
 
-EMAIL_AUDIT_SQL = f"""WITH {CURRENT_RECORDS_CTE}, {_DOMAINS}
+EMAIL_AUDIT_SQL = f"""WITH {CURRENT_RECORDS_CTE}, {DOMAINS_CTE}
 SELECT d.domain,
        CASE WHEN m.has_mx THEN 'ok' WHEN NOT m.has_mx THEN 'fail' ELSE 'unknown' END AS status,
        count(*) AS n_records, count(*) FILTER (WHERE flagged) AS n_flagged

@@ -38,3 +38,16 @@ def test_stream_split_in_any_order_and_restart(spark, sf001, scratch):
     run_upsert_stream(spark, stream_dir, log, ck)
     want = rows(current_records(raw).collect())
     assert rows(compact(spark, log).collect()) == want
+
+
+def test_stream_counts_equal_batch_counts(spark, sf0001):
+    from anais.plans import streams
+    from anais.plans import streams_sql as S
+
+    from helpers import duckdb_rows
+
+    got = rows(streams.stream_email_domain_counts(spark, sf0001).collect())
+    assert got == duckdb_rows(sf0001, S.DOMAIN_RECORD_COUNTS_SQL)
+    # A second run resumes from the checkpoint and changes nothing.
+    got = rows(streams.stream_author_counts(spark, sf0001).collect())
+    assert got == duckdb_rows(sf0001, S.AUTHOR_MENTION_COUNTS_SQL)
