@@ -106,13 +106,14 @@ def quarantine(raw: DataFrame) -> DataFrame:
     conflicts = s.filter(~F.col("single")).select(
         "codigo", F.col("top.exported_at").alias("_latest")
     )
-    # Only rejected records travel through this join; the partial
-    # aggregation below collapses repeated copies before the shuffle.
+    # Repeated copies collapse first, in the map-side step of the
+    # de-duplication, so a record id repeated across a large share of the rows
+    # reaches the join as its few distinct rows, not as every copy.
     conflicting = (
-        trimmed.join(conflicts, "codigo")
+        trimmed.dropDuplicates()
+        .join(conflicts, "codigo")
         .filter(F.col("exported_at") == F.col("_latest"))
         .drop("_latest")
-        .dropDuplicates()
         .select(F.lit("conflicting_versions").alias("rule"), *SUBMISSION_COLUMNS)
     )
     return conflicting.unionByName(missing)
