@@ -1,7 +1,14 @@
 """Reference SQL (DuckDB) for the e-mail and category audits."""
 
+from anais.plans.names_sql import fold_sql
 from anais.plans.records_sql import CURRENT_RECORDS_CTE
 
+
+def fold_key_sql(expr: str) -> str:
+    """Accent-free lower case with whitespace runs collapsed and trimmed."""
+    return f"trim(regexp_replace({fold_sql(expr)}, '\\s+', ' ', 'g'))"
+
+
 DOMAINS_CTE = """
 record_domains AS (
   SELECT DISTINCT codigo, flagged, lower(regexp_replace(piece, '^[^@]+@', '')) AS domain
@@ -38,3 +45,15 @@ FROM records GROUP BY modalidade_aprovada"""
 
 THEME_MODALITY_COUNTS_SQL = f"""WITH {CURRENT_RECORDS_CTE}
 SELECT temario, modalidade_aprovada, count(*) AS n FROM records GROUP BY temario, modalidade_aprovada"""
+
+# Presentation-type spellings mapped to the configured type with the same
+# accent-free, lower-case, whitespace-collapsed form.
+MODALITY_CLEANUP_SQL = f"""WITH {CURRENT_RECORDS_CTE},
+keys AS (SELECT unnest(json_keys(json_extract(conf, '$.modalidade'))) AS canonical FROM pub_config),
+folded_keys AS (SELECT canonical, {fold_key_sql('canonical')} AS f FROM keys),
+counts AS (
+  SELECT modalidade_aprovada AS value, count(*) AS n FROM records
+  WHERE modalidade_aprovada IS NOT NULL GROUP BY modalidade_aprovada
+)
+SELECT c.value, k.canonical, coalesce(c.value = k.canonical, false) AS exact, c.n
+FROM counts c LEFT JOIN folded_keys k ON k.f = {fold_key_sql('c.value')}"""

@@ -33,6 +33,7 @@ CASES = [
     (audit.domain_mx_status, A.DOMAIN_MX_STATUS_SQL),
     (audit.email_audit, A.EMAIL_AUDIT_SQL),
     (audit.modality_counts, A.MODALITY_COUNTS_SQL),
+    (audit.modality_cleanup, A.MODALITY_CLEANUP_SQL),
     (audit.theme_modality_counts, A.THEME_MODALITY_COUNTS_SQL),
     (names.author_mentions, N.AUTHOR_MENTIONS_SQL),
     (names.author_rollup, N.AUTHOR_ROLLUP_SQL),
