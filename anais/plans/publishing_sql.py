@@ -36,3 +36,17 @@ SELECT codigo, slug, substr(md5(titulo), 1, 5) AS md5_key,
        '<a name="' || slug || '">' || {_ESC} || '</a>' AS anchor,
        count(*) OVER (PARTITION BY slug) > 1 AS collides
 FROM s"""
+
+# One row per element of each record's JSON 'contribs' list, in list order;
+# invalid JSON, a non-object, or a missing or non-list 'contribs' gives none.
+JSON_CONTRIBUTORS_SQL = """
+WITH ok AS (
+  SELECT codigo, metadata::JSON AS m FROM contributors
+  WHERE metadata IS NOT NULL AND json_valid(metadata) AND json_type(metadata::JSON) = 'OBJECT'
+    AND json_type(metadata::JSON, '$.contribs') = 'ARRAY'
+),
+el AS (SELECT codigo, unnest(generate_series(1, json_array_length(m, '$.contribs')::BIGINT)) AS pos, m FROM ok)
+SELECT codigo, pos::INTEGER AS pos,
+       CASE WHEN json_type(m, '$.contribs[' || (pos - 1) || '].nome_full') = 'VARCHAR'
+            THEN json_extract_string(m, '$.contribs[' || (pos - 1) || '].nome_full') END AS nome_full
+FROM el"""

@@ -63,12 +63,13 @@ CASES = [
     (programme.outline_modality_mismatch, G.OUTLINE_MODALITY_MISMATCH_SQL),
     (publishing.assign_parts, P.ASSIGN_PARTS_SQL),
     (publishing.config_lookup, P.CONFIG_LOOKUP_SQL),
+    (publishing.json_contributors, P.JSON_CONTRIBUTORS_SQL),
     (publishing.markdown_dump, P.MARKDOWN_DUMP_SQL),
     (publishing.anchor_table, P.ANCHOR_TABLE_SQL),
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.001"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_reference_sql(spark, folder, query, sql):
     d = f"{data_root()}/{folder}"
