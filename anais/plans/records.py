@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from anais.operators import records as R
 from anais.operators.categories import metadata_report as _metadata
-from anais.session import work_path
+from anais.session import read_small_files, work_path, write_small_file
 from anais.sources.csv import csv_report_sink, csv_scan
 from anais.sources.documents import table_refresh
 from anais.sources.tables import SUBMISSION_COLUMNS, submissions
@@ -127,16 +127,11 @@ def merge_submission_exports(
 
 
 def _read_log(spark: SparkSession, path: str) -> list[dict]:
-    from anais.session import path_exists
-
-    if not path_exists(spark, path):
-        return []
-    rows = spark.read.option("recursiveFileLookup", True).text(path).collect()
-    entries = sorted((json.loads(r[0]) for r in rows), key=lambda e: e["seq"])
-    return entries
+    """The applied exports, in the order they were applied."""
+    entries = [json.loads(t) for t in read_small_files(spark, path, ".json")]
+    return sorted(entries, key=lambda e: e["seq"])
 
 
 def _append_log(spark: SparkSession, path: str, seq: int, entry: dict) -> None:
-    """Commit one batch: a one-line file per applied export."""
-    line = json.dumps({"seq": seq, **entry})
-    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/{seq:05d}")
+    """Commit one batch: a one-line file per applied export, written after its table."""
+    write_small_file(spark, f"{path}/{seq:05d}.json", json.dumps({"seq": seq, **entry}))

@@ -110,6 +110,44 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[s
     return sorted(out)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small metadata file (a commit-log entry) from the driver.
+
+    The file is written under a temporary name and renamed into place, so a
+    reader sees either no entry or the whole entry.
+    """
+    p, fs = _fs(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    fs.delete(p, True)
+    fs.rename(tmp, p)
+
+
+def read_small_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+    """Contents of the small metadata files directly inside ``folder``, by name."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in sorted(fs.listStatus(p), key=lambda st: st.getPath().getName()):
+        name = st.getPath().getName()
+        if st.isFile() and name.endswith(suffix) and not name.endswith(".tmp"):
+            stream = fs.open(st.getPath())
+            try:
+                out.append(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+    return out
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job wrote itself earlier in the same run."""
     jvm = spark.sparkContext._jvm

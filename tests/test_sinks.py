@@ -71,3 +71,24 @@ def test_table_refresh_leaves_one_copy(spark, scratch):
     table_refresh(df, path)
     back = table_refresh(df, path)
     assert sorted(r.id for r in back.collect()) == list(range(10))
+
+
+def test_merge_exports_resumes_after_a_stop(spark, sf0001, scratch):
+    from anais.operators.records import current_records
+    from anais.plans.records import merge_submission_exports
+    from anais.session import read_small_files
+
+    from helpers import rows
+
+    out = f"{scratch}/merged"
+    merge_submission_exports(spark, sf0001, out=out, stop_after=2)
+    assert len(read_small_files(spark, f"{out}/_log", ".json")) == 2
+    # The restart applies only the remaining exports.
+    result = merge_submission_exports(spark, sf0001, out=out)
+    entries = read_small_files(spark, f"{out}/_log", ".json")
+    raw = spark.read.parquet(f"{sf0001}/submissions.parquet")
+    assert len(entries) == raw.select("exported_at").distinct().count()
+    want = rows(current_records(raw).collect())
+    assert rows(result.collect()) == want
+    # A run with nothing left to apply returns the same table.
+    assert rows(merge_submission_exports(spark, sf0001, out=out).collect()) == want
