@@ -50,3 +50,16 @@ SELECT codigo, pos::INTEGER AS pos,
        CASE WHEN json_type(m, '$.contribs[' || (pos - 1) || '].nome_full') = 'VARCHAR'
             THEN json_extract_string(m, '$.contribs[' || (pos - 1) || '].nome_full') END AS nome_full
 FROM el"""
+
+# Records per listed presentation type and theme, then the total over all records.
+CONTENTS_SUMMARY_SQL = f"""WITH {PARTS_CTE},
+g AS (
+  SELECT modalidade_aprovada AS modality, temario AS theme, count(*) AS n FROM records
+  WHERE modalidade_aprovada IN (SELECT k FROM mods) GROUP BY modalidade_aprovada, temario
+)
+SELECT modality, theme, n,
+       '<p class="tema">' || coalesce(replace(replace(replace(theme, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '')
+       || ' (' || n::VARCHAR || ')</p>' AS html
+FROM g
+UNION ALL
+SELECT NULL, NULL, count(*), '<p>Total geral ' || count(*)::VARCHAR || ' resumos</p>' FROM records"""

@@ -64,6 +64,7 @@ CASES = [
     (publishing.assign_parts, P.ASSIGN_PARTS_SQL),
     (publishing.config_lookup, P.CONFIG_LOOKUP_SQL),
     (publishing.json_contributors, P.JSON_CONTRIBUTORS_SQL),
+    (publishing.contents_summary, P.CONTENTS_SUMMARY_SQL),
     (publishing.markdown_dump, P.MARKDOWN_DUMP_SQL),
     (publishing.anchor_table, P.ANCHOR_TABLE_SQL),
 ]
