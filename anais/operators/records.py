@@ -13,6 +13,7 @@ a record exported thousands of times costs one row per map task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -81,13 +82,34 @@ def _title_ok(c: Column) -> Column:
 
 def current_records(raw: DataFrame) -> DataFrame:
     """Typed, validated current records: one row per kept ``codigo``."""
-    s = _latest_summary(trim_rows(raw), ["codigo"])
+    return _current_from(_latest_summary(trim_rows(raw), ["codigo"]))
+
+
+def _current_from(s: DataFrame) -> DataFrame:
     kept = s.filter(F.col("single") & _title_ok(F.col("top.titulo")))
     return kept.select(
         "codigo", *[F.col(f"top.{c}").alias(c) for c in TEXT], F.col("top.exported_at").alias("exported_at")
     )
 
 
+def load_and_quarantine(raw: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
+    """Write the quarantine and the current records from one aggregation.
+
+    Both outputs come from the same per-record summary, so it is persisted
+    for the two writes (a lost executor recomputes its share from the raw
+    rows) and released afterwards. The records table is replaced on every run
+    and returned as read back.
+    """
+    trimmed = trim_rows(raw)
+    s = _latest_summary(trimmed, ["codigo"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _quarantine_from(trimmed, s).write.mode("overwrite").parquet(quarantine_path)
+        _current_from(s).write.mode("overwrite").parquet(records_path)
+    finally:
+        s.unpersist()
+    return raw.sparkSession.read.parquet(records_path)
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Distinct latest-export rows of every rejected ``codigo`` with its rule.
 
@@ -96,7 +118,10 @@ def quarantine(raw: DataFrame) -> DataFrame:
     empty. Earlier exports are never listed.
     """
     trimmed = trim_rows(raw)
-    s = _latest_summary(trimmed, ["codigo"])
+    return _quarantine_from(trimmed, _latest_summary(trimmed, ["codigo"]))
+
+
+def _quarantine_from(trimmed: DataFrame, s: DataFrame) -> DataFrame:
     missing = s.filter(F.col("single") & ~_title_ok(F.col("top.titulo"))).select(
         F.lit("missing_title").alias("rule"),
         "codigo",

@@ -11,14 +11,11 @@ from anais.operators import names as N
 from anais.operators import records as R
 from anais.plans.records import out_dir
 from anais.sources.csv import csv_report_sink
-from anais.sources.documents import table_refresh
 from anais.sources.tables import submissions
 
 
 def _load(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
-    raw = submissions(spark, data_dir)
-    R.quarantine(raw).write.mode("overwrite").parquet(f"{base}/quarantine")
-    return table_refresh(R.current_records(raw), f"{base}/records")
+    return R.load_and_quarantine(submissions(spark, data_dir), f"{base}/records", f"{base}/quarantine")
 
 
 def _name_tables(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

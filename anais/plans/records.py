@@ -29,9 +29,7 @@ def data_key(data_dir: str) -> str:
 def load_submissions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Validate the raw rows, store the quarantine and the records table, return the table."""
     base = out_dir(spark, out, "records")
-    raw = submissions(spark, data_dir)
-    R.quarantine(raw).write.mode("overwrite").parquet(f"{base}/quarantine")
-    return table_refresh(R.current_records(raw), f"{base}/current")
+    return R.load_and_quarantine(submissions(spark, data_dir), f"{base}/current", f"{base}/quarantine")
 
 
 def submission_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from anais.sources.csv import csv_report_sink, csv_scan
@@ -92,3 +93,17 @@ def test_merge_exports_resumes_after_a_stop(spark, sf0001, scratch):
     assert rows(result.collect()) == want
     # A run with nothing left to apply returns the same table.
     assert rows(merge_submission_exports(spark, sf0001, out=out).collect()) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_load_and_quarantine_equal_the_separate_operators(spark, scratch, folder):
+    from anais.operators.records import current_records, load_and_quarantine, quarantine
+    from conftest import data_root
+
+    from helpers import rows
+
+    raw = spark.read.parquet(f"{data_root()}/{folder}/submissions.parquet")
+    records = load_and_quarantine(raw, f"{scratch}/records", f"{scratch}/quarantine")
+    assert rows(records.collect()) == rows(current_records(raw).collect())
+    stored_q = spark.read.parquet(f"{scratch}/quarantine")
+    assert rows(stored_q.collect()) == rows(quarantine(raw).select(*stored_q.columns).collect())
