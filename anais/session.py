@@ -120,15 +120,16 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small metadata file (a commit-log entry) from the driver.
 
     The file is written under a temporary name and renamed into place, so a
-    reader sees either no entry or the whole entry.
+    reader sees either no entry or the whole entry. An existing entry is never
+    replaced: the rename then fails and so does the call.
     """
     p, fs = _fs(spark, path)
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    fs.delete(p, True)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise RuntimeError(f"could not commit {path}: an entry is already there")
 
 
 def read_small_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
