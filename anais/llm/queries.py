@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anais.llm.bpe import decode_bpe, encode_bpe
+from anais.llm.quality_rules import judge_documents
 from anais.llm.token_counts import count_tokens
 from anais.llm.vocabulary import share_vocabulary
 
@@ -45,3 +46,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         count_tokens(F.col("text"), vocabulary).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures and verdict of the quality rules for every document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_documents(docs).select(
+        "doc.doc_id", *[F.col(m).cast("long").alias(m) for m in measures], "base_failed", "kept"
+    )
