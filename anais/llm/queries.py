@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anais.llm.bpe import decode_bpe, encode_bpe
+from anais.llm.language_id import identify_language, in_training_fold, train_language_model
 from anais.llm.quality_rules import judge_documents
 from anais.llm.token_counts import count_tokens
 from anais.llm.vocabulary import share_vocabulary
@@ -55,3 +56,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(docs).select(
         "doc.doc_id", *[F.col(m).cast("long").alias(m) for m in measures], "base_failed", "kept"
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, held_out, lang_pred, score) of every document; a fifth of them is kept out of the fit."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    model = train_language_model(docs.filter(in_training_fold(F.col("doc_id"))))
+    found = docs.select("doc_id", identify_language(F.col("text"), model).alias("found"))
+    return found.select(
+        "doc_id",
+        (~in_training_fold(F.col("doc_id"))).alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        F.col("found.score").alias("score"),
+    )
