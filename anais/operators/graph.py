@@ -18,48 +18,51 @@ from pyspark.sql import functions as F
 from anais.session import materialize, remove_own_path
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): component is the smallest node reachable from each node.
 
-    ``edges`` has string columns (src, dst); links are undirected and self
-    links only register a node. Min-label propagation, followed each round by
-    pointer jumping (a node takes its label's label), converges in a number of
-    rounds close to the logarithm of the component diameter.
+    ``edges`` has columns (src, dst) of one orderable type; links are undirected,
+    and a self link or an edge with one null end only registers a node. Each round
+    links every node's larger neighbours to its smallest one (large star), then its
+    smaller neighbours and the node itself (small star). This keeps the components
+    and turns each into a star around its smallest node, in a number of rounds that
+    grows with the logarithm of the number of nodes, whatever the shape. The loop
+    ends when a round changes no link.
     """
     spark = edges.sparkSession
-    e = edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links, links_path = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), "cc-links")
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    labels, labels_path = materialize(nodes.select("node", F.col("node").alias("label")), "cc-labels")
-    for _ in range(max_rounds):
-        neighbour = links.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        nearest = neighbour.groupBy("node").agg(F.min("label").alias("_nl"))
-        cand = labels.join(nearest, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
-        )
-        hop = cand.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped, jumped_path = materialize(
-            cand.join(hop, "label", "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
-            ),
-            "cc-labels",
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") != F.col("old"))
-            .count()
-        )
-        remove_own_path(spark, labels_path)
-        labels, labels_path = jumped, jumped_path
-        if changed == 0:
+    given, given_path = materialize(edges.select("src", "dst"), "cc-edges")
+    nodes = given.select(F.explode(F.array("src", "dst")).alias("node")).filter("node is not null").distinct()
+    # A link always leads from the larger node to the smaller.
+    links = given.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    links, path = materialize(links.distinct(), "cc-links")
+    state = _link_state(links)
+    while state[0]:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.min("dst").alias("low"))
+        large = both.join(least, "src").filter(F.col("dst") > F.col("src"))
+        large = large.select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct()
+        low = large.groupBy("src").agg(F.min("dst").alias("low"))
+        small = large.join(low, "src").filter(F.col("dst") != F.col("low")).select(F.col("dst").alias("src"), "low")
+        new = small.unionByName(low).select("src", F.col("low").alias("dst")).distinct()
+        links, new_path = materialize(new, "cc-links")
+        remove_own_path(spark, path)
+        path, before, state = new_path, state, _link_state(links)
+        if state == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    remove_own_path(spark, links_path)
-    return labels.select("node", F.col("label").alias("component"))
+    stars = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    labels, _ = materialize(
+        nodes.join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "cc-labels"
+    )
+    for own in (path, given_path):
+        remove_own_path(spark, own)
+    return labels
+
+
+def _link_state(links: DataFrame) -> tuple[int, int | None]:
+    """Number of links and a checksum of them."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

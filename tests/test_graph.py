@@ -58,3 +58,10 @@ def test_coauthor_components_link_names_through_shared_records(spark):
         ("davi", "davi", 1),
         ("eva", "eva", 3), ("fabio", "eva", 3), ("gil", "eva", 3),
     }
+
+
+def test_components_of_long_paths_in_any_order(spark):
+    path = [1, *range(500, 1, -1)]
+    edges = [(f"{a:04d}", f"{b:04d}") for a, b in zip(path, path[1:])] + [("x", None), (None, "y"), (None, None), ("z", "z")]
+    rows = connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()
+    assert sorted(map(tuple, rows)) == [(f"{k:04d}", "0001") for k in range(1, 501)] + [(c, c) for c in "xyz"]
