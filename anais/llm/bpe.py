@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column
@@ -194,13 +195,18 @@ def slices(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
     return list(zip(cuts[:-1], cuts[1:], strict=True))
 
 
+def text_sizes(texts: pa.Array) -> np.ndarray:
+    """Bytes of each text; 0 for null."""
+    return np.array(pc.binary_length(texts).fill_null(0), dtype=np.int64)
+
+
 def encode_bpe(text: Column, vocabulary: Broadcast) -> Column:
     """array<int>: the ids of each whole text."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         own, ids, counts = codec(vocabulary.value), [], []
-        sizes = np.array(pa.compute.binary_length(texts).fill_null(0), dtype=np.int64)
+        sizes = text_sizes(texts)
         for a, b in slices(sizes, SLICE_CHARS):
             some, count = own.encode(texts[a:b].to_pylist())
             ids.append(some)
@@ -218,7 +224,7 @@ def decode_bpe(ids: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         own, texts = codec(vocabulary.value), []
-        counts = np.array(pa.compute.list_value_length(lists).fill_null(0), dtype=np.int64)
+        counts = np.array(pc.list_value_length(lists).fill_null(0), dtype=np.int64)
         for a, b in slices(counts, SLICE_CHARS):
             some = np.array(lists[a:b].flatten().fill_null(-1), dtype=np.int64)
             known = (some >= 0) & (some < len(own.token_length))

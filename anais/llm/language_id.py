@@ -4,8 +4,8 @@ A sparse multinomial logistic regression over TF-IDF weights of hashed character
 n-grams, trained with follow-the-regularised-leader and an elastic-net penalty.
 Its confidence is then calibrated with one temperature on rows kept out of the fit.
 
-The fit sees a bounded sample of labelled documents (``sample_rows``), the ones
-with the smallest hash of their id. Prediction reads every whole text.
+The fit sees a bounded sample of labelled documents (``sample_rows``). Prediction
+reads every whole text.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0, and
 so is everything when no labelled text exists. Equal scores go to the language
@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anais.llm.bpe import slices
+from anais.llm.bpe import slices, text_sizes
+from anais.llm.samples import bounded_sample, read_sparse, sparse_rows
 from anais.llm.token_counts import LETTER, character_classes
 
 UNKNOWN = "und"
@@ -139,32 +140,22 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     driver, at most 2 ** BUCKET_BITS numbers a row.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = F.xxhash64("doc_id")
-    last = usable.select(order.alias("h")).orderBy("h").limit(sample_rows).agg(F.max("h")).first()[0]
-    if last is None:
-        return LanguageModel([], np.zeros(0), np.zeros(0))
 
-    @F.arrow_udf("struct<bucket:array<short>,n:array<int>>")
+    @F.arrow_udf("struct<bucket:array<int>,n:array<float>>")
     def sparse(texts: pa.Array) -> pa.Array:
-        buckets, numbers, ends = [], [], [0]
+        rows = []
         for text in texts:
-            counts, _ = ngram_counts([text.as_py()])
-            found = np.flatnonzero(counts[0])
-            buckets.append(found.astype(np.int16))
-            numbers.append(counts[0][found].astype(np.int32))
-            ends.append(ends[-1] + len(found))
-        lists = [
-            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*a, np.zeros(0, t)]), p))
-            for a, t, p in ((buckets, np.int16, pa.int16()), (numbers, np.int32, pa.int32()))
-        ]
-        return pa.StructArray.from_arrays(lists, ["bucket", "n"])
-
-    sample = usable.filter(order <= last).select("doc_id", "lang", "text").orderBy(order, "lang", "text").limit(sample_rows)
-    rows = sample.select("lang", sparse("text").alias("x")).toArrow().to_pydict()
-    counts = np.zeros((len(rows["lang"]), 1 << BUCKET_BITS), dtype=np.float32)
-    for k, x in enumerate(rows["x"]):
-        counts[k, x["bucket"]] = x["n"]
-    return fit_languages(counts, rows["lang"])
+            counts = ngram_counts([text.as_py()])[0][0]
+            rows.append((np.flatnonzero(counts), counts[counts > 0]))
+        return sparse_rows(rows)
+
+    sample = bounded_sample(usable, sample_rows).select("lang", sparse("text").alias("x")).toArrow()
+    if not len(sample):
+        return LanguageModel([], np.zeros(0), np.zeros(0))
+    row, bucket, n = read_sparse(sample["x"])
+    counts = np.zeros((len(sample), 1 << BUCKET_BITS), dtype=np.float32)
+    counts[row, bucket] = n
+    return fit_languages(counts, sample["lang"].to_pylist())
 
 
 def identify_language(text: Column, model: LanguageModel) -> Column:
@@ -173,7 +164,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang:string,score:double>")
     def identify(texts: pa.Array) -> pa.Array:
         names, scores = [], [np.zeros(0)]
-        sizes = np.array(pa.compute.binary_length(texts).fill_null(0), dtype=np.int64) + SLICE_CHARS // SLICE_ROWS
+        sizes = text_sizes(texts) + SLICE_CHARS // SLICE_ROWS
         for a, b in slices(sizes, SLICE_CHARS):
             name, score = model.predict(texts[a:b].to_pylist())
             names += name

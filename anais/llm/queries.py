@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from anais.llm.bpe import decode_bpe, encode_bpe
 from anais.llm.language_id import identify_language, in_training_fold, train_language_model
+from anais.llm.near_duplicates import near_duplicates
 from anais.llm.quality_rules import judge_documents
 from anais.llm.token_counts import count_tokens
 from anais.llm.vocabulary import share_vocabulary
@@ -69,3 +70,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("found.lang").alias("lang_pred"),
         F.col("found.score").alias("score"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, n_shingles, component_id): documents linked by near-equal sets of 3-word shingles."""
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -35,7 +35,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from anais.llm.bpe import slices
+from anais.llm.bpe import slices, text_sizes
 from anais.llm.vocabulary import byte_letters, parse_vocabulary
 
 # White space as Unicode defines it.
@@ -287,7 +287,7 @@ def count_tokens(text: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
         own = token_counter(vocabulary.value)
-        sizes = np.array(pa.compute.binary_length(texts).fill_null(0), dtype=np.int64)
+        sizes = text_sizes(texts)
         counts = [own(texts[a:b].to_pylist()) for a, b in slices(sizes, SLICE_CHARS)]
         return pa.array(np.concatenate(counts) if counts else [], pa.int64())
 
