@@ -148,16 +148,14 @@ class _Join:
         )
         return places.join(hubs.filter("classes > 1"), "shingle").select("shingle", "grp", "n", "at", "hub")
 
+    def close(self, p: str, q: str) -> Column:
+        """Whether two sets can be similar by the bits in which their bitmaps differ."""
+        differ = sum(F.bit_count(F.get(f"{p}.bits", k).bitwiseXOR(F.get(f"{q}.bits", k))) for k in range(BITS // 64))
+        return differ * (100 + self.percent) <= (F.col(f"{p}.n") + F.col(f"{q}.n")) * (100 - self.percent)
+
     def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of classes that are similar: first by their bitmaps, then by their texts."""
-        a = self.classes.select(F.col("doc_id").alias("a"), F.struct("n", "bits").alias("p"))
-        b = self.classes.select(F.col("doc_id").alias("b"), F.struct("n", "bits").alias("q"))
-        differ = F.aggregate(
-            F.zip_with("p.bits", "q.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y
-        )
-        close = differ * (100 + self.percent) <= (F.col("p.n") + F.col("q.n")) * (100 - self.percent)
-        near = pairs.distinct().join(a, "a").join(b, "b").filter(close).select("a", "b")
-        return verified(near, self.docs, self.width, self.percent)
+        """The pairs (a, b) of documents that are similar, by their texts."""
+        return verified(pairs.distinct(), self.docs, self.width, self.percent)
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -165,24 +163,26 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     docs = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
     join = _Join(docs, width, percent)
     shared, _ = materialize(join.shared(), "shared-shingles")
-    members = join.classes.select("grp", "doc_id")
+    members = join.classes.select("grp", "doc_id", "bits")
     to_hub = shared.filter(join.near(F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at")))
-    stars = to_hub.select("grp", F.col("hub.grp").alias("b")).distinct().join(members, "grp")
-    first, _ = materialize(join.links(stars.filter("doc_id != b").select(F.col("doc_id").alias("a"), "b")), "near-links")
+    p, q = join.classes.alias("p"), join.classes.filter("grp = doc_id").alias("q")
+    stars = to_hub.select("grp", F.col("hub.grp").alias("to")).distinct().join(p, "grp").join(q, F.col("to") == F.col("q.doc_id"))
+    stars = stars.filter((F.col("p.doc_id") != F.col("to")) & join.close("p", "q"))
+    first, _ = materialize(join.links(stars.select(F.col("p.doc_id").alias("a"), F.col("to").alias("b"))), "near-links")
     component = connected_components(first.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
     # Shingles whose classes still lie in several components.
     named = (
         shared.join(members, "grp")
         .join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("shingle", "doc_id", "n", "at", F.coalesce("component", "doc_id").alias("part"))
+        .select("shingle", "doc_id", "n", "at", "bits", F.coalesce("component", "doc_id").alias("part"))
     )
     parts = named.groupBy("shingle").agg(F.min("part").alias("one"), F.max("part").alias("other"))
     rest = named.join(parts.filter("one != other").select("shingle"), "shingle")
     p, q = rest.alias("p"), rest.alias("q")
     across = (F.col("p.doc_id") < F.col("q.doc_id")) & (F.col("p.part") != F.col("q.part"))
     fits = join.near(F.col("p.n"), F.col("p.at"), F.col("q.n"), F.col("q.at"))
-    pairs = p.join(q, (F.col("p.shingle") == F.col("q.shingle")) & across & fits)
+    pairs = p.join(q, (F.col("p.shingle") == F.col("q.shingle")) & across & fits & join.close("p", "q"))
     second = join.links(pairs.select(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b")))
     edges = component.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(second)
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from anais.llm.bpe import decode_bpe, encode_bpe
 from anais.llm.language_id import identify_language, in_training_fold, train_language_model
+from anais.llm.mixing import mix_documents
 from anais.llm.near_duplicates import near_duplicates
+from anais.llm.quality_classifier import grade_text, train_grade_model
 from anais.llm.quality_rules import judge_documents
 from anais.llm.token_counts import count_tokens
 from anais.llm.vocabulary import share_vocabulary
@@ -75,3 +77,45 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents linked by near-equal sets of 3-word shingles."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, expected_grade, p_clean, p_good, kept) of every document.
+
+    Ratings are 0 for toxic, 1 for poor and 2 for good documents. Documents that are more likely
+    toxic than not are not kept.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    model = train_grade_model(docs, labels.select("doc_id", grade.alias("grade")), n_grades=3)
+    graded = docs.select("doc_id", grade_text(F.col("text"), model).alias("g"))
+    return graded.select(
+        "doc_id",
+        F.col("g.expected").alias("expected_grade"),
+        F.get("g.reach", 0).alias("p_clean"),
+        F.get("g.reach", 1).alias("p_good"),
+        (F.get("g.reach", 0) >= 0.5).alias("kept"),
+    )
+
+
+# Long and short documents get equal weight; English gets half of each.
+DOMAIN_WEIGHTS = {("long",): 0.5, ("short",): 0.5, ("long", "en"): 0.5, ("short", "en"): 0.5}
+LONG_WORDS = 1000
+
+
+def mixed_documents(docs: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
+    """Mix documents by length class, language and source; adds domain, n_words and epoch."""
+    words = F.regexp_count("text", F.lit(r"\S+"))
+    sized = docs.withColumn("n_words", F.coalesce(words, F.lit(0)))
+    domain = F.when(F.col("n_words") >= LONG_WORDS, "long").otherwise("short")
+    return mix_documents(
+        sized.withColumn("domain", domain), ["domain", "lang", "source"], "n_words", budget_share, DOMAIN_WEIGHTS, max_epochs
+    )
+
+
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, epoch, domain, lang, source, n_words) of the documents that the mix takes."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    mixed = mixed_documents(docs, budget_share=0.8, max_epochs=3)
+    return mixed.select("doc_id", "epoch", "domain", "lang", "source", "n_words")
