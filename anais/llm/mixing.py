@@ -24,6 +24,8 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from anais.session import materialize
+
 RANGES = 1024
 
 
@@ -108,7 +110,8 @@ def mix_documents(
     order = Window.partitionBy(*names).orderBy("_epoch", "_range").rowsBetween(Window.unboundedPreceding, 0)
     before = ranges.withColumn("_before", F.sum("_in_range").over(order) - F.col("_in_range")).join(budget, names)
     cuts = before.filter("_before < _budget").groupBy(*names, "_budget")
-    cuts = cuts.agg(F.max(F.struct("_epoch", "_range", "_before")).alias("_cut"))
+    # One row per leaf, stored so that the join knows its size.
+    cuts, _ = materialize(cuts.agg(F.max(F.struct("_epoch", "_range", "_before")).alias("_cut")), "mix-budgets")
     placed = keyed.join(cuts, names).withColumn("_place", F.struct("_epoch", "_range"))
     cut = F.struct("_cut._epoch", "_cut._range")
     rows = Window.partitionBy(*names).orderBy("_key", "_tokens").rowsBetween(Window.unboundedPreceding, 0)

@@ -36,8 +36,6 @@ from anais.session import materialize
 
 WIDTH = 3
 PERCENT = 90
-# Shingles are counted if their hash lies in this lowest part of all hashes, where prefixes come from.
-COUNTED_PART = 5
 # The number of frequent shingles moved to the end of the order; it only bounds what is broadcast (16 bytes each).
 MOST_FREQUENT = 1 << 20
 BITS = 1024
@@ -57,12 +55,15 @@ def lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64))
 
 
-def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (sorted) and counts of the shingles that most documents share."""
+def frequent_shingles(docs: DataFrame, width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (sorted) and counts of the shingles that most documents share.
+
+    Prefixes come from the lowest hashes, so only those up to twice a prefix's share are counted.
+    """
+    most = np.uint64((1 << 64) * min(2 * (100 - percent), 99) // 100)
 
     @F.arrow_udf("array<bigint>")
     def counted(texts: pa.Array) -> pa.Array:
-        most = np.uint64((1 << 64) // COUNTED_PART)
         return lists([s[: np.searchsorted(s, most)] for some in text_slices(texts) for s in shingle_sets(some, width)])
 
     counts = docs.select(F.explode(counted("text")).alias("shingle")).groupBy("shingle").count().filter("count > 2")
@@ -74,7 +75,7 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
 
 def described_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(doc_id, set) with each set's size, signature, prefix and bitmap."""
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, width))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, width, percent))
 
     @F.arrow_udf(SET)
     def describe(texts: pa.Array) -> pa.Array:

@@ -6,17 +6,20 @@ document, vector or page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anais.llm.bpe import decode_bpe, encode_bpe
 from anais.llm.language_id import identify_language, in_training_fold, train_language_model
+from anais.llm.metric_search import top_inner_products
 from anais.llm.mixing import mix_documents
 from anais.llm.near_duplicates import near_duplicates
 from anais.llm.quality_classifier import grade_text, train_grade_model
 from anais.llm.quality_rules import judge_documents
 from anais.llm.token_counts import count_tokens
 from anais.llm.vocabulary import share_vocabulary
+from anais.llm.warc import read_archives, write_archives
+from anais.session import scratch_path
 
 # Documents with more tokens than this do not fit one training sequence.
 TOKEN_LIMIT = 2048
@@ -119,3 +122,34 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     mixed = mixed_documents(docs, budget_share=0.8, max_epochs=3)
     return mixed.select("doc_id", "epoch", "domain", "lang", "source", "n_words")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every page, read back from its archive."""
+    path = scratch_path(spark, "archives")
+    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+
+    def page(record_id: str) -> Column:
+        return F.expr(f"try_cast(regexp_extract({record_id}, '<urn:page:(.*)>', 1) as bigint)")
+
+    records = read_archives(spark, path, with_payload=False).filter("type != 'gap'")
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def quantised(vector: Column, steps: int = 256) -> Column:
+    """array<int>: every component in whole steps; null if a component is null or not finite."""
+    usable = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * steps).cast("int")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(query_id, rank, vec_id, score): the 5 best matches of every fiftieth vector among all others."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    rows = rows.select("vec_id", quantised(F.col("embedding")).alias("vector"))
+    return top_inner_products(rows, F.col("vec_id") % 50 == 0, k=5).select("query_id", "rank", "vec_id", "score")
