@@ -135,5 +135,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 
 def passing_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    return judge_documents(docs).filter("kept").select("doc.*")
+    """The documents that pass, with their own columns.
+
+    The row number keeps the optimiser from pushing the filter below the measures, where it would
+    write out every array again for each of its uses.
+    """
+    judged = judge_documents(docs).select("doc", F.when(F.monotonically_increasing_id() >= 0, F.col("kept")).alias("kept"))
+    return judged.filter("kept").select("doc.*")
