@@ -106,14 +106,16 @@ def corrected_records(records: DataFrame, corrected: DataFrame) -> DataFrame:
 
 def correction_closure(cmap: DataFrame) -> DataFrame:
     """(from_name, final_name, hops): corrections followed to the end of the chain."""
-    keyed = cmap.select(
-        name_key(F.col("from_name")).alias("src"), name_key(F.col("to_name")).alias("dst")
-    ).filter(F.col("src") != F.col("dst"))
+    names = cmap.select(name_key(F.col("from_name")).alias("src"), name_key(F.col("to_name")).alias("dst"))
+    keyed = names.filter(F.col("src") != F.col("dst"))
     pointers = keyed.groupBy("src").agg(
         F.min("dst").alias("dst"), (F.countDistinct("dst") > 1).alias("ambiguous")
     )
-    r = follow_pointers(pointers)
-    return r.select(F.col("src").alias("from_name"), F.col("final").alias("final_name"), "hops")
+    r = follow_pointers(pointers).select(F.col("src").alias("from_name"), F.col("final").alias("final_name"), "hops")
+    # A name whose only targets are null leads nowhere.
+    lost = names.groupBy("src").agg(F.count("dst").alias("targets")).filter("src is not null and targets = 0")
+    nowhere = lost.select(F.col("src").alias("from_name"), F.lit(None).cast("string").alias("final_name"), F.lit(None).cast("int").alias("hops"))
+    return r.unionByName(nowhere)
 
 
 def name_clusters(edges: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def _kept(arr: Column) -> Column:
 
 def institution_units(records: DataFrame, col: str = "instituicao") -> DataFrame:
     """(codigo, affiliation_pos, level, unit) of every kept piece."""
-    affs = _kept(F.split(F.col(col), ";", -1))
+    # Levels are split before anything is trimmed: a trailing " / " is a separator too.
+    affs = F.filter(F.split(F.col(col), ";", -1), lambda x: ~strip_ws(x).isin(*UNKNOWN_VALUES))
     a = records.filter(F.col(col).isNotNull()).select("codigo", F.posexplode(affs).alias("ap", "aff"))
     u = a.select("codigo", "ap", F.posexplode(_kept(F.split(F.col("aff"), " / ", -1))).alias("lv", "unit"))
     return u.select(

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from anais.functions.text import initcap_upper_only, trim_spaces
 from anais.operators.sequence import DEFAULT_BUCKET, fill_forward, running_number
 
-INTEGER_ID = r"^[+-]?[0-9]+$"
+INTEGER_ID = r"\A[+-]?[0-9]+\z"
 
 
 def typed_outline(outline: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def json_contributors(contributors: DataFrame) -> DataFrame:
 
 def slug(title: Column) -> Column:
     """Runs of non-word characters become '_', then accents go and case drops."""
-    return F.lower(unaccent(F.regexp_replace(title, r"[^\p{L}\p{N}_]+", "_")))
+    return F.lower(unaccent(F.regexp_replace(title, r"[^\p{L}\p{M}\p{N}_]+", "_")))
 
 
 def anchor_table(records: DataFrame, title: str = "titulo", key: str | None = None, trunc: int = 5) -> DataFrame:

@@ -30,7 +30,7 @@ def running_number(df: DataFrame, group: str, order: str, out: str, bucket: int
         (F.sum("_n").over(Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
     j = b.join(offsets, [group, "_b"])
-    return j.withColumn(out, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("int")).drop("_b", "_rn", "_off")
+    return j.withColumn(out, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("long")).drop("_b", "_rn", "_off")
 
 
 def fill_forward(

@@ -94,6 +94,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at a path."""
+    p, fs = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[str, int]]:
     """(path, size) of the files directly inside a folder."""
     jvm = spark.sparkContext._jvm

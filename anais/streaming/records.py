@@ -22,19 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anais.operators.records import TEXT, trim_rows, with_row_hash
+from anais.session import is_folder
 from anais.sources.tables import SUBMISSION_COLUMNS
 
 
 def export_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The raw export rows of ``data_dir`` as a file stream."""
-    glob = "submissions*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(data_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir)
-    )
+    """The raw export rows of ``data_dir`` as a file stream, from one file or a folder of part files."""
+    table, names = f"{data_dir}/submissions.parquet", {"pathGlobFilter": "submissions*.parquet"}
+    source, options = (table, {}) if is_folder(spark, table) else (data_dir, names)
+    schema = spark.read.options(**options).parquet(source).schema
+    stream = spark.readStream.schema(schema).options(**options).option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(source)
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
