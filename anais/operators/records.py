@@ -8,7 +8,8 @@ title is quarantined rather than replaced by an older version.
 
 All per-record decisions come out of one hash aggregation keyed by ``codigo``.
 Its partial (map-side) step collapses identical copies before the shuffle, so
-a record exported thousands of times costs one row per map task.
+a record exported thousands of times costs one row per map task. The whole row
+is hashed before the shuffle, which carries only the hashes and the columns asked for.
 """
 
 from __future__ import annotations
@@ -52,16 +53,17 @@ def with_row_hash(df: DataFrame, cols: list[str] = TEXT) -> DataFrame:
     return df.select("*", *_row_hashes(cols))
 
 
-def _latest_summary(trimmed: DataFrame, keys: list[str]) -> DataFrame:
+def _latest_summary(trimmed: DataFrame, keys: list[str], columns: list[str] = TEXT) -> DataFrame:
     """Per key group: the latest export's row and whether it is the only one.
 
     ``top`` is the greatest (exported_at, h1, h2, row) and ``bot`` the greatest
     (exported_at, ~h1, ~h2); both land in the latest export, and they point at
-    the same row exactly when that export holds one distinct row.
+    the same row exactly when that export holds one distinct row. Of the row,
+    ``top`` has only ``columns`` and ``titled``, whether it has a title.
     """
-    h = with_row_hash(trimmed)
+    h = with_row_hash(trimmed).withColumn("titled", _title_ok(F.col("titulo")))
     agg = h.groupBy(*keys).agg(
-        F.max(F.struct("exported_at", "_h1", "_h2", *TEXT)).alias("top"),
+        F.max(F.struct("exported_at", "_h1", "_h2", "titled", *columns)).alias("top"),
         F.max(
             F.struct(
                 F.col("exported_at"),
@@ -80,15 +82,15 @@ def _title_ok(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
-def current_records(raw: DataFrame) -> DataFrame:
-    """Typed, validated current records: one row per kept ``codigo``."""
-    return _current_from(_latest_summary(trim_rows(raw), ["codigo"]))
+def current_records(raw: DataFrame, columns: list[str] = TEXT) -> DataFrame:
+    """Typed, validated current records: one row per kept ``codigo``, with the text ``columns`` asked for."""
+    return _current_from(_latest_summary(trim_rows(raw), ["codigo"], columns), columns)
 
 
-def _current_from(s: DataFrame) -> DataFrame:
-    kept = s.filter(F.col("single") & _title_ok(F.col("top.titulo")))
+def _current_from(s: DataFrame, columns: list[str] = TEXT) -> DataFrame:
+    kept = s.filter(F.col("single") & F.col("top.titled"))
     return kept.select(
-        "codigo", *[F.col(f"top.{c}").alias(c) for c in TEXT], F.col("top.exported_at").alias("exported_at")
+        "codigo", *[F.col(f"top.{c}").alias(c) for c in columns], F.col("top.exported_at").alias("exported_at")
     )
 
 
@@ -122,7 +124,7 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def _quarantine_from(trimmed: DataFrame, s: DataFrame) -> DataFrame:
-    missing = s.filter(F.col("single") & ~_title_ok(F.col("top.titulo"))).select(
+    missing = s.filter(F.col("single") & ~F.col("top.titled")).select(
         F.lit("missing_title").alias("rule"),
         "codigo",
         *[F.col(f"top.{c}").alias(c) for c in TEXT],
@@ -203,9 +205,7 @@ def batch_upsert(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     is deleted.
     """
     s = _latest_summary(trim_rows(batch), ["codigo"])
-    valid = s.filter(F.col("single") & _title_ok(F.col("top.titulo"))).select(
-        "codigo", *[F.col(f"top.{c}").alias(c) for c in TEXT], F.col("top.exported_at").alias("exported_at")
-    )
+    valid = _current_from(s)
     if stored is None:
         return valid
     touched = s.select("codigo")

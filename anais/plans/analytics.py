@@ -10,7 +10,7 @@ from anais.plans.common import load_current
 
 
 def _mentions_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    records = load_current(spark, data_dir)
+    records = load_current(spark, data_dir, "autores", "temario")
     return N.author_mentions(records), records
 
 
@@ -25,15 +25,15 @@ def approx_authors_by_theme(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abstract_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.length_quantiles(load_current(spark, data_dir))
+    return S.length_quantiles(load_current(spark, data_dir, "modalidade_aprovada", "resumo"))
 
 
 def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.duplicate_titles(load_current(spark, data_dir))
+    return S.duplicate_titles(load_current(spark, data_dir, "titulo"))
 
 
 def near_duplicate_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.near_duplicates(load_current(spark, data_dir))
+    return S.near_duplicates(load_current(spark, data_dir, "resumo"))
 
 
 def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from anais.operators.records import current_records
-from anais.sources.tables import read_table, submissions
+from anais.sources.tables import SUBMISSION_TEXT_COLUMNS, read_table, submissions
 
 
-def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current records derived from the raw export rows."""
-    return current_records(submissions(spark, data_dir))
+def load_current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The current records derived from the raw export rows.
+
+    Name the text columns that the caller needs, so that the load shuffles no others.
+    """
+    return current_records(submissions(spark, data_dir), list(columns) or SUBMISSION_TEXT_COLUMNS)
 
 
 def config_map(spark: SparkSession, data_dir: str, section: str) -> DataFrame:

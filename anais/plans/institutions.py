@@ -68,4 +68,4 @@ def author_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     from anais.operators.names import author_mentions
     from anais.operators.stats import author_institutions as _ai
 
-    return _ai(author_mentions(load_current(spark, data_dir)), _units(spark, data_dir))
+    return _ai(author_mentions(load_current(spark, data_dir, "autores")), _units(spark, data_dir))

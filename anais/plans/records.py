@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from anais.operators import records as R
 from anais.operators.categories import metadata_report as _metadata
-from anais.session import read_small_files, work_path, write_small_file
+from anais.session import materialize, read_small_files, work_path, write_small_file
 from anais.sources.csv import csv_report_sink, csv_scan
 from anais.sources.documents import table_refresh
 from anais.sources.tables import SUBMISSION_COLUMNS, submissions
@@ -19,6 +19,13 @@ def out_dir(spark: SparkSession, out: str | None, *parts: str) -> str:
     return out.rstrip("/") if out else work_path(spark, *parts)
 
 
+def written_report(df: DataFrame, path: str, order_by: list, header: bool = True) -> DataFrame:
+    """Compute a report once, write it as sorted CSV at ``path`` and return its stored rows."""
+    stored, _ = materialize(df, "report")
+    csv_report_sink(stored, path, order_by, header=header)
+    return stored
+
+
 def data_key(data_dir: str) -> str:
     """Short stable name of an input folder, for state that belongs to it."""
     import hashlib
@@ -28,7 +35,7 @@ def data_key(data_dir: str) -> str:
 
 def load_submissions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Validate the raw rows, store the quarantine and the records table, return the table."""
-    base = out_dir(spark, out, "records")
+    base = out_dir(spark, out, "records", data_key(data_dir))
     return R.load_and_quarantine(submissions(spark, data_dir), f"{base}/current", f"{base}/quarantine")
 
 
@@ -62,7 +69,7 @@ def records_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def refresh_records_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the current records twice in a row and read the stored table back."""
-    path = out_dir(spark, out, "records", "refreshed")
+    path = out_dir(spark, out, "records", data_key(data_dir), "refreshed")
     raw = submissions(spark, data_dir)
     for _ in range(2):
         table_refresh(R.current_records(raw), path)
@@ -73,16 +80,15 @@ def metadata_report(spark: SparkSession, data_dir: str, out: str | None = None)
     """Write the metadata report (CSV with header, by codigo) and return its rows."""
     from anais.plans.common import load_current
 
-    df = _metadata(load_current(spark, data_dir))
-    csv_report_sink(df, out_dir(spark, out, "reports", "metadata"), [F.col("codigo")])
-    return df
+    df = _metadata(load_current(spark, data_dir, "titulo", "e_mail", "instituicao", "cidade"))
+    return written_report(df, out_dir(spark, out, "reports", "metadata"), [F.col("codigo")])
 
 
 def csv_report_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the metadata rows as CSV and read them back with every column as text."""
     from anais.plans.common import load_current
 
-    df = _metadata(load_current(spark, data_dir))
+    df = _metadata(load_current(spark, data_dir, "titulo", "e_mail", "instituicao", "cidade"))
     path = out_dir(spark, out, "reports", "metadata_roundtrip")
     csv_report_sink(df, path, [F.col("codigo")])
     back = csv_scan(spark, path)
@@ -94,7 +100,8 @@ def merge_submission_exports(
 ) -> DataFrame:
     """Apply each export as an upsert batch, in export order, resumable.
 
-    Each batch writes a new version of the stored table, then records the
+    Each batch writes its rejected rows to a quarantine of its own and a new
+    version of the stored table, then records the
     applied export in a small commit log; a restart reads the log and skips
     batches already applied. ``stop_after`` ends the run early (to exercise a
     restart).
@@ -113,6 +120,7 @@ def merge_submission_exports(
         if stop_after is not None and done >= stop_after:
             break
         batch = raw.filter(F.col("exported_at") == F.lit(t))
+        R.quarantine(batch).write.mode("overwrite").parquet(f"{base}/quarantine/v{i:05d}")
         new = R.batch_upsert(stored, batch)
         path = f"{base}/v{i:05d}"
         new.write.mode("overwrite").parquet(path)

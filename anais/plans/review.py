@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from anais.operators import corrections as K
 from anais.operators import names as N
 from anais.plans.common import load_current
-from anais.plans.records import out_dir
+from anais.plans.records import out_dir, written_report
 from anais.sources.csv import review_sheet_load as _load
 from anais.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def apply_corrections(spark: SparkSession, data_dir: str, out: str | None = None
     """Corrected author lists; the ambiguous names are written alongside."""
     cmap = correction_map(spark, data_dir).cache()
     K.ambiguous_names(cmap).write.mode("overwrite").parquet(out_dir(spark, out, "corrections", "ambiguous"))
-    mentions = N.author_mentions(load_current(spark, data_dir))
+    mentions = N.author_mentions(load_current(spark, data_dir, "autores"))
     return K.apply_corrections(mentions, cmap)
 
 
@@ -60,9 +60,8 @@ def name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_review_incremental(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sheet pairs no answered sheet has covered; written as the new sheet."""
-    from anais.plans.names import review_sheet
-    from anais.sources.csv import csv_report_sink
+    from anais.plans.names import similar_pairs
 
-    sheet = N.uncovered_pairs(review_sheet(spark, data_dir), read_table(spark, data_dir, "review_answers")).cache()
-    csv_report_sink(sheet, out_dir(spark, out, "reports", "review_sheet_new"), N.sheet_order())
-    return sheet
+    sheet = N.review_sheet(similar_pairs(spark, data_dir))
+    new = N.uncovered_pairs(sheet, read_table(spark, data_dir, "review_answers"))
+    return written_report(new, out_dir(spark, out, "reports", "review_sheet_new"), N.sheet_order())

@@ -11,17 +11,10 @@ null apart.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-# Ship this module's code inside the UDFs, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Token no export contains; it makes only a bare empty field read as null.
 _NULL_TOKEN = "\u0000\u0001null"
 
@@ -73,29 +66,24 @@ def csv_report_sink(
 
     The global sort range-partitions the rows, so part files follow one
     another in order; ``single_file`` gathers them in one task, which only
-    suits small reports. Returns the number of data rows written.
+    suits small reports. An empty report is a header alone. Returns the number of
+    data rows written, counted during the write.
     """
-    body = df
-    if order_by:
-        body = body.orderBy(*order_by)
-    body = body.select(csv_lines(df).alias("value"))
+    rows = df.orderBy(*order_by) if order_by else df
+    written = Observation()
+    body = rows.select(csv_lines(df).alias("value")).observe(written, F.count(F.lit(1)).alias("n"))
     if single_file:
         body = body.coalesce(1)
+    head = _header_line(df.columns)
     if header:
-        head = _header_line(df.columns)
-
-        def prepend(batches):
-            first = True
-            for b in batches:
-                if first and len(b):
-                    yield pd.DataFrame({"value": [head]})
-                    first = False
-                yield b
-
-        body = body.mapInPandas(prepend, "value string")
+        # The low 33 bits of the row id count from 0 within each partition.
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        body = body.select(F.when(first, F.concat(F.lit(head + "\n"), "value")).otherwise(F.col("value")).alias("value"))
     body.write.mode("overwrite").option("lineSep", "\n").text(path)
-    # Count what landed in the files rather than recomputing the input.
-    return int(csv_scan(df.sparkSession, path, header=header).count())
+    n = int(written.get["n"])
+    if header and not n:
+        df.sparkSession.createDataFrame([(head,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    return n
 
 
 def csv_scan(spark: SparkSession, path: str, columns: list[str] | None = None, header: bool = True) -> DataFrame:

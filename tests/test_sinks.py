@@ -8,8 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from anais.plans.common import load_current
+from anais.plans.names import author_rollup, phonetic_blocks, review_sheet
 from anais.sources.csv import csv_report_sink, csv_scan
 from anais.sources.documents import document_files_scan, table_refresh, write_document_parts, write_documents
+from anais.sources.tables import SUBMISSION_TEXT_COLUMNS
 
 # Field values made up for the tests, chosen to need quoting.
 ODD_VALUES = [None, "", " lead", "trail ", 'q"uote', "a,b", "line\nbreak", "plain", "tab\there", "ção", "\r\n", '""']
@@ -107,3 +110,29 @@ def test_load_and_quarantine_equal_the_separate_operators(spark, scratch, folder
     assert rows(records.collect()) == rows(current_records(raw).collect())
     stored_q = spark.read.parquet(f"{scratch}/quarantine")
     assert rows(stored_q.collect()) == rows(quarantine(raw).select(*stored_q.columns).collect())
+
+
+def test_an_empty_report_has_its_header(spark, scratch):
+    path = f"{scratch}/empty"
+    assert csv_report_sink(spark.createDataFrame([], "id int, name string"), path, [F.col("id")]) == 0
+    assert [r[0] for r in spark.read.text(path).collect()] == ["id,name"]
+
+
+def test_name_reports_are_written_and_returned(spark, scratch):
+    row = {c: "x" for c in SUBMISSION_TEXT_COLUMNS} | {"autores": "Ana Lima; Ana Lyma"}
+    rows = [(1, *row.values(), "2024-01-01")]
+    raw = spark.createDataFrame(rows, ["codigo", *row, "day"])
+    raw.select(*["codigo", *row], F.to_timestamp("day").alias("exported_at")).write.parquet(f"{scratch}/submissions.parquet")
+    for name, report in (("authors", author_rollup), ("blocks", phonetic_blocks), ("sheet", review_sheet)):
+        returned = report(spark, scratch, out=f"{scratch}/{name}")
+        stored = csv_scan(spark, f"{scratch}/{name}")
+        assert stored.columns == returned.columns
+        assert stored.count() == returned.count()
+    assert {r[0] for r in csv_scan(spark, f"{scratch}/authors").select("autor").collect()} == {"ana lima", "ana lyma"}
+
+
+def test_the_load_shuffles_only_the_columns_asked_for(spark, sf0001):
+    plan = load_current(spark, sf0001, "autores")._jdf.queryExecution().executedPlan().toString()
+    exchanged = plan[: plan.index("Exchange")]
+    assert "autores" in exchanged
+    assert "resumo" not in exchanged
