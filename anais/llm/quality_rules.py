@@ -31,15 +31,15 @@ MAX_HOST_RATE = 0.5
 RULES = ["short", "repetitive", "symbols", "dup_lines"]
 
 
-def with_measures(docs: DataFrame) -> DataFrame:
-    """(doc struct with all input columns, source, measures and failed rules) per document.
+def with_measures(docs: DataFrame, carry: list[str]) -> DataFrame:
+    """(doc struct with the carried columns, host, measures and failed rules) per document.
 
     Each array that a lambda reads several times is a column of its own, so it
     is built once per document.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     words = docs.select(
-        F.struct("*").alias("doc"),
+        F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc"),
         F.col("source").alias("host"),
         text.alias("body"),
         F.array_remove(F.split(text, WHITE), "").alias("words"),
@@ -122,9 +122,13 @@ def rejected_hosts(measured: DataFrame, max_rate: float = MAX_HOST_RATE) -> Data
     return hosts.filter(over).select("host")
 
 
-def judge_documents(docs: DataFrame) -> DataFrame:
-    """Measures, failed rules, base_failed and kept for every document, with its columns in ``doc``."""
-    measured = with_measures(docs)
+def judge_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Measures, failed rules, base_failed and kept for every document.
+
+    ``doc`` holds the columns named in ``carry`` (default: all). The measures are stored
+    once, in the shared work folder: the hosts' rates and the verdicts both read them.
+    """
+    measured, _ = materialize(with_measures(docs, carry or docs.columns), "document-measures")
     bad = rejected_hosts(measured).withColumn("host_failed", F.lit(True))
     base_failed = F.col("short") | F.col("repetitive")
     return (
@@ -135,10 +139,5 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 
 def passing_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns.
-
-    The row number keeps the optimiser from pushing the filter below the measures, where it would
-    write out every array again for each of its uses.
-    """
-    judged = judge_documents(docs).select("doc", F.when(F.monotonically_increasing_id() >= 0, F.col("kept")).alias("kept"))
-    return judged.filter("kept").select("doc.*")
+    """The documents that pass, with their own columns."""
+    return judge_documents(docs).filter("kept").select("doc.*")

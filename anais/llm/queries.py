@@ -59,7 +59,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_documents(docs).select(
+    return judge_documents(docs, carry=["doc_id"]).select(
         "doc.doc_id", *[F.col(m).cast("long").alias(m) for m in measures], "base_failed", "kept"
     )
 
