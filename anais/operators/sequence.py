@@ -47,18 +47,10 @@ def fill_forward(
     )
     upto = Window.partitionBy(group, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     b = b.withColumn("_local", F.last("_src", ignorenulls=True).over(upto))
-    last_per_bucket = b.filter(F.col("_src").isNotNull()).groupBy(group, "_b").agg(F.max("_src").alias("_last"))
-    carried = last_per_bucket.select(
-        group,
-        (F.col("_b")).alias("_from_b"),
-        "_last",
-    )
     # For each bucket, the last source of any earlier bucket of its group.
-    buckets = b.select(group, "_b").distinct()
-    cand = buckets.join(carried, group).filter(F.col("_from_b") < F.col("_b"))
-    carry = cand.groupBy(group, "_b").agg(F.max(F.struct("_from_b", "_last")).alias("_c")).select(
-        group, "_b", F.col("_c._last").alias("_carry")
-    )
+    earlier = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    last_per_bucket = b.groupBy(group, "_b").agg(F.max("_src").alias("_last"))
+    carry = last_per_bucket.select(group, "_b", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
     j = b.join(carry, [group, "_b"], "left")
     chosen = F.coalesce(F.col("_local"), F.col("_carry"))
     out = j.select(*df.columns, chosen.alias("_chosen"))

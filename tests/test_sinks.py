@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from anais.plans.common import load_current
 from anais.plans.names import author_rollup, phonetic_blocks, review_sheet
+from anais.plans.records import merge_submission_exports
 from anais.sources.csv import csv_report_sink, csv_scan
 from anais.sources.documents import document_files_scan, table_refresh, write_document_parts, write_documents
 from anais.sources.tables import SUBMISSION_TEXT_COLUMNS
@@ -136,3 +137,14 @@ def test_the_load_shuffles_only_the_columns_asked_for(spark, sf0001):
     exchanged = plan[: plan.index("Exchange")]
     assert "autores" in exchanged
     assert "resumo" not in exchanged
+
+
+def test_merged_exports_keep_the_rows_they_reject(spark, scratch):
+    row = {c: "x" for c in SUBMISSION_TEXT_COLUMNS}
+    rows = [(1, *row.values(), "2024-01-01"), (2, *(row | {"titulo": ""}).values(), "2024-01-01"), (1, *row.values(), "2024-02-01")]
+    raw = spark.createDataFrame(rows, ["codigo", *row, "day"])
+    raw.select("codigo", *row, F.to_timestamp("day").alias("exported_at")).write.parquet(f"{scratch}/submissions.parquet")
+    merged = merge_submission_exports(spark, scratch, out=f"{scratch}/merged")
+    assert [r.codigo for r in merged.collect()] == [1]
+    rejected = [spark.read.parquet(f"{scratch}/merged/quarantine/v{i:05d}").select("rule", "codigo").collect() for i in (0, 1)]
+    assert [[tuple(r) for r in batch] for batch in rejected] == [[("missing_title", 2)], []]
