@@ -15,7 +15,7 @@ computed exactly from the integer components.
 Blocks of queries meet trees on the trees' numbers. Per tree and query at most k rows
 go on to the final ranking.
 
-Defined results: null vectors, or those with a null component, take no part. Shorter
+Defined results: rows without an id or vector, or with a null component, take no part. Shorter
 vectors count as filled up with 0. Equal scores go to the smaller id.
 """
 
@@ -167,7 +167,8 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     ``vector`` holds integers. The sample of pivots has at most MOST_PIVOTS rows.
     """
-    usable = rows.filter(F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())).select("vec_id", "vector")
+    whole = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
+    usable = rows.filter(whole).select("vec_id", "vector")
     usable, _ = materialize(usable, "integer-vectors")
     width = usable.agg(F.max(F.size("vector"))).first()[0] or 1
     trees, _ = materialize(planted_trees(usable, width), "metric-trees")
