@@ -34,7 +34,7 @@ from anais.session import materialize
 TREE_ROWS = 8192
 MOST_PIVOTS = 256
 QUERY_BLOCK = 512
-PAGE = 128
+PAGE = 1024
 FANOUT = 16
 TREE_SCHEMA = (
     "tree bigint, width int, ids array<bigint>, vectors array<int>, gap array<double>, first array<int>, "
@@ -74,8 +74,10 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> dict:
         pages[page][3:5] = router, float(away.max(initial=0))
         if len(rows) <= PAGE:
             pages[page][:3] = len(order), len(order) + len(rows), True
-            order += rows.tolist()
-            gaps += away.tolist()
+            # In order of their distance, so that those a search cannot leave out lie side by side.
+            outward = np.argsort(away, kind="stable")
+            order += rows[outward].tolist()
+            gaps += away[outward].tolist()
             continue
         routers = rng.choice(rows, min(FANOUT, len(rows)), replace=False)
         near = np.argmin(np.linalg.norm(points[rows][:, None] - points[routers], axis=2), axis=1)
@@ -95,7 +97,7 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> dict:
     }
 
 
-def search_tree(tree: dict, own: int | None, query: np.ndarray, k: int) -> list[tuple[int, int]]:
+def search_tree(tree: dict, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
     """The k best (score, id) of a tree for one query, best first; the row with id ``own`` is left out."""
     vectors, ids = tree["vectors"], tree["ids"]
     square = float(query @ query) + tree["longest"]
@@ -111,19 +113,22 @@ def search_tree(tree: dict, own: int | None, query: np.ndarray, k: int) -> list[
         bound, page, to_router = heapq.heappop(waiting)
         if bound > reach + slack:
             break
-        inside = np.arange(tree["first"][page], tree["last"][page])
         if tree["leaf"][page]:
-            rows = inside[np.abs(to_router - tree["gap"][inside]) <= reach + slack]
+            first, last = tree["first"][page], tree["last"][page]
+            ends = np.searchsorted(tree["gap"][first:last], [to_router - reach - slack, to_router + reach + slack])
+            rows = slice(first + ends[0], first + ends[1])
             scores, names = vectors[rows] @ query, ids[rows]
-            if len(best) == k:
-                good = scores >= best[-1][0]
-                scores, names = scores[good], names[good]
-            found = [(s, i) for s, i in zip(scores.tolist(), names.tolist(), strict=True) if i != own]
-            if found:
-                best = heapq.nsmallest(k, best + found, key=lambda x: (-x[0], x[1]))
+            good = np.flatnonzero((scores >= (best[-1][0] if len(best) == k else -np.inf)) & (names != own))
+            if len(good) > k:
+                good = good[scores[good] >= np.partition(scores[good], -k)[-k]]
+                good = good[np.lexsort((names[good], -scores[good]))[:k]]
+            if len(good):
+                found = zip(map(int, scores[good]), names[good].tolist(), strict=True)
+                best = sorted([*best, *found], key=lambda x: (-x[0], x[1]))[:k]
                 if len(best) == k:
                     reach = np.sqrt(max(square - 2.0 * best[-1][0], 0))
             continue
+        inside = np.arange(tree["first"][page], tree["last"][page])
         inside = inside[np.abs(to_router - tree["page_gap"][inside]) - tree["radius"][inside] <= reach + slack]
         away = distance(tree["router"][inside])
         for p, d, low in zip(inside.tolist(), away.tolist(), (away - tree["radius"][inside]).tolist(), strict=True):
@@ -187,6 +192,9 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int) -> DataFrame:
             tree["vectors"] = tree["vectors"].reshape(-1, width).astype(np.int64)
             tree["longest"] = float((tree["vectors"] ** 2).sum(axis=1).max(initial=0))
             asked = to_matrix(block.values.field("vector"), width)
+            # No sum of products is above the product of the lengths; floats are exact up to 2 ** 53, and faster.
+            if tree["longest"] * float((asked**2).sum(axis=1).max(initial=0)) < 2.0**104:
+                tree["vectors"], asked = tree["vectors"].astype(np.float64), asked.astype(np.float64)
             names = block.values.field("vec_id").to_pylist()
             found = [(q, search_tree(tree, q, x, k)) for q, x in zip(names, asked, strict=True)]
             out.append([{"query_id": q, "vec_id": i, "score": s} for q, best in found for s, i in best])

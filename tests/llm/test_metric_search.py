@@ -7,7 +7,8 @@ from anais.llm import metric_search
 from anais.llm.metric_search import build_tree, search_tree, top_inner_products
 
 
-def test_trees_find_the_best_with_ties(spark):
+def test_trees_find_the_best_with_ties(monkeypatch):
+    monkeypatch.setattr(metric_search, "PAGE", 128)
     rng = np.random.default_rng(4)
     vectors = rng.integers(-60, 60, (3000, 8))
     vectors[500:1500] = vectors[7]  # one very common vector
