@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from anais.functions.text import trim_spaces
+from anais.sources.documents import table_refresh
 from anais.sources.tables import SUBMISSION_COLUMNS, SUBMISSION_TEXT_COLUMNS
 
 TEXT = SUBMISSION_TEXT_COLUMNS
@@ -99,17 +100,16 @@ def load_and_quarantine(raw: DataFrame, records_path: str, quarantine_path: str)
 
     Both outputs come from the same per-record summary, so it is persisted
     for the two writes (a lost executor recomputes its share from the raw
-    rows) and released afterwards. The records table is replaced on every run
-    and returned as read back.
+    rows) and released afterwards. Every run stores a new version of the records
+    table and returns it as read back.
     """
     trimmed = trim_rows(raw)
     s = _latest_summary(trimmed, ["codigo"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _quarantine_from(trimmed, s).write.mode("overwrite").parquet(quarantine_path)
-        _current_from(s).write.mode("overwrite").parquet(records_path)
+        return table_refresh(_current_from(s), records_path)
     finally:
         s.unpersist()
-    return raw.sparkSession.read.parquet(records_path)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

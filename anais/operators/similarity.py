@@ -29,11 +29,15 @@ def _tagged_qgrams(df: DataFrame, key: str, q: int) -> DataFrame:
     return g.select("key", "len", F.concat(F.col("g"), F.lit("\u0000"), occ.cast("string")).alias("gram"))
 
 
-def edit_distance_pairs(keys: DataFrame, max_ratio: float = 0.15, q: int = 2, key: str = "key") -> DataFrame:
-    """All pairs (key1 < key2) with levenshtein / longer length < ``max_ratio``.
+def edit_distance_pairs(keys: DataFrame, max_ratio: float = 0.15, key: str = "key") -> DataFrame:
+    """All pairs (key1 < key2) with levenshtein / longer length < ``max_ratio``, which is at most 0.5.
 
-    Returns (key1, key2, distance, d).
+    Returns (key1, key2, distance, d). Up to a ratio of 0.25 similar strings always share a
+    pair of letters; beyond that single letters are used, and beyond 0.5 they may share none.
     """
+    if not 0 <= max_ratio <= 0.5:
+        raise ValueError(f"max_ratio must lie between 0 and 0.5, not {max_ratio}")
+    q = 2 if max_ratio <= 0.25 else 1
     distinct = keys.select(F.col(key)).filter(F.col(key).isNotNull()).distinct()
     grams = _tagged_qgrams(distinct, key, q)
     freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("f"))

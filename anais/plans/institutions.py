@@ -9,6 +9,7 @@ from anais.operators import institutions as I
 from anais.operators.similarity import edit_distance_pairs
 from anais.plans.common import load_current
 from anais.plans.records import out_dir
+from anais.sources.documents import table_refresh
 from anais.sources.tables import read_table
 
 
@@ -37,9 +38,7 @@ def normalize_institutions(spark: SparkSession, data_dir: str, out: str | None =
         read_table(spark, data_dir, "institution_overrides"),
         read_table(spark, data_dir, "institution_aliases"),
     )
-    path = out_dir(spark, out, "institutions", "normalized")
-    units.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return table_refresh(units, out_dir(spark, out, "institutions", "normalized"))
 
 
 def _units(spark: SparkSession, data_dir: str) -> DataFrame:

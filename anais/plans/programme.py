@@ -8,6 +8,7 @@ from anais.operators import programme as G
 from anais.plans.common import config_map, load_current
 from anais.plans.records import out_dir
 from anais.sources.csv import csv_report_sink
+from anais.sources.documents import table_refresh
 from anais.sources.tables import read_table
 
 
@@ -43,14 +44,9 @@ def outline_modality_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def programme_numbering(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Type the outline (failing on a bad id), store the theme and item tables and the problem report."""
     base = out_dir(spark, out, "programme")
-    typed = typed_outline(spark, data_dir)
-    typed.write.mode("overwrite").parquet(f"{base}/typed_outline")
-    typed = spark.read.parquet(f"{base}/typed_outline")
-    themes = G.theme_sequence(typed, config_map(spark, data_dir, "sigla_seq"))
-    themes.write.mode("overwrite").parquet(f"{base}/theme_sequence")
-    themes = spark.read.parquet(f"{base}/theme_sequence")
-    items = G.item_sequence(G.outline_fill(typed), themes)
-    items.write.mode("overwrite").parquet(f"{base}/item_sequence")
+    typed = table_refresh(typed_outline(spark, data_dir), f"{base}/typed_outline")
+    themes = table_refresh(G.theme_sequence(typed, config_map(spark, data_dir, "sigla_seq")), f"{base}/theme_sequence")
+    items = table_refresh(G.item_sequence(G.outline_fill(typed), themes), f"{base}/item_sequence")
     problems = G.outline_reconciliation(typed, load_current(spark, data_dir))
     csv_report_sink(problems, f"{base}/outline_problems", ["issue", "codigo"])
-    return spark.read.parquet(f"{base}/item_sequence")
+    return items

@@ -11,7 +11,7 @@ from anais.operators import records as R
 from anais.operators.categories import metadata_report as _metadata
 from anais.session import materialize, read_small_files, work_path, write_small_file
 from anais.sources.csv import csv_report_sink, csv_scan
-from anais.sources.documents import table_refresh
+from anais.sources.documents import stored_table, table_refresh
 from anais.sources.tables import SUBMISSION_COLUMNS, submissions
 
 
@@ -73,7 +73,7 @@ def refresh_records_table(spark: SparkSession, data_dir: str, out: str | None =
     raw = submissions(spark, data_dir)
     for _ in range(2):
         table_refresh(R.current_records(raw), path)
-    return spark.read.parquet(path)
+    return stored_table(spark, path)
 
 
 def metadata_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

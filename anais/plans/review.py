@@ -9,6 +9,7 @@ from anais.operators import names as N
 from anais.plans.common import load_current
 from anais.plans.records import out_dir, written_report
 from anais.sources.csv import review_sheet_load as _load
+from anais.sources.documents import table_refresh
 from anais.sources.tables import read_table
 
 
@@ -39,15 +40,11 @@ def apply_corrections(spark: SparkSession, data_dir: str, out: str | None = None
 def corrections_round(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load answers, build and store the map, store the corrected records table."""
     base = out_dir(spark, out, "corrections")
-    cmap = correction_map(spark, data_dir)
-    cmap.write.mode("overwrite").parquet(f"{base}/map")
-    cmap = spark.read.parquet(f"{base}/map")
+    cmap = table_refresh(correction_map(spark, data_dir), f"{base}/map")
     K.ambiguous_names(cmap).write.mode("overwrite").parquet(f"{base}/ambiguous")
     records = load_current(spark, data_dir)
     corrected = K.apply_corrections(N.author_mentions(records), cmap)
-    table = K.corrected_records(records, corrected)
-    table.write.mode("overwrite").parquet(f"{base}/records")
-    return spark.read.parquet(f"{base}/records")
+    return table_refresh(K.corrected_records(records, corrected), f"{base}/records")
 
 
 def correction_closure(spark: SparkSession, data_dir: str) -> DataFrame:

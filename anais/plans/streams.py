@@ -1,9 +1,9 @@
 """Streaming jobs over a data folder: records upsert and live counts.
 
 Each job runs the checkpointed upsert stream until every available export row
-is processed, then derives its table from the compacted change log. Running a
-job again resumes from its checkpoint: files already read are skipped and the
-result is unchanged.
+is processed, folds the changes into the stored records table and derives its
+result from that. Running a job again resumes from its checkpoint: files already
+read are skipped and the result is unchanged.
 """
 
 from __future__ import annotations
@@ -14,19 +14,14 @@ from anais.operators.emails import domain_record_counts
 from anais.operators.names import author_mentions, author_rollup
 from anais.plans.records import data_key
 from anais.session import work_path
-from anais.streaming.records import compact, run_upsert_stream
-
-
-def _stream_paths(spark: SparkSession, data_dir: str, out: str | None) -> tuple[str, str]:
-    base = out.rstrip("/") if out else work_path(spark, "streams", data_key(data_dir))
-    return f"{base}/changes", f"{base}/checkpoint"
+from anais.streaming.records import fold_changes, run_upsert_stream
 
 
 def stream_submissions_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The records table kept by the stream after every row has arrived."""
-    log, ck = _stream_paths(spark, data_dir, out)
-    run_upsert_stream(spark, data_dir, log, ck)
-    return compact(spark, log)
+    base = out.rstrip("/") if out else work_path(spark, "streams", data_key(data_dir))
+    run_upsert_stream(spark, data_dir, f"{base}/changes", f"{base}/checkpoint")
+    return fold_changes(spark, f"{base}/changes", f"{base}/records")
 
 
 def stream_email_domain_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -14,12 +14,16 @@ in ``ord`` order joined by one line break. Two writers are offered:
 from __future__ import annotations
 
 import sys
+import time
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anais.session import read_small_files, write_small_file
+
 # Ship this module's code inside the UDFs, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -95,11 +99,18 @@ def document_files_scan(spark: SparkSession, path: str, ext: str = ".md") -> Dat
 
 
 def table_refresh(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table stored at ``path`` and return it read back.
+    """Store ``df`` as the new version of the table at ``path`` and return it read back.
 
-    Overwrite mode clears what is stored and the new files appear at job
-    commit, so a rerun, or a run after one that failed part way, leaves
-    exactly one copy of the new result.
+    Each version is a folder of its own and counts once its entry is written. So rows
+    read from an earlier version stay readable, and a run that fails leaves the last
+    good version in force.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark, name = df.sparkSession, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{path}/{name}")
+    write_small_file(spark, f"{path}/_versions/{name}.txt", name)
+    return spark.read.parquet(f"{path}/{name}")
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table that ``table_refresh`` stored at ``path``."""
+    return spark.read.parquet(f"{path}/{read_small_files(spark, f'{path}/_versions', '.txt')[-1]}")

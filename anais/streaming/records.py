@@ -1,32 +1,32 @@
 """Streaming upsert of export rows into the records table.
 
-The per-record decision is the same aggregation the batch load uses: the
-greatest (exported_at, row hash, row) and the greatest (exported_at, ~hash)
-per ``codigo``. As a streaming aggregation in update mode its state holds one
-row per record, so:
-
-* a late row (older than what the record already holds) never wins the max;
-* a repeated row changes neither max;
-* two different rows in the newest export make the two maxima disagree, and
+Of every record (``codigo``) two things are kept: its newest row with the greatest
+hash, and the smallest hash among its newest rows. Both are maxima, so they can be
+taken over one batch, over several, or over the stored table and new batches:
+
+* a late row (older than what the record already holds) never wins the maximum;
+* a repeated row changes neither;
+* two different rows in the newest export make the two hashes disagree, and
   the record is left out until a newer export settles it.
 
-Each micro-batch's updated records are appended to a change log, one folder
-per epoch, written with overwrite so a replayed epoch after a restart writes
-the same files again. The records table is the newest change per record;
-``compact`` folds the log into that table with one aggregation.
+So the stream itself needs no state. Each micro-batch writes its own maxima to a
+change log, one folder per epoch, and a replayed epoch writes the same files again.
+``fold_changes`` merges the epochs that the stored table lacks into a new version of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anais.operators.records import TEXT, trim_rows, with_row_hash
-from anais.session import is_folder
+from anais.session import is_folder, read_small_files, write_small_file
 from anais.sources.tables import SUBMISSION_COLUMNS
 
 
-def export_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def export_stream(spark: SparkSession, data_dir: str, files_per_trigger: int) -> DataFrame:
     """The raw export rows of ``data_dir`` as a file stream, from one file or a folder of part files."""
     table, names = f"{data_dir}/submissions.parquet", {"pathGlobFilter": "submissions*.parquet"}
     source, options = (table, {}) if is_folder(spark, table) else (data_dir, names)
@@ -35,40 +35,32 @@ def export_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1
     return stream.parquet(source)
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """Streaming (or batch) per-record state: latest row and whether it is unique."""
-    h = with_row_hash(trim_rows(rows))
-    agg = h.groupBy("codigo").agg(
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """One row per record of ``rows``, which are hashed export rows or results of this function."""
+    newest = rows.groupBy("codigo").agg(
         F.max(F.struct("exported_at", "_h1", "_h2", *TEXT)).alias("top"),
-        F.max(
-            F.struct(F.col("exported_at"), F.bitwise_not("_h1").alias("n1"), F.bitwise_not("_h2").alias("n2"))
-        ).alias("bot"),
-    )
-    single = (F.col("top._h1") == F.bitwise_not(F.col("bot.n1"))) & (F.col("top._h2") == F.bitwise_not(F.col("bot.n2")))
-    title = F.col("top.titulo")
-    valid = single & title.isNotNull() & (title != F.lit(""))
-    return agg.select(
-        "codigo",
-        valid.alias("valid"),
-        *[F.col(f"top.{c}").alias(c) for c in TEXT],
-        F.col("top.exported_at").alias("exported_at"),
+        F.max(F.struct("exported_at", "_not1", "_not2")).alias("low"),
     )
+    return newest.select("codigo", "top.*", "low._not1", "low._not2")
+
+
+def is_valid() -> Column:
+    """Whether a record has a single newest row, and that row has a title."""
+    single = (F.col("_h1") == F.bitwise_not("_not1")) & (F.col("_h2") == F.bitwise_not("_not2"))
+    return F.coalesce(single & (F.col("titulo") != ""), F.lit(False))
 
 
-def run_upsert_stream(spark: SparkSession, data_dir: str, log_path: str, checkpoint: str, files_per_trigger: int = 1):
-    """Run the stream over every available file, then stop; returns the query."""
+def run_upsert_stream(spark: SparkSession, data_dir: str, log_path: str, checkpoint: str, files_per_trigger: int = 1000):
+    """Log the changes of every available file, then stop; returns the query."""
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        (
-            batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .parquet(f"{log_path}/epoch={epoch_id:08d}")
-        )
+        hashed = with_row_hash(trim_rows(batch))
+        inverted = hashed.withColumns({"_not1": F.bitwise_not("_h1"), "_not2": F.bitwise_not("_h2")})
+        newest_rows(inverted).write.mode("overwrite").parquet(f"{log_path}/epoch={epoch_id}")
 
     q = (
-        latest_versions(export_stream(spark, data_dir, files_per_trigger))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        export_stream(spark, data_dir, files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write_epoch)
         .trigger(availableNow=True)
         .start()
@@ -77,9 +69,21 @@ def run_upsert_stream(spark: SparkSession, data_dir: str, log_path: str, checkpo
     return q
 
 
-def compact(spark: SparkSession, log_path: str) -> DataFrame:
-    """The records table from the change log: newest change per record, valid only."""
-    log = spark.read.option("recursiveFileLookup", True).parquet(log_path)
-    newest = log.groupBy("codigo").agg(F.max_by(F.struct(*[c for c in log.columns if c != "codigo"]), "epoch").alias("r"))
-    kept = newest.filter(F.col("r.valid"))
-    return kept.select("codigo", *[F.col(f"r.{c}").alias(c) for c in SUBMISSION_COLUMNS if c != "codigo"])
+def fold_changes(spark: SparkSession, log_path: str, table_path: str) -> DataFrame:
+    """Bring the stored table up to date with the change log and return the valid records.
+
+    Each version of the table is a folder of its own, so rows returned earlier stay readable. It counts
+    from the moment its entry is written; a run that fails before leaves the last version in force.
+    """
+    entries = [json.loads(e) for e in read_small_files(spark, f"{table_path}/_versions", ".json")]
+    last = max(entries, key=lambda e: e["epoch"], default={"epoch": -1})
+    changes = spark.read.parquet(log_path).filter(F.col("epoch") > last["epoch"])
+    epoch = changes.agg(F.max("epoch")).first()[0]
+    if epoch is not None:
+        rows = changes.drop("epoch")
+        if entries:
+            rows = rows.unionByName(spark.read.parquet(last["table"]).drop("valid"))
+        last = {"epoch": epoch, "table": f"{table_path}/upto-{epoch}"}
+        newest_rows(rows).withColumn("valid", is_valid()).write.mode("overwrite").partitionBy("valid").parquet(last["table"])
+        write_small_file(spark, f"{table_path}/_versions/{epoch}.json", json.dumps(last))
+    return spark.read.parquet(last["table"]).filter(F.col("valid").cast("boolean")).select(*SUBMISSION_COLUMNS)

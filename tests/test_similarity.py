@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
+
 from anais.operators.similarity import edit_distance_pairs
 from anais.operators.stats import near_duplicates
 
@@ -46,6 +48,20 @@ def test_edit_distance_pairs_miss_nothing(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("ratio", [0.25, 0.4, 0.5])
+def test_edit_distance_pairs_of_short_strings(spark, ratio):
+    keys = ["".join(x) for n in (1, 2, 3, 4) for x in itertools.product("abx", repeat=n)] + ["abc", "axc", "abcdefg", "xbxdefg"]
+    df = spark.createDataFrame([(k,) for k in keys], "key string")
+    got = {(r.key1, r.key2) for r in edit_distance_pairs(df, ratio).collect()}
+    pairs = itertools.combinations(sorted(keys), 2)
+    assert got == {(a, b) for a, b in pairs if _lev(a, b) / max(len(a), len(b)) < ratio}
+
+
+def test_edit_distance_pairs_reject_ratios_they_cannot_serve(spark):
+    with pytest.raises(ValueError):
+        edit_distance_pairs(spark.createDataFrame([("a",)], "key string"), 0.6)
+
+
 def _shingles(text: str, k: int = 5) -> set[str]:
     w = text.lower().split()
     if len(w) < k:

@@ -12,7 +12,7 @@ from anais.plans.common import load_current
 from anais.plans.names import author_rollup, phonetic_blocks, review_sheet
 from anais.plans.records import merge_submission_exports
 from anais.sources.csv import csv_report_sink, csv_scan
-from anais.sources.documents import document_files_scan, table_refresh, write_document_parts, write_documents
+from anais.sources.documents import document_files_scan, stored_table, table_refresh, write_document_parts, write_documents
 from anais.sources.tables import SUBMISSION_TEXT_COLUMNS
 
 # Field values made up for the tests, chosen to need quoting.
@@ -73,9 +73,12 @@ def test_document_parts_keep_order(spark, scratch):
 def test_table_refresh_leaves_one_copy(spark, scratch):
     df = spark.range(10)
     path = f"{scratch}/t"
-    table_refresh(df, path)
+    first = table_refresh(df.limit(3), path)
     back = table_refresh(df, path)
     assert sorted(r.id for r in back.collect()) == list(range(10))
+    assert sorted(r.id for r in stored_table(spark, path).collect()) == list(range(10))
+    # What an earlier run returned stays readable.
+    assert first.count() == 3
 
 
 def test_merge_exports_resumes_after_a_stop(spark, sf0001, scratch):

@@ -1,43 +1,46 @@
-"""The streaming upsert equals the batch load, with split input and a restart."""
+"""The streaming upsert equals the batch load, with split input and restarts."""
 
 from __future__ import annotations
 
+import glob
+import os
+import shutil
+
+import pytest
 from pyspark.sql import functions as F
 
 from anais.operators.records import current_records
-from anais.streaming.records import compact, run_upsert_stream
+from anais.streaming.records import fold_changes, run_upsert_stream
 
 from helpers import rows
 
 
-def test_stream_split_in_any_order_and_restart(spark, sf001, scratch):
+@pytest.mark.parametrize("name", ["submissions-{}.parquet", "submissions.parquet/part-{}.parquet"])
+def test_stream_split_in_any_order_and_restart(spark, sf001, scratch, name):
     raw = spark.read.parquet(f"{sf001}/submissions.parquet")
-    data = f"{scratch}/data"
     # Newest export first, so every older row arrives late.
-    ordered = raw.withColumn("_k", F.xxhash64("codigo", "titulo") % 3).orderBy(F.desc("exported_at"), "_k")
-    for i, part in enumerate(ordered.randomSplit([1.0, 1.0, 1.0, 1.0], seed=9)):
-        part.drop("_k").coalesce(1).write.parquet(f"{data}/part{i}")
-        spark.read.parquet(f"{data}/part{i}").coalesce(1).write.mode("overwrite").parquet(f"{data}/stage{i}")
-    # The stream reads files named submissions*.parquet in one folder.
-    import glob
-    import shutil
-
-    stream_dir = f"{scratch}/stream_in"
-    import os
-
-    os.makedirs(stream_dir)
-    files = sorted(glob.glob(f"{data}/stage*/part-*.parquet"))
-    log, ck = f"{scratch}/log", f"{scratch}/ck"
-    for i, f in enumerate(files[:2]):
-        shutil.copy(f, f"{stream_dir}/submissions-{i}.parquet")
-    run_upsert_stream(spark, stream_dir, log, ck)
-    for i, f in enumerate(files[2:], 2):
-        shutil.copy(f, f"{stream_dir}/submissions-{i}.parquet")
+    raw.repartitionByRange(4, F.desc("exported_at"), F.xxhash64("codigo", "titulo")).write.parquet(f"{scratch}/parts")
+    files = sorted(glob.glob(f"{scratch}/parts/part-*.parquet"))
+    assert len(files) == 4
+    stream_dir, log, table, ck = (f"{scratch}/{x}" for x in ("stream_in", "log", "table", "ck"))
+    os.makedirs(os.path.dirname(f"{stream_dir}/{name}"))
+
+    def arrive(numbers):
+        for i in numbers:
+            shutil.copy(files[i], f"{stream_dir}/{name.format(i)}")
+        run_upsert_stream(spark, stream_dir, log, ck, files_per_trigger=1)
+
+    arrive([0, 1])
+    early = fold_changes(spark, log, table)
+    before = rows(early.collect())
     # A restart from the same checkpoint picks up only the new files.
-    run_upsert_stream(spark, stream_dir, log, ck)
-    run_upsert_stream(spark, stream_dir, log, ck)
+    arrive([2, 3])
+    arrive([])
     want = rows(current_records(raw).collect())
-    assert rows(compact(spark, log).collect()) == want
+    assert rows(fold_changes(spark, log, table).collect()) == want
+    assert rows(fold_changes(spark, log, table).collect()) == want
+    # What was returned earlier can still be read.
+    assert rows(early.collect()) == before
 
 
 def test_stream_counts_equal_batch_counts(spark, sf0001):
