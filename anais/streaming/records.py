@@ -26,7 +26,7 @@ from anais.session import is_folder, read_small_files, write_small_file
 from anais.sources.tables import SUBMISSION_COLUMNS
 
 
-def export_stream(spark: SparkSession, data_dir: str, files_per_trigger: int) -> DataFrame:
+def export_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1000) -> DataFrame:
     """The raw export rows of ``data_dir`` as a file stream, from one file or a folder of part files."""
     table, names = f"{data_dir}/submissions.parquet", {"pathGlobFilter": "submissions*.parquet"}
     source, options = (table, {}) if is_folder(spark, table) else (data_dir, names)
