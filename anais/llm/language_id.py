@@ -4,7 +4,8 @@ A sparse multinomial logistic regression over TF-IDF weights of hashed character
 n-grams, trained with follow-the-regularised-leader and an elastic-net penalty.
 Its confidence is then calibrated with one temperature on rows kept out of the fit.
 
-The fit sees a bounded sample of labelled documents (``sample_rows``). Prediction
+The fit sees a bounded sample of labelled documents (``sample_rows``), drawn evenly
+over the languages, so a rare language is learned like a common one. Prediction
 reads every whole text.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0, and
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anais.llm.bpe import slices, text_sizes
-from anais.llm.samples import bounded_sample, read_sparse, sparse_rows
+from anais.llm.samples import read_sparse, sample_per_label, sparse_rows
 from anais.llm.token_counts import LETTER, character_classes
 
 UNKNOWN = "und"
@@ -111,11 +112,11 @@ class FollowTheLeader:
 
 
 def fit_languages(counts: np.ndarray, langs: list[str], epochs: int = 6, batch: int = 16) -> LanguageModel:
-    """Fit on rows of n-gram counts; every fifth row only sets the temperature."""
+    """Fit on rows of n-gram counts; every fifth row of a language only sets the temperature."""
     languages = sorted(set(langs))
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
     target = np.eye(len(languages))[[languages.index(x) for x in langs]]
-    held = np.arange(len(counts)) % 5 == 4
+    held = (target.cumsum(axis=0) * target).sum(axis=1) % 5 == 0
     rows, rng = np.flatnonzero(~held), np.random.default_rng(7)
     leader = FollowTheLeader((counts.shape[1] + 1, len(languages)), rate=2.0, l1=0.02, l2=0.01)
     for _ in range(epochs):
@@ -139,7 +140,7 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     Spark tasks turn the sampled texts into sparse counts; only these reach the
     driver, at most 2 ** BUCKET_BITS numbers a row.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    usable = labelled.select("doc_id", "lang", "text").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
 
     @F.arrow_udf("struct<bucket:array<int>,n:array<float>>")
     def sparse(texts: pa.Array) -> pa.Array:
@@ -149,7 +150,8 @@ def train_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
             rows.append((np.flatnonzero(counts), counts[counts > 0]))
         return sparse_rows(rows)
 
-    sample = bounded_sample(usable, sample_rows).select("lang", sparse("text").alias("x")).toArrow()
+    drawn, _ = sample_per_label(usable, "lang", sample_rows)
+    sample = drawn.select("lang", sparse("text").alias("x")).toArrow()
     if not len(sample):
         return LanguageModel([], np.zeros(0), np.zeros(0))
     row, bucket, n = read_sparse(sample["x"])

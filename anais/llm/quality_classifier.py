@@ -5,8 +5,9 @@ hashed words and of its style (how many marks and capitals it has), and ordered
 thresholds that cut the score into grades. So one set of weights serves all grades. It
 gives the expected grade and the probability of reaching a grade, to select by.
 
-The fit sees a bounded sample of rated documents (``sample_rows``). Prediction reads
-every whole text. The l1 penalty keeps words out that few rated documents share, so
+The fit sees a bounded sample of rated documents (``sample_rows``), drawn evenly over
+the grades. The thresholds are then moved to how common the grades are among all
+ratings. Prediction reads every whole text. The l1 penalty keeps words out that few rated documents share, so
 the length of a text alone does not move its score.
 
 Defined results: a null text counts as empty. Without ratings every document gets the
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from anais.llm.language_id import FollowTheLeader
 from anais.llm.near_duplicates import text_slices
-from anais.llm.samples import bounded_sample, read_sparse, sparse_rows
+from anais.llm.samples import read_sparse, sample_per_label, sparse_rows
 from anais.llm.shingles import WORD_BYTES, word_hashes
 
 SAMPLE_ROWS = 12_000
@@ -97,6 +98,17 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs
     return GradeModel(leader.weights(), thresholds)
 
 
+def moved_thresholds(thresholds: np.ndarray, grades: np.ndarray, drawn: dict[int, float]) -> np.ndarray:
+    """Thresholds for all ratings, from those fitted on a sample that holds the part ``drawn`` of each grade."""
+    weight = np.array([1 / drawn[g] for g in grades.tolist()])
+    moved = thresholds.copy()
+    for k in range(len(moved)):
+        above = grades > k
+        if above.any() and not above.all():
+            moved[k] -= np.log(weight[above].mean() / weight[~above].mean())
+    return np.maximum.accumulate(moved)
+
+
 def train_grade_model(docs: DataFrame, ratings: DataFrame, n_grades: int, sample_rows: int = SAMPLE_ROWS) -> GradeModel:
     """Fit on at most ``sample_rows`` of the ratings (doc_id, grade); null grades are left out."""
 
@@ -105,12 +117,16 @@ def train_grade_model(docs: DataFrame, ratings: DataFrame, n_grades: int, sample
         rows = [r for some in text_slices(texts) for r in text_features(some)]
         return sparse_rows([(r, np.ones(len(r))) for r in rows])
 
-    rated = bounded_sample(ratings.filter(F.col("grade").isNotNull()).select("doc_id", "grade"), sample_rows)
+    usable = ratings.select("doc_id", "grade").filter(F.col("doc_id").isNotNull() & F.col("grade").isNotNull())
+    rated, drawn = sample_per_label(usable, "grade", sample_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id")
     found = texts.select("grade", features("text").alias("x")).toArrow()
     row, bucket, _ = read_sparse(found["x"])
     rows = np.split(bucket, np.searchsorted(row, np.arange(1, len(found)))) if len(found) else []
-    return fit_grades(rows, found["grade"].to_numpy(), n_grades)
+    grades = found["grade"].to_numpy()
+    model = fit_grades(rows, grades, n_grades)
+    model.thresholds = moved_thresholds(model.thresholds, grades, drawn)
+    return model
 
 
 def grade_text(text: Column, model: GradeModel) -> Column:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from anais.llm.mixing import share_out
 
 
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
@@ -20,6 +23,28 @@ def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     return rows if n <= most else rows.filter(order < beyond)
 
 
+def sample_per_label(rows: DataFrame, label: str, most: int) -> tuple[DataFrame, dict]:
+    """At most ``most`` rows, dealt evenly over the labels, and the part of each label's rows that was drawn.
+
+    A label with fewer rows than its share gives them all, and the others share what is left. Every label
+    gives at least one row, also when there are more labels than ``most``. Within a label, the rows with the
+    smallest hashes of all their columns are drawn, so they are the same ones on every run.
+    """
+    order = F.xxhash64(*rows.columns)
+    found = rows.groupBy(label).agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first")).collect()
+    sizes = {r[label]: r["n"] for r in found}
+    shares = share_out(most, dict.fromkeys(sizes, 1), sizes)
+    drawn = {k: max(1, int(share + 1e-6)) for k, share in shares.items()}
+    # Hashes are spread evenly, so twice the share lies below this cut; only those rows are numbered.
+    part = {k: min(1, (2 * drawn[k] + 50) / n) for k, n in sizes.items()}
+    cuts = [(r[label], max(r["first"], min(int(part[r[label]] * 2**64) - 2**63, 2**63 - 1)), drawn[r[label]]) for r in found]
+    schema = rows.select(label).schema.add("_cut", LongType()).add("_most", LongType())
+    low = rows.withColumn("_order", order).join(F.broadcast(rows.sparkSession.createDataFrame(cuts, schema)), label)
+    place = F.row_number().over(Window.partitionBy(label).orderBy("_order"))
+    sample = low.filter("_order <= _cut").withColumn("_place", place).filter("_place <= _most").select(rows.columns)
+    return sample, {k: drawn[k] / n for k, n in sizes.items()}
+
+
 def sparse_rows(rows: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
     """(bucket, n) of each row as one Arrow column of struct<bucket:array<int>,n:array<float>>."""
     ends = np.cumsum([0, *(len(b) for b, _ in rows)]).astype(np.int32)
