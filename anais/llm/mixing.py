@@ -51,7 +51,8 @@ def leaf_budgets(
 ) -> dict[tuple, float]:
     """Token budget of each leaf, a path of levels; ``weights`` are those of nodes among their siblings.
 
-    A node without a weight counts by its tokens' share among its siblings.
+    Nodes without a weight share what the weights of their siblings leave of 1, by their tokens. If
+    that is nothing, they still take what those siblings cannot fill.
     """
     if not tokens:
         return {}
@@ -62,6 +63,9 @@ def leaf_budgets(
             room[path[:depth]] += n * max_epochs
             if depth:
                 children[path[: depth - 1]].add(path[:depth])
+    left: dict[tuple, float] = defaultdict(lambda: 1.0)
+    for path, weight in weights.items():
+        left[path[:-1]] -= weight
     found, level = {}, {(): min(budget, room[()])}
     while level:
         below = {}
@@ -69,9 +73,12 @@ def leaf_budgets(
             if not children[node]:
                 found[node] = amount
                 continue
-            below |= share_out(
-                amount, {c: weights.get(c, room[c] / (room[node] or 1)) for c in children[node]}, room
-            )
+            free = {c: room[c] for c in children[node] if c not in weights}
+            rest = max(round(left[node], 9), 0) / (sum(free.values()) or 1)
+            given = share_out(amount, {c: weights.get(c, rest * room[c]) for c in children[node]}, room)
+            if not rest:
+                given |= share_out(int(amount - sum(given.values())), free, room)
+            below |= given
         level = below
     return found
 

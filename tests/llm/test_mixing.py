@@ -17,6 +17,16 @@ def test_shortage_goes_to_siblings_before_ancestors():
     assert share_out(10, {"a": 0, "b": 1}, {"a": 5, "b": 3}) == {"a": 0, "b": 3}
 
 
+def test_siblings_without_a_weight_share_what_is_left():
+    tokens = {("en",): 9000, ("fr",): 600, ("de",): 400}
+    got = leaf_budgets(tokens, 1000, {("en",): 0.5}, 1)
+    assert got == pytest.approx({("en",): 500, ("fr",): 300, ("de",): 200})
+    # Nothing is left over, so the third language only fills a shortage.
+    weights = {("en",): 0.5, ("fr",): 0.5}
+    assert leaf_budgets(tokens, 1000, weights, 1) == {("en",): 500, ("fr",): 500, ("de",): 0}
+    assert leaf_budgets(tokens, 9900, weights, 1) == {("en",): 9000, ("fr",): 600, ("de",): 300}
+
+
 def test_leaves_meet_their_budgets(spark):
     rows = [(k, "hot" if k % 3 else None, 1 + k % 7, "clash") for k in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size int, epoch_ string")
