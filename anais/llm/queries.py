@@ -124,16 +124,24 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "epoch", "domain", "lang", "source", "n_words")
 
 
+def without_gaps(records: DataFrame) -> DataFrame:
+    """The records of archives that must be whole; a gap fails the job and is named."""
+    gap = F.concat_ws(" ", F.lit("unreadable bytes from"), "start", F.lit("to"), "stop", F.lit("in"), "file")
+    return records.filter(F.when(F.col("type") == "gap", F.raise_error(gap).cast("boolean")).otherwise(True))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every page, read back from its archive."""
+    """(page_id, payload_bytes, payload_digest, record_type, refers_to) of every page, read back from its archive.
+
+    Fails if the archive has a gap, since a page would be missing.
+    """
     path = scratch_path(spark, "archives")
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
 
     def page(record_id: str) -> Column:
         return F.expr(f"try_cast(regexp_extract({record_id}, '<urn:page:(.*)>', 1) as bigint)")
 
-    records = read_archives(spark, path, with_payload=False).filter("type != 'gap'")
-    return records.select(
+    return without_gaps(read_archives(spark, path, with_payload=False)).select(
         page("record_id").alias("page_id"),
         "payload_bytes",
         "payload_digest",

@@ -28,8 +28,13 @@ from pyspark.sql import functions as F
 from anais.session import materialize
 
 END = "\r\n\r\n"
-VERSION, MEMBER = b"WARC/1.", b"\x1f\x8b\x08"
-START = re.compile(re.escape(VERSION) + b"|" + re.escape(MEMBER))
+MEMBER = b"\x1f\x8b\x08"
+VERSION = re.compile(rb"WARC/1\.\d+\r\n")
+START = re.compile(VERSION.pattern + b"|" + re.escape(MEMBER))
+# What a header holds only if it runs into another record: a version line of its own, or a gzip member.
+INSIDE = re.compile(rb"\n" + VERSION.pattern + b"|" + re.escape(MEMBER))
+# Fields that a header has once; the first three it must have.
+SINGLE = ["warc-type", "warc-record-id", "content-length", "warc-date", "warc-target-uri"]
 # Bounds the size of one archive file, which a reader task holds in memory.
 RECORDS_PER_FILE = 4000
 READ_SCHEMA = (
@@ -84,13 +89,16 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
 def parse_record(data: bytes, at: int) -> tuple[int, dict] | None:
     """The end and the fields of the plain record at ``at``, or None if a check fails."""
     head = data.find(b"\r\n\r\n", at)
-    # A header that runs into another record has lost its end.
-    if not data.startswith(VERSION, at) or head < 0 or START.search(data, at + 1, head):
+    if not VERSION.match(data, at) or head < 0 or INSIDE.search(data, at, head):
         return None
     lines = data[at:head].decode("utf-8", "replace").split("\r\n")[1:]
-    fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    names = [line.partition(":")[0].lower() for line in lines]
+    # A header cut within a line goes on with the next record's: a line without a name, or a field that comes twice.
+    if any(":" not in line and line[:1] not in (" ", "\t") for line in lines) or any(names.count(k) > 1 for k in SINGLE):
+        return None
+    fields = {k: line.partition(":")[2].strip() for k, line in zip(names, lines, strict=True)}
     length = fields.get("content-length", "")
-    if not length.isdecimal():
+    if not length.isdecimal() or not all(k in fields for k in SINGLE[:3]):
         return None
     stop = head + 4 + int(length)
     if data[stop : stop + 4] != b"\r\n\r\n":

@@ -2,6 +2,9 @@
 
 import gzip
 
+import pytest
+
+from anais.llm.queries import archived_pages, without_gaps
 from anais.llm.warc import read_archives, salvage, write_archives
 
 # Made-up pages: equal payloads, empty ones, and a payload that looks like a record.
@@ -24,6 +27,40 @@ def test_round_trip_with_revisits(spark, scratch):
     assert {r["type"] for r in read_archives(spark, f"{scratch}/large").collect()} == {"response"}
 
 
+def test_addresses_that_name_the_format(spark, scratch):
+    urls = ["http://a/WARC/1.1", "http://a/WARC/1.0/spec?x=WARC/1.1", "WARC/1.1", "http://a/\r\nWARC/1.1\r\n", "http://a/"]
+    pages = spark.createDataFrame([(k, u, f"<p>{k}") for k, u in enumerate(urls)], "page_id long, url string, html string")
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    assert {r["page_id"] for r in archived_pages(spark, scratch).collect()} == set(range(len(urls)))
+    write_archives(pages, f"{scratch}/archives")
+    assert {r["uri"] for r in read_archives(spark, f"{scratch}/archives").collect()} == {u.replace("\r\n", "") for u in urls}
+
+
+def test_gaps_in_whole_archives_fail(spark, scratch):
+    # Deliberately corrupted: noise before the second record.
+    with open(f"{scratch}/damaged", "wb") as out:
+        out.write(record(1, b"one") + b"noise" + record(2, b"two"))
+    records = read_archives(spark, f"{scratch}/damaged")
+    assert records.count() == 3
+    with pytest.raises(Exception, match="unreadable bytes from"):
+        without_gaps(records).count()
+
+
+def test_cut_headers_do_not_swallow_the_next_record():
+    # Deliberately corrupted: the first record is cut at every place of its header.
+    one, two = record(1, b"one"), record(2, b"two")
+    for cut in range(1, one.index(b"\r\n\r\n") + 4):
+        found = list(salvage(one[:cut] + two))
+        assert [(r["type"], r["start"]) for r in found] == [("gap", 0), ("resource", cut)]
+        assert found[1]["record_id"] == "<2>"
+
+
+def test_damaged_version_line_before_an_address_that_names_the_format():
+    # Deliberately corrupted: the record's first letter is wrong.
+    whole = record(1, b"one").replace(b"Content-Length", b"WARC-Target-URI: http://a/WARC/1.1\r\nContent-Length")
+    assert [r["type"] for r in salvage(b"X" + whole[1:] + whole)] == ["gap", "resource"]
+
+
 def record(k, payload):
     return b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <%d>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (
         k, len(payload), payload,
