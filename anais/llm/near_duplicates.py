@@ -200,7 +200,11 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
 
 def without_near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One document of each component, the one with the smallest id; repeated ids stay as they are."""
-    found = near_duplicates(docs, width, percent)
-    copies = found.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each component, the one with the smallest id; rows that share an id or have none count singly."""
+    # Row numbers stay the same only in a stored table.
+    stored, _ = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates(stored.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    parts = found.select(F.col("doc_id").alias("_row"), "component_id").join(stored.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = parts.groupBy("component_id").agg(first).select("first._row")
+    return stored.join(kept, "_row", "left_semi").select(docs.columns)

@@ -57,5 +57,13 @@ def test_components_equal_all_pairs(spark):
         assert {r[0] for r in kept.select("doc_id").collect()} == {c for _, c in want.values()}
 
 
+def test_copies_that_share_an_id_or_have_none(spark):
+    one, two, three = (" ".join(f"{w}{k}" for k in range(30)) for w in "abc")
+    rows = [(None, one), (7, one), (7, one), (7, two), (None, three), (None, three), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in without_near_duplicates(docs, 3, 90).collect()]
+    assert sorted(kept, key=str) == sorted([(7, one), (7, two), (None, three), (None, None), (8, "")], key=str)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
