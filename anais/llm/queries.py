@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from anais.llm.bpe import decode_bpe, encode_bpe
 from anais.llm.language_id import identify_language, in_training_fold, train_language_model
+from anais.llm.manifest import build_manifest, fold, record_digest, siblings
 from anais.llm.metric_search import top_inner_products
+from anais.llm.minhash import minhash_duplicates
 from anais.llm.mixing import mix_documents
 from anais.llm.near_duplicates import near_duplicates
 from anais.llm.quality_classifier import grade_text, train_grade_model
 from anais.llm.quality_rules import judge_documents
+from anais.llm.token_alignment import align_tokens
 from anais.llm.token_counts import count_tokens
 from anais.llm.vocabulary import share_vocabulary
 from anais.llm.warc import read_archives, write_archives
@@ -161,3 +164,36 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     rows = rows.select("vec_id", quantised(F.col("embedding")).alias("vector"))
     return top_inner_products(rows, F.col("vec_id") % 50 == 0, k=5).select("query_id", "rank", "vec_id", "score")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, leaf, subroot, root, proof_sha256, folded_root, verified): the manifest of all documents by language.
+
+    To show that proofs catch a change, some documents (those whose id has a checksum divisible
+    by 7) are checked with one character more in ``n_chars`` than the manifest was built on.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    fields = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    seen = F.when(changed, record_digest(*(fields | {"n_chars": F.col("n_chars") + 1}).values()))
+    leaves = docs.select("doc_id", "lang", record_digest(*fields.values()).alias("leaf"), seen.alias("seen"))
+    built = build_manifest(leaves, tree="lang", order="doc_id", leaf="leaf")
+    checked = built.withColumn("folded_root", fold(F.coalesce("row.seen", "row.leaf"), F.col("steps")))
+    proof = F.sha2(siblings(F.col("steps")), 256).alias("proof_sha256")
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return checked.select("row.doc_id", "row.leaf", "subroot", "root", proof, "folded_root", verified)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256): byte-level tokens against pieces."""
+    vocabularies = (share_vocabulary(spark, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return align_tokens(docs, *vocabularies, groups=lambda text: F.when(text == "", "").otherwise(F.sha2(text, 256))).withColumnRenamed(
+        "groups", "groups_sha256"
+    )
+
+
+def minhash_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept): near copies by 5-word shingles; one document of each component is kept."""
+    found = minhash_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
