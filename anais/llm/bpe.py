@@ -14,6 +14,7 @@ UTF-8 with U+FFFD and skips null or unknown ids.
 
 from __future__ import annotations
 
+import ctypes
 from functools import lru_cache
 
 import numpy as np
@@ -30,8 +31,8 @@ from anais.llm.vocabulary import byte_letters, parse_vocabulary
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.iinfo(np.int32).max
 # Words a worker remembers, and characters it works on at a time; both only bound its memory.
-KNOWN_WORDS = 500_000
-SLICE_CHARS = 4_000_000
+KNOWN_WORDS = 150_000
+SLICE_CHARS = 1_000_000
 
 
 def gather(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -195,6 +196,17 @@ def slices(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
     return list(zip(cuts[:-1], cuts[1:], strict=True))
 
 
+def free_memory() -> None:
+    """Give the memory that a finished batch has left unused back to the system.
+
+    Workers wait for their next task with all they have ever taken, beside those of other operators.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_sizes(texts: pa.Array) -> np.ndarray:
     """Bytes of each text; 0 for null."""
     return np.array(pc.binary_length(texts).fill_null(0), dtype=np.int64)
@@ -213,6 +225,7 @@ def encode_bpe(text: Column, vocabulary: Broadcast) -> Column:
             counts.append(count)
         offsets = np.r_[0, np.cumsum(np.concatenate(counts))] if counts else np.zeros(1)
         flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+        free_memory()
         return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(flat, pa.int32()))
 
     return encode(text)
@@ -230,6 +243,7 @@ def decode_bpe(ids: Column, vocabulary: Broadcast) -> Column:
             known = (some >= 0) & (some < len(own.token_length))
             count = np.diff(np.r_[0, np.cumsum(known)][np.cumsum(counts[a:b])], prepend=0)
             texts += own.decode(some[known], count)
+        free_memory()
         return pa.array(texts, pa.string())
 
     return decode(ids)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anais.llm.bpe import slices, text_sizes
+from anais.llm.bpe import free_memory, slices, text_sizes
 from anais.llm.samples import read_sparse, sample_per_label, sparse_rows
 from anais.llm.token_counts import LETTER, character_classes
 
@@ -30,7 +30,7 @@ UNKNOWN = "und"
 SAMPLE_ROWS = 3000
 BUCKET_BITS = 13
 SLICE_CHARS = 1_000_000
-SLICE_ROWS = 500
+SLICE_ROWS = 100
 # Odd multipliers that mix a character with the ones before it.
 MIXERS = [2654435761, 2246822519, 3266489917]
 
@@ -38,21 +38,25 @@ MIXERS = [2654435761, 2246822519, 3266489917]
 def ngram_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Counts of hashed 1-, 2- and 3-grams per text, and whether it has a letter.
 
-    Runs of anything but letters count as one blank.
+    Runs of anything but letters count as one blank. Two more blanks before each text, not counted
+    themselves, keep it apart from the one before.
     """
     size = 1 << BUCKET_BITS
-    joined = "\n".join([*((t or "").lower() for t in texts), ""])
-    points = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32)
-    row_ends = np.cumsum([len((t or "").lower()) + 1 for t in texts], dtype=np.int64)
-    row = np.repeat(np.arange(len(texts)), np.diff(row_ends, prepend=0))
+    spaced = [f"\n\n{(t or '').lower()}\n" for t in texts]
+    points = np.frombuffer("".join(spaced).encode("utf-32-le"), dtype=np.uint32)
+    lengths = np.array([len(t) for t in spaced], dtype=np.int64)
+    row, start = np.repeat(np.arange(len(texts)), lengths), np.cumsum(lengths) - lengths
     letter = character_classes()[points] == LETTER
-    keep = letter | np.r_[True, letter[:-1]]
-    points, row = np.where(letter, points, 32)[keep].astype(np.uint32), row[keep]
+    keep, counted = letter | np.r_[False, letter[:-1]], np.ones(len(points), dtype=bool)
+    for blank in (start, start + 1):
+        keep[blank], counted[blank] = True, False
+    points, row, counted = np.where(letter, points, 32)[keep].astype(np.uint32), row[keep], counted[keep]
     counts = np.zeros(len(texts) * size)
     mixed = np.zeros(len(points), dtype=np.uint32)
     for n, mixer in enumerate(MIXERS):
         mixed[n:] = (mixed[n:] ^ points[: len(points) - n]) * np.uint32(mixer)
-        counts += np.bincount(row * size + (mixed >> np.uint32(32 - BUCKET_BITS)), minlength=len(counts))
+        bucket = row * size + (mixed >> np.uint32(32 - BUCKET_BITS))
+        counts += np.bincount(bucket[counted], minlength=len(counts))
     return counts.reshape(-1, size), np.bincount(row[letter[keep]], minlength=len(texts)) > 0
 
 
@@ -171,6 +175,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
             name, score = model.predict(texts[a:b].to_pylist())
             names += name
             scores.append(score)
+        free_memory()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang", "score"])
 
     return identify(text)

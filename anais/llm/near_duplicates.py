@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anais.llm.bpe import slices, text_sizes
+from anais.llm.bpe import free_memory, slices, text_sizes
 from anais.llm.shingles import SLICE_BYTES, mix, shingle_sets
 from anais.operators.graph import connected_components
 from anais.session import materialize
@@ -47,6 +47,7 @@ def text_slices(texts: pa.Array):
     sizes = text_sizes(texts)
     for a, b in slices(sizes, SLICE_BYTES):
         yield texts[a:b].to_pylist()
+    free_memory()
 
 
 def lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -113,6 +114,7 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
             for x, y in zip(*both, strict=True):
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 found.append(100 * common >= percent * (len(x) + len(y) - common))
+        free_memory()
         return pa.array(found, pa.bool_())
 
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text"))

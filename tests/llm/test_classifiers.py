@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from anais.llm.language_id import identify_language, in_training_fold, train_language_model
+from anais.llm.language_id import identify_language, in_training_fold, ngram_counts, train_language_model
 from anais.llm.quality_classifier import grade_text, train_grade_model
 from anais.llm.samples import sample_per_label
 
@@ -26,6 +26,14 @@ def test_languages_of_held_out_texts(spark):
     assert {r[0]["lang"] for r in docs.select(identify_language(F.col("text"), nothing)).collect()} == {"und"}
 
 
+def test_a_text_counts_alike_beside_any_other():
+    texts = ["Der Hund", None, "x", "", " été, 12 ", "a b"]
+    counts, has_letter = ngram_counts(texts)
+    for k, text in enumerate(texts):
+        alone = ngram_counts([text])
+        assert (counts[k] == alone[0][0]).all() and has_letter[k] == alone[1][0]
+
+
 def test_rare_language_is_learned(spark):
     rng = random.Random(4)
     parts = {"aa": ["ba", "bo", "ri", "ta"], "bb": ["ze", "lu", "ri", "ó"], "cc": ["ke", "ta", "lu", "sch"]}
