@@ -14,8 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer, StopWordsRemover, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,19 +105,29 @@ def train_pair_model(labelled: DataFrame, max_iter: int = 30):
     return Pipeline(stages=[asm, lr]).fit(train)
 
 
+def match_probability(model) -> Column:
+    """The probability of a match, from the fitted coefficients and the columns of ``pair_features``.
+
+    A fitted model keeps its training session, which can't always be sent to tasks; a column can.
+    """
+    fitted = model.stages[-1]
+    terms = [F.lit(float(w)) * F.col(f) for w, f in zip(fitted.coefficients, PAIR_FEATURES, strict=True)]
+    score = sum(terms, F.lit(float(fitted.intercept)))
+    return 1 / (1 + F.exp(-score))
+
+
 def score_pairs(model, pairs: DataFrame) -> DataFrame:
     """(nome1, nome2, p_match) for each pair."""
-    scored = model.transform(pair_features(pairs))
-    return scored.select("nome1", "nome2", vector_to_array("probability")[1].alias("p_match"))
+    return pair_features(pairs).select("nome1", "nome2", match_probability(model).alias("p_match"))
 
 
 def held_out_auc(model, labelled: DataFrame) -> float:
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     feats = pair_features(labelled)
-    test = feats.filter(pair_split(feats))
-    ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    return float(ev.evaluate(model.transform(test)))
+    test = feats.filter(pair_split(feats)).select("label", match_probability(model).alias("p_match"))
+    ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p_match", metricName="areaUnderROC")
+    return float(ev.evaluate(test))
 
 
 def theme_labels(records: DataFrame) -> DataFrame:
@@ -135,13 +144,13 @@ def _text(records: DataFrame) -> DataFrame:
     return records.withColumn("_text", F.concat_ws(" ", F.col("titulo"), F.col("titulo"), F.col("resumo")))
 
 
-def train_theme_model(labelled: DataFrame, vocab_size: int = 1 << 18, max_iter: int = 30):
+def train_theme_model(labelled: DataFrame, buckets: int = 1 << 16, max_iter: int = 30):
     """Fit TF-IDF + multinomial logistic regression; returns (labels, model).
 
-    The vocabulary keeps words seen in at least two training records, capped
-    at ``vocab_size`` by frequency, which bounds the model's width. Each
-    L-BFGS iteration is one distributed pass over the cached training
-    vectors; held-out accuracy settles well before ``max_iter`` passes.
+    Every word counts: words are hashed into ``buckets`` features, so the model's
+    width is fixed and no vocabulary is gathered. Each L-BFGS iteration is one
+    distributed pass over the cached training vectors; held-out accuracy settles
+    well before ``max_iter`` passes.
     """
     from pyspark.ml.feature import StringIndexer
 
@@ -150,7 +159,7 @@ def train_theme_model(labelled: DataFrame, vocab_size: int = 1 << 18, max_iter:
     stages = [
         RegexTokenizer(inputCol="_text", outputCol="_tok", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         StopWordsRemover(inputCol="_tok", outputCol="_words", stopWords=StopWordsRemover.loadDefaultStopWords("portuguese")),
-        CountVectorizer(inputCol="_words", outputCol="_tf", minDF=2.0, vocabSize=vocab_size),
+        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=buckets),
         IDF(inputCol="_tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001, family="multinomial"),
     ]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from anais.operators import models as M
 from anais.plans.common import load_current
+from anais.sources.csv import csv_report_sink
 from anais.sources.tables import read_table
 
 
@@ -17,6 +18,17 @@ def test_theme_classifier_beats_baseline(spark, sf001):
     assert pred.count() == records.count()
 
 
+def test_pairs_are_scored_after_a_report_in_the_same_session(spark, scratch):
+    rows = [("ana lima", "ana lyma", "1"), ("ana lima", "rui costa", "0")] * 6
+    answers = spark.createDataFrame(rows, "nome1 string, nome2 string, usar string")
+    labelled = M.pair_labels(answers)
+    model = M.train_pair_model(labelled)
+    own = model.transform(M.pair_features(labelled.distinct())).orderBy("nome2").collect()
+    csv_report_sink(answers, f"{scratch}/report")
+    scores = [r.p_match for r in M.score_pairs(model, labelled.select("nome1", "nome2").distinct()).orderBy("nome2").collect()]
+    assert all(abs(p - r.probability[1]) < 1e-9 for p, r in zip(scores, own, strict=True))
+
+
 def test_pair_model_auc_and_symmetry(spark, sf001):
     labelled = M.pair_labels(read_table(spark, sf001, "review_answers")).cache()
     model = M.train_pair_model(labelled)
