@@ -32,12 +32,13 @@ from pyspark.sql import functions as F
 from anais.llm.bpe import free_memory, slices, text_sizes
 from anais.llm.shingles import SLICE_BYTES, mix, shingle_sets
 from anais.operators.graph import connected_components
-from anais.session import materialize
+from anais.session import freed_shuffles, materialize
 
 WIDTH = 3
 PERCENT = 90
 # The number of frequent shingles moved to the end of the order; it only bounds what is broadcast (16 bytes each).
 MOST_FREQUENT = 1 << 20
+SHORT = 100
 BITS = 1024
 SET = "struct<n:int,low:bigint,high:bigint,prefix:array<bigint>,bits:array<bigint>>"
 
@@ -59,16 +60,19 @@ def lists(arrays: list[np.ndarray]) -> pa.Array:
 def frequent_shingles(docs: DataFrame, width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes (sorted) and counts of the shingles that most documents share.
 
-    Prefixes come from the lowest hashes, so only those up to twice a prefix's share are counted.
+    Prefixes come from the lowest hashes, so only those up to twice a prefix's share are counted. Short
+    texts are counted in full: those made from one template may share all but a few shingles.
     """
     most = np.uint64((1 << 64) * min(2 * (100 - percent), 99) // 100)
 
     @F.arrow_udf("array<bigint>")
     def counted(texts: pa.Array) -> pa.Array:
-        return lists([s[: np.searchsorted(s, most)] for some in text_slices(texts) for s in shingle_sets(some, width)])
+        sets = (s for some in text_slices(texts) for s in shingle_sets(some, width))
+        return lists([s if len(s) <= SHORT else s[: np.searchsorted(s, most)] for s in sets])
 
     counts = docs.select(F.explode(counted("text")).alias("shingle")).groupBy("shingle").count().filter("count > 2")
-    top = counts.orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT).toArrow()
+    with freed_shuffles(docs.sparkSession):
+        top = counts.orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT).toArrow()
     hashes = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     return hashes[order], top["count"].to_numpy()[order]
@@ -132,7 +136,9 @@ class _Join:
         self.docs, self.width, self.percent = docs, width, percent
         self.sets, _ = materialize(described_sets(docs, width, percent), "shingle-sets")
         own = F.struct("doc_id", "prefix", "bits")
-        classes = self.sets.filter("n > 0").groupBy("n", "low", "high").agg(F.min(own).alias("first"))
+        # A set of n shingles is at best n / (n + 1) similar to another one.
+        open_sets = self.sets.filter((F.col("n") > 0) & (100 * F.col("n") >= percent * (F.col("n") + 1)))
+        classes = open_sets.groupBy("n", "low", "high").agg(F.min(own).alias("first"))
         grouped = classes.select("n", "first.*").withColumn("key", F.xxhash64("prefix"))
         # The class with the smallest id stands for its group.
         names = grouped.groupBy("n", "key").agg(F.min("doc_id").alias("grp"), F.count(F.lit(1)).alias("members"))
@@ -146,10 +152,12 @@ class _Join:
         """(shingle, grp, n, at, hub) for prefix shingles of several classes; hub is the group that has it earliest."""
         groups = self.classes.filter("grp = doc_id")
         places = groups.select("grp", "n", "members", F.posexplode("prefix").alias("at", "shingle"))
-        hubs = places.groupBy("shingle").agg(
-            F.sum("members").alias("classes"), F.min(F.struct("at", "grp", "n")).alias("hub")
-        )
-        return places.join(hubs.filter("classes > 1"), "shingle").select("shingle", "grp", "n", "at", "hub")
+        # Most shingles stand in one class only, so they are left out first, by their counts alone.
+        counts = places.groupBy("shingle").agg(F.sum("members").alias("classes")).filter("classes > 1")
+        common, _ = materialize(counts.select("shingle"), "common-shingles")
+        places, _ = materialize(places.join(common, "shingle").drop("members"), "common-places")
+        hubs = places.groupBy("shingle").agg(F.min(F.struct("at", "grp", "n")).alias("hub"))
+        return places.join(hubs, "shingle").select("shingle", "grp", "n", "at", "hub")
 
     def close(self, p: str, q: str) -> Column:
         """Whether two sets can be similar by the bits in which their bitmaps differ."""

@@ -3,7 +3,7 @@
 import random
 import re
 
-from anais.llm.near_duplicates import near_duplicates, without_near_duplicates
+from anais.llm.near_duplicates import _Join, near_duplicates, without_near_duplicates
 
 
 def all_pairs(texts, width, percent):
@@ -65,5 +65,13 @@ def test_copies_that_share_an_id_or_have_none(spark):
     assert sorted(kept, key=str) == sorted([(7, one), (7, two), (None, three), (None, None), (8, "")], key=str)
 
 
+def test_texts_from_one_template_do_not_meet(spark):
+    text = "404 the item number {} is no longer available in our shop please go back"
+    docs = spark.createDataFrame([(k, text.format(k)) for k in range(500)], "doc_id long, text string")
+    assert _Join(docs, 3, 90).shared().count() == 0
+    small = spark.createDataFrame([(k, f"item {k} sold out") for k in range(500)], "doc_id long, text string")
+    assert _Join(small, 3, 90).shared().count() == 0
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
