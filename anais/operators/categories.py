@@ -24,6 +24,15 @@ def category_counts(df: DataFrame, col: str) -> DataFrame:
     return g.select("value", "n", (F.col("n").cast("double") / total.cast("double")).alias("share"))
 
 
+def canonical_value(df: DataFrame, col: str, canonical: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: the canonical value with the same folded form as ``col``, else null.
+
+    ``canonical`` has one column ``key``, a configuration list. Keys that fold alike count as the first.
+    """
+    keys = canonical.groupBy(fold_key(F.col("key")).alias("_f")).agg(F.min("key").alias(out))
+    return df.withColumn("_f", fold_key(F.col(col))).join(F.broadcast(keys), "_f", "left").drop("_f")
+
+
 def cross_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows per combination of values, nulls as their own values."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))

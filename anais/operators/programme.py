@@ -138,3 +138,10 @@ def modality_mismatch(filled: DataFrame, records: DataFrame, prefixes: DataFrame
     j = filled.select("line_no", "codigo", "sigla").join(rec, "codigo")
     bad = F.col("prefix").isNull() | ~F.col("sigla").startswith(F.col("prefix"))
     return j.filter(bad).select("line_no", "codigo", "sigla", "modalidade_aprovada", "prefix")
+
+
+def item_places(filled: DataFrame, items: DataFrame) -> DataFrame:
+    """(codigo, sigla, tema, seq, rnum): each record's place; one listed several times has its first line's."""
+    themed = items.join(filled.select("line_no", "tema"), "line_no")
+    first = themed.groupBy("codigo").agg(F.min(F.struct("line_no", "sigla", "tema", "seq", "rnum")).alias("p"))
+    return first.select("codigo", "p.sigla", "p.tema", "p.seq", "p.rnum")

@@ -11,18 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from anais.functions.text import collapse_ws, concat_skip_nulls, html_escape, unaccent, xml_escape
-from anais.operators.sequence import running_number
+from anais.operators.programme import seq_order
+from anais.operators.sequence import running_number, sorted_number
 
 # Characters XML 1.0 does not allow in a document.
 XML_INVALID = "[^\\x09\\x0A\\x0D\\x20-\\x{D7FF}\\x{E000}-\\x{FFFD}\\x{10000}-\\x{10FFFF}]"
 
-CONTRIBS_SCHEMA = StructType(
-    [StructField("contribs", ArrayType(StructType([StructField("nome_full", StringType())])))]
-)
-
 # Numbering buckets of record ids; each bucket is one small sort.
 ID_BUCKET = 1 << 14
 
@@ -47,30 +43,52 @@ def assign_parts(records: DataFrame, prefixes: DataFrame, size: Column) -> DataF
     )
 
 
-def markdown_fragments(parts: DataFrame, records: DataFrame) -> DataFrame:
-    """(doc, ord, codigo, content): one Markdown record per row, unescaped."""
-    j = parts.join(records.select("codigo", "titulo", "autores", "resumo"), "codigo")
-    content = concat_skip_nulls(
-        F.lit("\n## "), F.col("codigo").cast("string"), F.lit(". "), F.col("titulo"),
-        F.lit("\n\n"), F.col("autores"), F.lit("\n\n"), F.col("resumo"),
+def markdown_record(
+    title: Column | str = "titulo", authors: Column | str = "autores", abstract: Column | str = "resumo", escape: bool = False
+) -> Column:
+    """One record as Markdown: a heading with its id and title, then authors and abstract.
+
+    Each part is any text derived from the record. Nulls leave nothing. ``escape`` writes
+    &, < and > as entities, for readers that take HTML inside Markdown.
+    """
+    texts = [F.col(t) if isinstance(t, str) else t for t in (title, authors, abstract)]
+    titled, signed, body = (html_escape(t) for t in texts) if escape else texts
+    return concat_skip_nulls(
+        F.lit("\n## "), F.col("codigo").cast("string"), F.lit(". "), titled, F.lit("\n\n"), signed, F.lit("\n\n"), body
     )
-    return j.select(
+
+
+def markdown_fragments(parts: DataFrame, records: DataFrame, **contents: Column) -> DataFrame:
+    """(doc, ord, codigo, content): one Markdown record per row.
+
+    ``contents`` names other versions to render, each from ``markdown_record``.
+    """
+    contents = contents or {"content": markdown_record()}
+    return parts.join(records, "codigo").select(
         F.concat(F.col("prefix"), F.lit("-"), F.format_string("%02d", F.col("part"))).alias("doc"),
         F.col("ct").cast("bigint").alias("ord"),
         "codigo",
-        content.alias("content"),
+        *[text.alias(name) for name, text in contents.items()],
     )
 
 
 def json_contributors(contributors: DataFrame) -> DataFrame:
     """(codigo, pos, nome_full) from each record's JSON metadata.
 
-    Invalid or unexpected JSON gives no rows and never fails the job.
+    Invalid or unexpected JSON gives no rows and never fails the job. Each list element
+    is read by itself, so one that is no object only loses its own name.
     """
-    parsed = F.from_json(F.col("metadata"), CONTRIBS_SCHEMA, {"mode": "PERMISSIVE"})
-    p = contributors.select("codigo", parsed.alias("m"))
-    e = p.select("codigo", F.posexplode_outer(F.col("m.contribs")).alias("p", "c")).filter(F.col("p").isNotNull())
-    return e.select("codigo", (F.col("p") + 1).cast("int").alias("pos"), F.col("c.nome_full").alias("nome_full"))
+    text = F.col("metadata")
+    # The parser stops at the end of the first value. Text behind it breaks one of these two frames.
+    listed, named = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit("}")))
+    whole = contributors.select("codigo", F.when(listed.isNotNull(), named).alias("m"))
+    elements = whole.select("codigo", F.posexplode(F.try_variant_get("m", "$.m.contribs", "array<variant>")).alias("p", "c"))
+    name = F.try_variant_get("c", "$.nome_full", "variant")
+    return elements.select(
+        "codigo",
+        (F.col("p") + 1).cast("int").alias("pos"),
+        F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get("c", "$.nome_full", "string")).alias("nome_full"),
+    )
 
 
 def slug(title: Column) -> Column:
@@ -78,6 +96,12 @@ def slug(title: Column) -> Column:
     return F.lower(unaccent(F.regexp_replace(title, r"[^\p{L}\p{M}\p{N}_]+", "_")))
 
 
+def anchor(title: Column, key: Column, link: bool = False) -> Column:
+    """The title as a place named ``key`` in a page, or as a link to that place. A null title leaves nothing."""
+    start = '<a href="#' if link else '<a name="'
+    return concat_skip_nulls(F.lit(start), key, F.lit('">'), html_escape(title), F.lit("</a>"))
+
+
 def anchor_table(records: DataFrame, title: str = "titulo", key: str | None = None, trunc: int = 5) -> DataFrame:
     """(codigo, slug, md5_key, anchor, collides) per record."""
     s = F.col(key) if key else slug(F.col(title))
@@ -85,7 +109,7 @@ def anchor_table(records: DataFrame, title: str = "titulo", key: str | None = No
         "codigo",
         s.alias("slug"),
         F.substring(F.md5(F.col(title)), 1, trunc).alias("md5_key"),
-        F.concat(F.lit('<a name="'), s, F.lit('">'), html_escape(F.col(title)), F.lit("</a>")).alias("anchor"),
+        anchor(F.col(title), s).alias("anchor"),
     )
     counts = base.groupBy("slug").agg(F.count(F.lit(1)).alias("_n"))
     return base.join(counts, "slug").select(
@@ -219,3 +243,36 @@ def ordered_html(df: DataFrame, doc: str, order: list[Column]) -> DataFrame:
         F.lit(doc).alias("doc"), F.col("_o").cast("bigint").alias("ord"), F.lit(None).cast("bigint").alias("codigo"),
         F.col("html").alias("content"),
     )
+
+
+def programme_items(edited: DataFrame) -> DataFrame:
+    """(ord, seq, tema, codigo, link, section): the records of a programme in its order.
+
+    ``edited`` has the edited records; those without a place (``seq``) are left out. Each link of the
+    contents page leads to the name in the item's section, the display id or else the record id.
+    """
+    key = F.coalesce(F.replace("pub_id", F.lit("\u00a0"), F.lit("")), F.col("codigo").cast("string"))
+    title, texts = F.col("titulo"), {c: html_escape(F.col(c)) for c in ("autores", "instituicao", "resumo")}
+    section = concat_skip_nulls(
+        F.lit("<section>\n<h3>"), anchor(title, key), F.lit("</h3>"),
+        *[concat_skip_nulls(F.lit(f'\n<p class="{c}">'), text, F.lit("</p>")) for c, text in texts.items()],
+        F.lit("\n</section>"),
+    )
+    placed = edited.filter("seq is not null").select(
+        "seq", "tema", "codigo", "rnum", anchor(title, key, link=True).alias("link"), section.alias("section")
+    )
+    order = {"_seq": seq_order(F.col("seq")), "_rnum": F.col("rnum"), "_codigo": F.col("codigo")}
+    return sorted_number(placed.withColumns(order), list(order), "ord").select("ord", "seq", "tema", "codigo", "link", "section")
+
+
+def programme_documents(items: DataFrame) -> DataFrame:
+    """Fragments of the ``contents`` and ``body`` documents, with a heading before each theme's first item."""
+    first = items.groupBy("seq").agg(F.min(F.struct("ord", "tema")).alias("first"))
+    heading = concat_skip_nulls(F.lit("<h2>"), F.col("seq"), F.lit(" "), html_escape(F.col("first.tema")), F.lit("</h2>"))
+    # Items have even places, so a heading fits in before its first one.
+    headings = first.select((2 * F.col("first.ord") - 1).alias("ord"), F.lit(None).cast("bigint").alias("codigo"), heading.alias("content"))
+    both = headings.select(F.explode(F.array(F.lit("contents"), F.lit("body"))).alias("doc"), "*")
+    entry = concat_skip_nulls(F.lit("<p>"), F.col("link"), F.lit("</p>"))
+    for doc, content in (("contents", entry), ("body", F.col("section"))):
+        both = both.unionByName(items.select(F.lit(doc).alias("doc"), (2 * F.col("ord")).alias("ord"), "codigo", content.alias("content")))
+    return both

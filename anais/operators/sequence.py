@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from anais.session import materialize
+
 DEFAULT_BUCKET = 1 << 16
 
 
@@ -59,3 +61,21 @@ def fill_forward(
         *[F.col(f"_chosen.{v}").alias(f"filled_{v}") for v in values],
         F.col("_chosen._o").alias(f"filled_{order}"),
     )
+
+
+def sorted_number(df: DataFrame, order: list[str], out: str) -> DataFrame:
+    """Add ``out``: 1-based position of each row in the whole table, sorted by the columns ``order``.
+
+    The rows are sorted over many tasks, each with a range of keys, and stored. The positions are
+    counted on from range to range through a table with one row a task. Rows that tie in all of
+    ``order`` stand in any order.
+    """
+    spread = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    # Numbered rows are stored, because a second run may cut the ranges elsewhere.
+    rows, _ = materialize(spread, "sorted-rows")
+    # The high bits of the id name the task, the low 33 count its rows from 0.
+    task = F.shiftright("_id", 33).alias("_task")
+    sizes = rows.groupBy(task).agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_task", (F.sum("_n").over(Window.orderBy("_task")) - F.col("_n")).alias("_before"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before") + 1
+    return rows.withColumn("_task", task).join(before, "_task").withColumn(out, place).drop("_id", "_task", "_before")

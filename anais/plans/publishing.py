@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anais.operators import corrections as K
+from anais.operators import institutions as I
+from anais.operators import programme as G
 from anais.operators import publishing as P
+from anais.operators.categories import canonical_value
+from anais.operators.names import author_mentions
 from anais.plans.common import config_map, config_value, load_current
 from anais.plans.records import out_dir
-from anais.sources.documents import write_document_parts, write_documents
+from anais.plans.review import correction_map
+from anais.session import materialize
+from anais.sources.documents import table_refresh, write_document_parts, write_documents
 from anais.sources.tables import read_table
 
 
@@ -73,6 +80,59 @@ def publish_markdown(spark: SparkSession, data_dir: str, out: str | None = None)
     return manifest.select("doc", F.col("n_fragments").alias("n_records"), "n_bytes")
 
 
+def markdown_edit_check(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Records whose Markdown changes when reviewed author names are put in.
+
+    Both versions are written in full, one file per part, under ``before`` and ``after``.
+    """
+    path = out_dir(spark, out, "documents", "markdown-edits")
+    records = load_current(spark, data_dir)
+    corrected = K.apply_corrections(author_mentions(records), correction_map(spark, data_dir))
+    edited = K.corrected_records(records, corrected).select("codigo", F.col("autores").alias("corrected"))
+    parts = P.assign_parts(records, config_map(spark, data_dir, "modalidade"), _part_size(spark, data_dir))
+    both, _ = materialize(
+        P.markdown_fragments(
+            parts, records.join(edited, "codigo"),
+            before=P.markdown_record(escape=True), after=P.markdown_record(authors="corrected", escape=True),
+        ),
+        "markdown-edits",
+    )
+    for version in ("before", "after"):
+        write_documents(both.withColumn("content", F.col(version)), f"{path}/{version}").unpersist()
+    return both.filter("before != after")
+
+
+def _edited_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = load_current(spark, data_dir)
+    names = K.apply_corrections(author_mentions(records), correction_map(spark, data_dir)).select("codigo", "autores")
+    reviewed = I.apply_overrides(records, read_table(spark, data_dir, "institution_overrides"))
+    places = I.expand_aliases(reviewed, read_table(spark, data_dir, "institution_aliases"))
+    typed = G.typed_outline(read_table(spark, data_dir, "outline"))
+    filled = G.outline_fill(typed)
+    items = G.item_sequence(filled, G.theme_sequence(typed, config_map(spark, data_dir, "sigla_seq")))
+    ids = read_table(spark, data_dir, "contributors").groupBy("codigo").agg(F.min("pub_id").alias("pub_id"))
+    own = records.select("codigo", "titulo", "resumo", "modalidade_aprovada")
+    own = canonical_value(own, "modalidade_aprovada", config_map(spark, data_dir, "modalidade"), "modalidade")
+    tables = (names, places.select("codigo", F.col("institution").alias("instituicao")), ids, G.item_places(filled, items))
+    for table in tables:
+        own = own.join(table, "codigo", "left")
+    return own.select(
+        "codigo", "titulo", "resumo", "autores", "instituicao", "modalidade", "pub_id", "sigla", "tema", "seq", "rnum"
+    )
+
+
+def edited_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store and return the records as they will be printed: corrected, cleaned and placed in the programme."""
+    return table_refresh(_edited_records(spark, data_dir), out_dir(spark, out, "edited", "records"))
+
+
+def programme_book(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the programme's contents page and body; return its items in order."""
+    items, _ = materialize(P.programme_items(_edited_records(spark, data_dir)), "programme-items")
+    write_document_parts(P.programme_documents(items), out_dir(spark, out, "documents", "programme"))
+    return items
+
+
 def publish_proceedings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the dump, contents, index and body documents; return the manifest."""
     base = out_dir(spark, out, "documents", "proceedings")

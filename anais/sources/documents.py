@@ -37,12 +37,14 @@ def _open_fs(path: str):
 
 
 def write_documents(fragments: DataFrame, path: str, ext: str = ".md", sep: str = "\n") -> DataFrame:
-    """Write one file per doc under ``path``; return the manifest.
+    """Write one file per doc into a new folder under ``path``; return the manifest.
 
-    Files are replaced on rerun. The manifest (doc, n_fragments, n_bytes) is
-    computed by the writing tasks, so it describes exactly what was written.
+    Each run has a folder of its own, which counts once all its files are written, so
+    ``document_files_scan`` never meets the file of a doc that no longer exists. The manifest
+    (doc, n_fragments, n_bytes) is computed by the writing tasks, so it describes exactly what was written.
     """
-    root = path.rstrip("/")
+    name = version_name()
+    root = f"{path.rstrip('/')}/{name}"
 
     def write_one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ord", kind="stable")
@@ -60,6 +62,7 @@ def write_documents(fragments: DataFrame, path: str, ext: str = ".md", sep: str
     # A recomputation after a lost executor rewrites the same bytes.
     rows = manifest.cache()
     rows.count()
+    write_small_file(fragments.sparkSession, f"{path}/_versions/{name}.txt", name)
     return rows
 
 
@@ -88,7 +91,13 @@ def write_document_parts(fragments: DataFrame, path: str) -> DataFrame:
 
 
 def document_files_scan(spark: SparkSession, path: str, ext: str = ".md") -> DataFrame:
-    """Read a folder of documents back, one row per file: (doc, content, n_bytes)."""
+    """Read a folder of documents back, one row per file: (doc, content, n_bytes).
+
+    Of a folder that ``write_documents`` has written, these are the files of the last run.
+    """
+    versions = read_small_files(spark, f"{path}/_versions", ".txt")
+    if versions:
+        path = f"{path}/{versions[-1]}"
     df = spark.read.option("pathGlobFilter", f"*{ext}").text(path, wholetext=True)
     name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1)
     return df.select(
@@ -98,6 +107,11 @@ def document_files_scan(spark: SparkSession, path: str, ext: str = ".md") -> Dat
     )
 
 
+def version_name() -> str:
+    """A new name that sorts behind all earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def table_refresh(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as the new version of the table at ``path`` and return it read back.
 
@@ -105,7 +119,7 @@ def table_refresh(df: DataFrame, path: str) -> DataFrame:
     read from an earlier version stay readable, and a run that fails leaves the last
     good version in force.
     """
-    spark, name = df.sparkSession, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    spark, name = df.sparkSession, version_name()
     df.write.parquet(f"{path}/{name}")
     write_small_file(spark, f"{path}/_versions/{name}.txt", name)
     return spark.read.parquet(f"{path}/{name}")
