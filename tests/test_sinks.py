@@ -50,7 +50,8 @@ def test_documents_written_byte_exact_and_read_back(spark, scratch):
     )
     path = f"{scratch}/md"
     manifest = {r.doc: (r.n_fragments, r.n_bytes) for r in write_documents(frags, path, ".md").collect()}
-    assert open(f"{path}/PG-01.md", encoding="utf-8").read() == "\nfirst ção\nsecond"
+    (written,) = glob.glob(f"{path}/*/PG-01.md")
+    assert open(written, encoding="utf-8").read() == "\nfirst ção\nsecond"
     assert manifest["PG-01"] == (2, len("\nfirst ção\nsecond".encode()))
     scanned = {r.doc: (r.content, r.n_bytes) for r in document_files_scan(spark, path).collect()}
     assert scanned["PG-01"] == ("\nfirst ção\nsecond", manifest["PG-01"][1])
