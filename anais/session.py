@@ -75,9 +75,27 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_base(spark), "anais", *parts])
 
 
+# Lists that note the scratch paths made while ``noted_scratch`` is open.
+_NOTED: list[list[str]] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared folder for one run's intermediate data."""
-    return work_path(spark, "scratch", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = work_path(spark, "scratch", f"{name}-{uuid.uuid4().hex[:12]}")
+    for noted in _NOTED:
+        noted.append(path)
+    return path
+
+
+@contextmanager
+def noted_scratch() -> Iterator[list[str]]:
+    """The scratch paths made inside the block, for a caller that removes them when nothing reads them any more."""
+    noted: list[str] = []
+    _NOTED.append(noted)
+    try:
+        yield noted
+    finally:
+        _NOTED[:] = [n for n in _NOTED if n is not noted]
 
 
 def is_local_path(path: str) -> bool:
