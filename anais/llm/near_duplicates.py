@@ -211,6 +211,10 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
 def without_near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """One row of each component, the one with the smallest id; rows that share an id or have none count singly."""
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 or doc_id is null")
+    if repeated.isEmpty():
+        found = near_duplicates(docs, width, percent)
+        return docs.join(found.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
     # Row numbers stay the same only in a stored table.
     stored, _ = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     found = near_duplicates(stored.select(F.col("_row").alias("doc_id"), "text"), width, percent)
