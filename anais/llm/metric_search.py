@@ -16,7 +16,9 @@ Blocks of queries meet trees on the trees' numbers. Per tree and query at most k
 go on to the final ranking.
 
 Defined results: rows without an id or vector, or with a null component, take no part. Shorter
-vectors count as filled up with 0. Equal scores go to the smaller id.
+vectors count as filled up with 0. Equal scores go to the smaller id. Rows that repeat an id are
+candidates of their own, but not for queries with that id. Scores are compared exactly; one that
+does not fit a long is returned as the nearest long.
 """
 
 from __future__ import annotations
@@ -36,8 +38,11 @@ MOST_PIVOTS = 256
 QUERY_BLOCK = 512
 PAGE = 1024
 FANOUT = 16
+# The largest component; the scores of vectors with up to 4096 of them then have at most 38 digits.
+LARGEST = 1 << 56
+LONG = (1 << 63) - 1
 TREE_SCHEMA = (
-    "tree bigint, width int, ids array<bigint>, vectors array<int>, gap array<double>, first array<int>, "
+    "tree bigint, width int, ids array<bigint>, vectors array<{kind}>, gap array<double>, first array<int>, "
     "last array<int>, leaf array<boolean>, router array<int>, radius array<double>, page_gap array<double>"
 )
 
@@ -54,7 +59,7 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def lifted(vectors: np.ndarray) -> tuple[np.ndarray, float]:
     """The vectors with a component that makes all of them equally long, and that squared length."""
-    squares = (vectors * vectors).sum(axis=1).astype(np.float64)
+    squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
     longest = float(squares.max(initial=0))
     return np.hstack([vectors, np.sqrt(longest - squares)[:, None]]), longest
 
@@ -100,10 +105,10 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> dict:
 def search_tree(tree: dict, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
     """The k best (score, id) of a tree for one query, best first; the row with id ``own`` is left out."""
     vectors, ids = tree["vectors"], tree["ids"]
-    square = float(query @ query) + tree["longest"]
+    square = float((query.astype(np.float64) ** 2).sum()) + tree["longest"]
 
     def distance(rows: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(square - 2.0 * (vectors[rows] @ query), 0))
+        return np.sqrt(np.maximum(square - 2.0 * (vectors[rows] @ query).astype(np.float64), 0))
 
     best, reach = [], np.inf
     root = float(distance(tree["router"][:1])[0])
@@ -126,7 +131,7 @@ def search_tree(tree: dict, own: int, query: np.ndarray, k: int) -> list[tuple[i
                 found = zip(map(int, scores[good]), names[good].tolist(), strict=True)
                 best = sorted([*best, *found], key=lambda x: (-x[0], x[1]))[:k]
                 if len(best) == k:
-                    reach = np.sqrt(max(square - 2.0 * best[-1][0], 0))
+                    reach = np.sqrt(max(square - 2.0 * float(best[-1][0]), 0))
             continue
         inside = np.arange(tree["first"][page], tree["last"][page])
         inside = inside[np.abs(to_router - tree["page_gap"][inside]) - tree["radius"][inside] <= reach + slack]
@@ -137,12 +142,12 @@ def search_tree(tree: dict, own: int, query: np.ndarray, k: int) -> list[tuple[i
     return best
 
 
-def planted_trees(rows: DataFrame, width: int) -> DataFrame:
-    """One row per tree over (vec_id, vector)."""
+def planted_trees(rows: DataFrame, width: int, kind: str) -> DataFrame:
+    """One row per tree over (vec_id, vector); ``kind`` is the components' type, int or bigint."""
     n = rows.count()
     pivots = min(max(1, n // TREE_ROWS), MOST_PIVOTS)
     sample = bounded_sample(rows.withColumnRenamed("vec_id", "doc_id"), pivots).select("vector").toArrow()
-    centres = to_matrix(sample["vector"], width) if len(sample) else np.zeros((1, width), np.int64)
+    centres = to_matrix(sample["vector"], width).astype(np.float64) if len(sample) else np.zeros((1, width))
 
     @F.arrow_udf("int")
     def nearest(vectors: pa.Array) -> pa.Array:
@@ -156,27 +161,30 @@ def planted_trees(rows: DataFrame, width: int) -> DataFrame:
 
     def build(table: pa.Table) -> pa.Table:
         tree = build_tree(table["vec_id"].to_numpy(), to_matrix(table["vector"], width))
-        tree["vectors"] = tree["vectors"].reshape(-1).astype(np.int32)
+        tree["vectors"] = tree["vectors"].reshape(-1)
         row = {"tree": table["tree"][0].as_py(), "width": width} | {k: v.tolist() for k, v in tree.items()}
-        kinds = {"ids": pa.int64(), "vectors": pa.int32(), "leaf": pa.bool_()}
+        kinds = {"ids": pa.int64(), "vectors": pa.int32() if kind == "int" else pa.int64(), "leaf": pa.bool_()}
         kinds |= dict.fromkeys(["gap", "radius", "page_gap"], pa.float64())
         fields = [("tree", pa.int64()), ("width", pa.int32())]
         fields += [(k, pa.list_(kinds.get(k, pa.int32()))) for k in tree]
         return pa.Table.from_pylist([row], pa.schema(fields))
 
-    return keyed.groupBy("tree").applyInArrow(build, TREE_SCHEMA)
+    return keyed.groupBy("tree").applyInArrow(build, TREE_SCHEMA.format(kind=kind))
 
 
 def top_inner_products(rows: DataFrame, is_query: Column, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): the k best other rows for each row of (vec_id, vector) that is a query.
 
-    ``vector`` holds integers. The sample of pivots has at most MOST_PIVOTS rows.
+    ``vector`` holds integers of at most LARGEST. The sample of pivots has at most MOST_PIVOTS rows.
     """
     whole = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
     usable = rows.filter(whole).select("vec_id", "vector")
     usable, _ = materialize(usable, "integer-vectors")
-    width = usable.agg(F.max(F.size("vector"))).first()[0] or 1
-    trees, _ = materialize(planted_trees(usable, width), "metric-trees")
+    largest = F.max(F.array_max(F.transform("vector", lambda x: F.abs(x.cast("bigint")))))
+    width, largest = usable.agg(F.max(F.size("vector")), largest).first()
+    width, kind = width or 1, "int" if (largest or 0) <= 0x7FFFFFFF else "bigint"
+    usable = usable.withColumn("vector", F.col("vector").cast(f"array<{kind}>"))
+    trees, _ = materialize(planted_trees(usable, width, kind), "metric-trees")
     queries = usable.filter(is_query)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-queries.count() // QUERY_BLOCK)))).alias("block")
     blocks = queries.groupBy(block).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
@@ -184,23 +192,26 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int) -> DataFrame:
     numbers = [r[0] for r in trees.select("tree").collect()]
     dealt = blocks.withColumn("tree", F.explode(F.lit(numbers).cast("array<bigint>")))
 
-    @F.arrow_udf("array<struct<query_id:bigint,vec_id:bigint,score:bigint>>")
+    @F.arrow_udf("array<struct<query_id:bigint,vec_id:bigint,score:decimal(38,0)>>")
     def search(tree_rows: pa.Array, query_rows: pa.Array) -> pa.Array:
         out = []
         for row, block in zip(tree_rows, query_rows, strict=True):
             tree = {f: row[f].values.to_numpy(zero_copy_only=False) for f in row if f not in ("tree", "width")}
             tree["vectors"] = tree["vectors"].reshape(-1, width).astype(np.int64)
-            tree["longest"] = float((tree["vectors"] ** 2).sum(axis=1).max(initial=0))
+            tree["longest"] = float((tree["vectors"].astype(np.float64) ** 2).sum(axis=1).max(initial=0))
             asked = to_matrix(block.values.field("vector"), width)
-            # No sum of products is above the product of the lengths; floats are exact up to 2 ** 53, and faster.
-            if tree["longest"] * float((asked**2).sum(axis=1).max(initial=0)) < 2.0**104:
-                tree["vectors"], asked = tree["vectors"].astype(np.float64), asked.astype(np.float64)
+            # No sum of products is above the product of the lengths. Floats are exact up to 2 ** 53, and faster;
+            # beyond 64 bits only Python's numbers are.
+            most = tree["longest"] * float((asked.astype(np.float64) ** 2).sum(axis=1).max(initial=0))
+            exact = np.float64 if most < 2.0**104 else np.int64 if most < 2.0**124 else object
+            tree["vectors"], asked = tree["vectors"].astype(exact), asked.astype(exact)
             names = block.values.field("vec_id").to_pylist()
             found = [(q, search_tree(tree, q, x, k)) for q, x in zip(names, asked, strict=True)]
             out.append([{"query_id": q, "vec_id": i, "score": s} for q, best in found for s, i in best])
-        return pa.array(out, pa.list_(pa.struct([(f, pa.int64()) for f in ("query_id", "vec_id", "score")])))
+        return pa.array(out, pa.list_(pa.struct([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.decimal128(38, 0))])))
 
     pairs = trees.select("tree", F.struct("*").alias("page")).join(dealt, "tree")
     found = pairs.select(F.explode(search("page", "queries")).alias("f")).select("f.*")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.withColumn("score", F.greatest(F.lit(-LONG - 1), F.least(F.lit(LONG), "score")).cast("bigint"))

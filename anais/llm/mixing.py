@@ -13,15 +13,16 @@ The order within a leaf is cut into ranges of the random key. Only the range in
 which the budget runs out is numbered row by row, so a hot source is never sorted
 as a whole in one task.
 
-Defined results: null and unknown levels form nodes of their own. Documents without
-tokens are taken with the range they fall in. Repeated rows are rows like any other.
+Defined results: null and empty levels are one node, named ''. Documents without
+tokens are taken with the range they fall in. Repeated rows are rows like any other. The
+documents' columns come back in a struct, so their names never clash with those added here.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anais.session import materialize
@@ -85,26 +86,26 @@ def leaf_budgets(
 
 def mix_documents(
     docs: DataFrame,
-    levels: list[str],
-    tokens: str,
+    levels: dict[str, Column],
+    tokens: Column,
     budget_share: float,
     weights: dict[tuple, float] | None = None,
     max_epochs: int = 1,
     seed: int = 1,
 ) -> DataFrame:
-    """The chosen documents with all their columns and ``epoch``, from 1.
+    """(doc, levels, tokens, epoch) of the chosen documents; ``doc`` holds all their columns, ``epoch`` starts at 1.
 
-    ``budget_share`` is the budget as a share of all tokens. ``levels`` name the
-    tree's columns from the root down, ``tokens`` the column that holds a document's length.
+    ``budget_share`` is the budget as a share of all tokens. ``levels`` gives the
+    tree's levels from the root down, ``tokens`` a document's length.
     The driver sees one row of counts per leaf.
     """
-    leaf = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_level{k}") for k, c in enumerate(levels)]
+    leaf = [F.coalesce(c.cast("string"), F.lit("")).alias(f"_level{k}") for k, c in enumerate(levels.values())]
     names = [f"_level{k}" for k in range(len(levels))]
     epochs = F.explode(F.sequence(F.lit(1), F.lit(max_epochs))).alias("_epoch")
     keyed = (
         docs.select(F.struct("*").alias("_doc"), F.coalesce(tokens, F.lit(0)).cast("long").alias("_tokens"), *leaf)
         .select("*", epochs)
-        .withColumn("_key", F.xxhash64(F.lit(seed), "_epoch", "_doc.doc_id"))
+        .withColumn("_key", F.xxhash64(F.lit(seed), "_epoch", "_doc.doc_id", "_tokens"))
         .withColumn("_range", F.shiftright("_key", 54) + RANGES // 2)
     )
     ranges = keyed.groupBy(*names, "_epoch", "_range").agg(F.sum("_tokens").alias("_in_range"))
@@ -125,7 +126,6 @@ def mix_documents(
     last = placed.filter(F.col("_place") == cut).withColumn(
         "_at", F.sum("_tokens").over(rows) - F.col("_tokens") + F.col("_cut._before")
     )
-    whole = placed.filter(F.col("_place") < cut).select("_doc", "_epoch")
-    return whole.unionByName(last.filter("_at < _budget").select("_doc", "_epoch")).select(
-        "_doc.*", F.col("_epoch").alias("epoch")
-    )
+    path = F.struct(*[F.col(n).alias(c) for n, c in zip(names, levels, strict=True)])
+    chosen = [F.col("_doc").alias("doc"), path.alias("levels"), F.col("_tokens").alias("tokens"), F.col("_epoch").alias("epoch")]
+    return placed.filter(F.col("_place") < cut).select(chosen).unionByName(last.filter("_at < _budget").select(chosen))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from anais.llm.bpe import decode_bpe, encode_bpe
 from anais.llm.language_id import identify_language, in_training_fold, train_language_model
 from anais.llm.manifest import build_manifest, fold, record_digest, siblings
-from anais.llm.metric_search import top_inner_products
+from anais.llm.metric_search import LARGEST, top_inner_products
 from anais.llm.minhash import minhash_duplicates
 from anais.llm.mixing import mix_documents
 from anais.llm.near_duplicates import near_duplicates
@@ -111,20 +111,19 @@ LONG_WORDS = 1000
 
 
 def mixed_documents(docs: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
-    """Mix documents by length class, language and source; adds domain, n_words and epoch."""
-    words = F.regexp_count("text", F.lit(r"\S+"))
-    sized = docs.withColumn("n_words", F.coalesce(words, F.lit(0)))
-    domain = F.when(F.col("n_words") >= LONG_WORDS, "long").otherwise("short")
-    return mix_documents(
-        sized.withColumn("domain", domain), ["domain", "lang", "source"], "n_words", budget_share, DOMAIN_WEIGHTS, max_epochs
-    )
+    """Mix documents by length class, language and source; their length is that in words."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
+    domain = F.when(words >= LONG_WORDS, "long").otherwise("short")
+    levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+    return mix_documents(docs, levels, words, budget_share, DOMAIN_WEIGHTS, max_epochs)
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, epoch, domain, lang, source, n_words) of the documents that the mix takes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     mixed = mixed_documents(docs, budget_share=0.8, max_epochs=3)
-    return mixed.select("doc_id", "epoch", "domain", "lang", "source", "n_words")
+    n_words = F.col("tokens").cast("int").alias("n_words")
+    return mixed.select("doc.doc_id", "epoch", "levels.domain", "doc.lang", "doc.source", n_words)
 
 
 def without_gaps(records: DataFrame) -> DataFrame:
@@ -154,9 +153,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantised(vector: Column, steps: int = 256) -> Column:
-    """array<int>: every component in whole steps; null if a component is null or not finite."""
+    """array<bigint>: every component in whole steps; null if a component is null or not finite.
+
+    Components beyond ``LARGEST`` steps count as that many.
+    """
     usable = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * steps).cast("int")))
+    low, high = F.lit(-float(LARGEST)), F.lit(float(LARGEST))
+    return F.when(usable, F.transform(vector, lambda x: F.floor(F.greatest(low, F.least(high, x.cast("double") * steps)))))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,10 @@ START = re.compile(VERSION.pattern + b"|" + re.escape(MEMBER))
 INSIDE = re.compile(rb"\n" + VERSION.pattern + b"|" + re.escape(MEMBER))
 # Fields that a header has once; the first three it must have.
 SINGLE = ["warc-type", "warc-record-id", "content-length", "warc-date", "warc-target-uri"]
-# Bounds the size of one archive file, which a reader task holds in memory.
-RECORDS_PER_FILE = 4000
+# About the largest archive file, which a reader task holds in memory, unless one page is larger.
+FILE_BYTES = 1 << 28
+# Pages up to each of these sizes go to files of their own, with as many records as fit.
+PAGE_BYTES = [1 << 16, 1 << 20, 1 << 24, 1 << 31]
 READ_SCHEMA = (
     "file string, start bigint, stop bigint, type string, record_id string, refers_to string, uri string, "
     "payload_bytes bigint, payload_digest string, payload binary"
@@ -82,8 +84,12 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
         F.when(revisit, refers).otherwise(""),
         F.lit("\r\nContent-Length: "), F.octet_length(block).cast("string"), F.lit(END), block,
     ]
-    records = marked.select(F.concat(*fields).alias("value"))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    largest = known.agg(F.max("n")).first()[0] or 0
+    for above, limit in zip([-1, *PAGE_BYTES], PAGE_BYTES):
+        if above < largest or above < 0:
+            records = marked.filter((F.col("n") > above) & (F.col("n") <= limit)).select(F.concat(*fields).alias("value"))
+            sized = records.write.option("lineSep", END).option("maxRecordsPerFile", max(1, FILE_BYTES // limit))
+            sized.mode("error" if above < 0 else "append").text(path)
 
 
 def parse_record(data: bytes, at: int) -> tuple[int, dict] | None:
@@ -120,8 +126,8 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict] | None:
     return stop + 4, record | {"type": kind, "payload_bytes": size, "payload_digest": digest, "payload": payload}
 
 
-def parse_member(data: bytes, at: int) -> tuple[int, dict] | None:
-    """The same for a gzip member that holds one record; its own checksum counts too."""
+def parse_member(data: bytes, at: int) -> tuple[int, list[dict]] | None:
+    """The end of the gzip member at ``at``, and its records and gaps; None if its checksum fails or it has no record."""
     member, pieces, read = zlib.decompressobj(31), [], at
     try:
         while not member.eof and read < len(data):
@@ -129,24 +135,34 @@ def parse_member(data: bytes, at: int) -> tuple[int, dict] | None:
             read += 65536
     except zlib.error:
         return None
-    found = parse_record(b"".join(pieces), 0) if member.eof else None
-    return found and (min(read, len(data)) - len(member.unused_data), found[1])
+    found = list(salvage(b"".join(pieces), members=False)) if member.eof else []
+    if all(row["type"] == "gap" for row in found):
+        return None
+    return min(read, len(data)) - len(member.unused_data), found
+
 
+def salvage(data: bytes, members: bool = True) -> Iterator[dict]:
+    """Every record that passes its checks, and the gaps between them, in order.
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """Every record that passes its checks, and the gaps between them, in order."""
+    Records and gaps inside a gzip member have the place of the whole member.
+    """
     at, gap = 0, None
     while at < len(data):
-        found = (parse_member if data.startswith(MEMBER, at) else parse_record)(data, at)
+        if members and data.startswith(MEMBER, at):
+            found = parse_member(data, at)
+        else:
+            plain = parse_record(data, at)
+            found = plain and (plain[0], [plain[1]])
         if found is None:
             gap = at if gap is None else gap
-            following = START.search(data, at + 1)
+            following = (START if members else VERSION).search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if gap is not None:
             yield {"type": "gap", "start": gap, "stop": at}
             gap = None
-        yield found[1] | {"start": at, "stop": found[0]}
+        for row in found[1]:
+            yield row | {"start": at, "stop": found[0]}
         at = found[0]
     if gap is not None:
         yield {"type": "gap", "start": gap, "stop": at}

@@ -1,10 +1,13 @@
 """Tree search against all inner products."""
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from anais.llm import metric_search
 from anais.llm.metric_search import build_tree, search_tree, top_inner_products
+from anais.llm.queries import nearest_vectors
 
 
 def test_trees_find_the_best_with_ties(monkeypatch):
@@ -44,3 +47,20 @@ def test_few_rows_and_none(spark):
     two = spark.createDataFrame([(0, [1]), (1, [2])], schema)
     assert [tuple(r) for r in top_inner_products(two, F.col("vec_id") == 0, 5).select("vec_id", "score").collect()] == [(1, 2)]
     assert top_inner_products(spark.createDataFrame([], schema), F.lit(True), 5).count() == 0
+
+
+def test_large_components_and_repeated_ids(spark, scratch):
+    # Made-up vectors with components far beyond the usual, null and not finite.
+    rng = np.random.default_rng(2)
+    rows = [(k, rng.normal(size=3).tolist()) for k in range(120)]
+    rows += [(200, [1e10, 0.5, -1.0]), (201, [2e10, -3e12, 0.0]), (202, [1e300, 0.0, 0.0]), (203, [float("inf"), 0.0, 0.0])]
+    rows += [(204, [None, 1.0, 1.0]), (205, [float("nan"), 0.0, 0.0]), (206, None), (5, [9.0, 9.0, 9.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{scratch}/embeddings.parquet")
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in nearest_vectors(spark, scratch).collect()}
+    whole = [(k, [min(math.floor(256 * x), metric_search.LARGEST) for x in v]) for k, v in rows if k < 203]
+    want = {}
+    for q, x in whole:
+        if q % 50 == 0:
+            best = sorted((-sum(a * b for a, b in zip(x, y)), k) for k, y in whole if k != q)[:5]
+            want |= {(q, n + 1): (k, max(min(-s, 2**63 - 1), -(2**63))) for n, (s, k) in enumerate(best)}
+    assert got == want

@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 
+from anais.llm import warc
 from anais.llm.queries import archived_pages, without_gaps
 from anais.llm.warc import read_archives, salvage, write_archives
 
@@ -77,3 +78,20 @@ def test_salvage_logs_gaps_and_goes_on():
     assert [r.get("record_id", r["type"]) for r in found] == ["<1>", "gap", "<3>", "gap", "<3>", "<1>", "gap"]
     assert [r["start"] for r in found[1:]] == [r["stop"] for r in found[:-1]] and found[-1]["stop"] == len(data)
     assert list(salvage(b"")) == []
+
+
+def test_every_record_of_a_member_is_read():
+    # Deliberately corrupted: noise between the second and third record of the last member.
+    one, two, three = record(1, b"one"), record(2, b"two"), record(3, b"three")
+    data = gzip.compress(one + two) + gzip.compress(one + two + b"noise" + three)
+    assert [r.get("record_id", r["type"]) for r in salvage(data)] == ["<1>", "<2>", "<1>", "<2>", "gap", "<3>"]
+
+
+def test_large_pages_share_fewer_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 400)
+    monkeypatch.setattr(warc, "PAGE_BYTES", [40, 200, 1 << 31])
+    pages = spark.createDataFrame([(k, "u", str(k % 10) * (5 if k % 2 else 150) + str(k)) for k in range(40)], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{scratch}/sized")
+    found = read_archives(spark, f"{scratch}/sized")
+    assert found.select("record_id").distinct().count() == found.count() == 40
+    assert sorted(r["count"] for r in found.groupBy("file").count().collect()) == [2] * 10 + [10] * 2
