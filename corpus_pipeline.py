@@ -72,7 +72,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 @tidy
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in the target mix, none of them twice."""
-    return mixed_documents(docs, BUDGET_SHARE, max_epochs=1).select(docs.columns)
+    return mixed_documents(docs, BUDGET_SHARE, max_epochs=1).select("doc.*")
 
 
 @tidy
