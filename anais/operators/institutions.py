@@ -110,3 +110,17 @@ def alias_gaps(expanded: DataFrame) -> DataFrame:
 def unit_keys(units: DataFrame) -> DataFrame:
     """Distinct comparison keys of first-level units."""
     return units.filter(F.col("level") == 1).select(fold_key(F.col("unit")).alias("key")).distinct()
+
+
+def institution_conflicts(mentions: DataFrame, units: DataFrame) -> DataFrame:
+    """(autor, instituicao, codigos) for author names with two or more institutions.
+
+    Spellings that differ only in case, accents or spacing are one institution, shown in the
+    spelling that comes last in binary order.
+    """
+    first = units.filter(F.col("level") == 1).select("codigo", "unit", fold_key(F.col("unit")).alias("key"))
+    shown = first.groupBy("key").agg(F.max("unit").alias("instituicao"))
+    signed = mentions.filter(F.col("autor") != "").select("codigo", "autor").join(first.select("codigo", "key"), "codigo")
+    several = signed.groupBy("autor").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
+    found = signed.join(several, "autor", "left_semi").groupBy("autor", "key").agg(F.array_sort(F.collect_set("codigo")).alias("codigos"))
+    return found.join(shown, "key").select("autor", "instituicao", "codigos")

@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anais.functions.text import collapse_ws, concat_skip_nulls, html_escape, unaccent, xml_escape
+from anais.functions.text import (
+    NAME_EDGE_CHARS,
+    collapse_ws,
+    concat_skip_nulls,
+    fold_key,
+    html_escape,
+    strip_chars,
+    unaccent,
+    xml_escape,
+)
 from anais.operators.programme import seq_order
 from anais.operators.sequence import running_number, sorted_number
 
@@ -276,3 +285,19 @@ def programme_documents(items: DataFrame) -> DataFrame:
     for doc, content in (("contents", entry), ("body", F.col("section"))):
         both = both.unionByName(items.select(F.lit(doc).alias("doc"), (2 * F.col("ord")).alias("ord"), "codigo", content.alias("content")))
     return both
+
+
+def contributor_differences(mentions: DataFrame, contributors: DataFrame) -> DataFrame:
+    """(codigo, name, missing_from): names that only a record's author list or only its metadata has.
+
+    Names are compared without case, accents, repeated white space and edge characters. Null and
+    empty names don't count.
+    """
+
+    def side(rows: DataFrame, name: str, where: str) -> DataFrame:
+        return rows.select("codigo", strip_chars(fold_key(F.col(name)), NAME_EDGE_CHARS).alias("name"), F.lit(where).alias("side"))
+
+    both = side(mentions, "raw", "authors").unionByName(side(contributors, "nome_full", "metadata"))
+    found = both.filter("name != ''").groupBy("codigo", "name").agg(F.min("side").alias("side"), F.max("side").alias("other"))
+    missing = F.when(F.col("side") == "authors", "metadata").otherwise("authors").alias("missing_from")
+    return found.filter(F.col("side") == F.col("other")).select("codigo", "name", missing)

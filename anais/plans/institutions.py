@@ -68,3 +68,10 @@ def author_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     from anais.operators.stats import author_institutions as _ai
 
     return _ai(author_mentions(load_current(spark, data_dir, "autores")), _units(spark, data_dir))
+
+
+def author_institution_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author names that appear with two or more institutions, with the records behind each."""
+    from anais.operators.names import author_mentions
+
+    return I.institution_conflicts(author_mentions(load_current(spark, data_dir, "autores")), _units(spark, data_dir))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the institution clean-up."""
 
-from anais.plans.names_sql import MENTIONS_CTE
+from anais.plans.names_sql import MENTIONS_CTE, fold_key_sql
 from anais.plans.records_sql import CURRENT_RECORDS_CTE
 
 
@@ -73,3 +73,11 @@ AUTHOR_INSTITUTIONS_SQL = f"""WITH {OVERRIDES_CTE},{MENTIONS_CTE}
 SELECT m.autor, list_sort(list(DISTINCT u.unit)) AS institutions, count(DISTINCT m.codigo) AS n_records
 FROM mentions m JOIN units u ON u.codigo = m.codigo AND u.level = 1
 WHERE m.autor <> '' GROUP BY m.autor"""
+
+AUTHOR_INSTITUTION_CONFLICTS_SQL = f"""WITH {OVERRIDES_CTE},{MENTIONS_CTE},
+keyed AS (SELECT codigo, unit, {fold_key_sql('unit')} AS key FROM units WHERE level = 1),
+shown AS (SELECT key, max(unit) AS instituicao FROM keyed GROUP BY key),
+signed AS (SELECT DISTINCT m.autor, k.key, m.codigo FROM mentions m JOIN keyed k USING (codigo) WHERE m.autor <> ''),
+several AS (SELECT autor FROM signed GROUP BY autor HAVING count(DISTINCT key) > 1)
+SELECT autor, instituicao, list_sort(list(codigo)) AS codigos
+FROM signed JOIN several USING (autor) JOIN shown USING (key) GROUP BY autor, key, instituicao"""

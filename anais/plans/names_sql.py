@@ -11,6 +11,11 @@ def fold_sql(expr: str) -> str:
     return f"lower({out})"
 
 
+def fold_key_sql(expr: str) -> str:
+    """The same with every run of white space as one space, and none at the ends."""
+    return f"trim(regexp_replace({fold_sql(expr)}, '[\\s\\x0b\\x{{85}}\\p{{Z}}]+', ' ', 'g'), ' ')"
+
+
 # Mentions and roll-up over a `records` CTE defined before them.
 MENTIONS_CTE = f"""
 lists AS (

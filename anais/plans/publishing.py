@@ -151,3 +151,10 @@ def publish_proceedings(spark: SparkSession, data_dir: str, out: str | None = No
         .unionByName(P.html_body(records))
     )
     return write_document_parts(frags, base)
+
+
+def contributor_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that stand only in a current record's author list or only in its contributor metadata."""
+    records = load_current(spark, data_dir, "autores")
+    listed = json_contributors(spark, data_dir).join(records.select("codigo"), "codigo", "left_semi")
+    return P.contributor_differences(author_mentions(records), listed)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the publishing queries with a fixed layout."""
 
-from anais.plans.names_sql import fold_sql
+from anais.plans.names_sql import AUTHOR_MENTIONS_CTE, fold_key_sql, fold_sql
 from anais.plans.records_sql import CURRENT_RECORDS_CTE
 
 PARTS_CTE = f"""{CURRENT_RECORDS_CTE},
@@ -63,3 +63,15 @@ SELECT modality, theme, n,
 FROM g
 UNION ALL
 SELECT NULL, NULL, count(*), '<p>Total geral ' || count(*)::VARCHAR || ' resumos</p>' FROM records"""
+
+# Names on one side only: the author list of a current record, or its metadata.
+CONTRIBUTOR_RECONCILIATION_SQL = f"""WITH {AUTHOR_MENTIONS_CTE},
+listed AS ({JSON_CONTRIBUTORS_SQL}),
+signed AS (SELECT DISTINCT codigo, trim({fold_key_sql('raw')}, ' .,;') AS name FROM mentions),
+named AS (
+  SELECT DISTINCT codigo, trim({fold_key_sql('nome_full')}, ' .,;') AS name
+  FROM listed WHERE nome_full IS NOT NULL AND codigo IN (SELECT codigo FROM records)
+)
+SELECT codigo, name, 'metadata' AS missing_from FROM (FROM signed EXCEPT FROM named) WHERE name <> ''
+UNION ALL
+SELECT codigo, name, 'authors' FROM (FROM named EXCEPT FROM signed) WHERE name <> ''"""

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from anais.operators import records as R
 from anais.operators.categories import metadata_report as _metadata
+from anais.operators.revisions import text_revisions
 from anais.session import materialize, read_small_files, work_path, write_small_file
 from anais.sources.csv import csv_report_sink, csv_scan
 from anais.sources.documents import stored_table, table_refresh
-from anais.sources.tables import SUBMISSION_COLUMNS, submissions
+from anais.sources.tables import SUBMISSION_COLUMNS, read_table, submissions
 
 
 def out_dir(spark: SparkSession, out: str | None, *parts: str) -> str:
@@ -141,3 +142,9 @@ def _read_log(spark: SparkSession, path: str) -> list[dict]:
 def _append_log(spark: SparkSession, path: str, seq: int, entry: dict) -> None:
     """Commit one batch: a one-line file per applied export, written after its table."""
     write_small_file(spark, f"{path}/{seq:05d}.json", json.dumps({"seq": seq, **entry}))
+
+
+def abstract_revision_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest character edit for each abstract that differs from the export before."""
+    tables = (read_table(spark, data_dir, t).select("codigo", "exported_at", "resumo") for t in ("submissions", "abstract_revisions"))
+    return text_revisions(DataFrame.unionByName(*tables), "resumo")

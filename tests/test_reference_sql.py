@@ -55,6 +55,7 @@ CASES = [
     (institutions.institution_counts, I.INSTITUTION_COUNTS_SQL),
     (institutions.institution_alias_gaps, I.INSTITUTION_ALIAS_GAPS_SQL),
     (institutions.author_institutions, I.AUTHOR_INSTITUTIONS_SQL),
+    (institutions.author_institution_conflicts, I.AUTHOR_INSTITUTION_CONFLICTS_SQL),
     (programme.typed_outline, G.TYPED_OUTLINE_SQL),
     (programme.outline_fill, G.OUTLINE_FILL_SQL),
     (programme.theme_sequence, G.THEME_SEQUENCE_SQL),
@@ -64,6 +65,7 @@ CASES = [
     (publishing.assign_parts, P.ASSIGN_PARTS_SQL),
     (publishing.config_lookup, P.CONFIG_LOOKUP_SQL),
     (publishing.json_contributors, P.JSON_CONTRIBUTORS_SQL),
+    (publishing.contributor_reconciliation, P.CONTRIBUTOR_RECONCILIATION_SQL),
     (publishing.contents_summary, P.CONTENTS_SUMMARY_SQL),
     (publishing.markdown_dump, P.MARKDOWN_DUMP_SQL),
     (publishing.anchor_table, P.ANCHOR_TABLE_SQL),
