@@ -22,7 +22,7 @@ from anais.llm.token_alignment import align_tokens
 from anais.llm.token_counts import count_tokens
 from anais.llm.vocabulary import share_vocabulary
 from anais.llm.warc import read_archives, write_archives
-from anais.session import scratch_path
+from anais.session import materialize, scratch_path
 
 # Documents with more tokens than this do not fit one training sequence.
 TOKEN_LIMIT = 2048
@@ -110,9 +110,14 @@ DOMAIN_WEIGHTS = {("long",): 0.5, ("short",): 0.5, ("long", "en"): 0.5, ("short"
 LONG_WORDS = 1000
 
 
-def mixed_documents(docs: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
-    """Mix documents by length class, language and source; their length is that in words."""
-    words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
+def word_count(text: Column) -> Column:
+    """Number of words; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
+
+
+def mixed_documents(docs: DataFrame, budget_share: float, max_epochs: int, words: Column | None = None) -> DataFrame:
+    """Mix documents by length class, language and source; ``words`` is their length, by default counted in the text."""
+    words = word_count(F.col("text")) if words is None else words
     domain = F.when(words >= LONG_WORDS, "long").otherwise("short")
     levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
     return mix_documents(docs, levels, words, budget_share, DOMAIN_WEIGHTS, max_epochs)
@@ -121,7 +126,9 @@ def mixed_documents(docs: DataFrame, budget_share: float, max_epochs: int) -> Da
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, epoch, domain, lang, source, n_words) of the documents that the mix takes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    mixed = mixed_documents(docs, budget_share=0.8, max_epochs=3)
+    # The mix reads its rows several times, so words are counted once.
+    sized, _ = materialize(docs.select("doc_id", "lang", "source", word_count(F.col("text")).alias("n_words")), "document-lengths")
+    mixed = mixed_documents(sized, budget_share=0.8, max_epochs=3, words=F.col("n_words"))
     n_words = F.col("tokens").cast("int").alias("n_words")
     return mixed.select("doc.doc_id", "epoch", "levels.domain", "doc.lang", "doc.source", n_words)
 
