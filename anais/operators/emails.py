@@ -16,6 +16,8 @@ PLAIN_LOCAL_PART = r"^[a-z0-9_\-\.]+@"
 ADDRESS_SPLIT = r"[\s,;]+"
 # Everything up to the first '@' is the local part.
 LOCAL_PART = r"^[^@]+@"
+# A whole address that a notice can be sent to.
+ADDRESS = r"\A[a-z0-9_\-.]+@[^@]+\z"
 
 
 def is_suspect(email: Column) -> Column:
@@ -73,3 +75,11 @@ def email_audit(records: DataFrame, mx_snapshot: DataFrame) -> DataFrame:
 def domain_record_counts(records: DataFrame) -> DataFrame:
     """Distinct current records per domain."""
     return record_domains(records).groupBy("domain").agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def usable_addresses(records: DataFrame, mx_snapshot: DataFrame) -> DataFrame:
+    """Distinct (codigo, address) of the well-formed addresses whose domain has not failed the mail probe."""
+    pieces = records.select("codigo", F.explode(F.split(F.lower("e_mail"), ADDRESS_SPLIT, -1)).alias("address"))
+    addresses = pieces.filter(F.col("address").rlike(ADDRESS)).distinct()
+    probed = mx_status(addresses.withColumn("domain", F.substring_index("address", "@", -1)), mx_snapshot)
+    return probed.filter("status != 'fail'").select("codigo", "address")

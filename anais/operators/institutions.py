@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anais.functions.text import fold_key
+from anais.operators.graph import component_sizes, connected_components
 
 # Values that mean "unknown" in the clean-up sheets and unit lists.
 UNKNOWN_VALUES = ["", "-", "??"]
@@ -124,3 +125,26 @@ def institution_conflicts(mentions: DataFrame, units: DataFrame) -> DataFrame:
     several = signed.groupBy("autor").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
     found = signed.join(several, "autor", "left_semi").groupBy("autor", "key").agg(F.array_sort(F.collect_set("codigo")).alias("codigos"))
     return found.join(shown, "key").select("autor", "instituicao", "codigos")
+
+
+def override_links(submitted: DataFrame, cleaned: DataFrame, overridden: DataFrame) -> DataFrame:
+    """(src, dst): keys of a record's submitted and reviewed institution, where it has exactly one of each."""
+
+    def single(units: DataFrame, name: str) -> DataFrame:
+        per = units.filter("level = 1").groupBy("codigo").agg(F.count(F.lit(1)).alias("n"), F.min("unit").alias("unit"))
+        return per.filter("n = 1").select("codigo", fold_key(F.col("unit")).alias(name))
+
+    reviewed = single(submitted, "src").join(single(cleaned, "dst"), "codigo").join(overridden.filter("overridden"), "codigo", "left_semi")
+    return reviewed.select("src", "dst").filter("src != dst").distinct()
+
+
+def institution_clusters(cleaned: DataFrame, links: DataFrame) -> DataFrame:
+    """(key, representative, size): spellings connected by ``links``, with the one to use for all of them.
+
+    The representative is the cleaned spelling that most records have; of equals, the first in binary order.
+    """
+    clusters = component_sizes(connected_components(links))
+    used = cleaned.filter("level = 1").groupBy("unit").agg(F.countDistinct("codigo").alias("n"))
+    ranked = used.withColumn("node", fold_key(F.col("unit"))).join(clusters, "node")
+    best = ranked.groupBy("component").agg(F.min(F.struct(-F.col("n"), "unit")).alias("best"))
+    return clusters.join(best, "component").select(F.col("node").alias("key"), F.col("best.unit").alias("representative"), "size")

@@ -3,21 +3,23 @@
 The pipeline is ``author_mentions`` → ``author_rollup`` → ``name_parts`` →
 ``phonetic_keys`` → ``phonetic_blocks`` → ``similar_pairs`` → ``review_sheet``.
 Blocking is what keeps it cheap: only names that share both sound-alike codes
-are compared, through an equi-join on the block key. Large blocks are cut into
-tiles so no single task compares a whole hot block, and a length bound that
-follows from the distance rule drops hopeless pairs before any edit distance is
-computed; neither changes the result.
+are compared, through an equi-join on the block key. Names are numbered over sorted
+ranges and large blocks are cut into tiles, so no single task sorts or compares a whole
+hot block. Bounds on length and letters that follow from the distance rule drop hopeless
+pairs before any edit distance is computed; neither changes the result.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from anais.functions.diff import diff_ops_column, render_html, render_mask
 from anais.functions.phonetic import metaphone_column
 from anais.functions.text import NAME_EDGE_CHARS, count_char, fold, name_key, strip_chars, trim_spaces
+from anais.operators.sequence import sorted_number
 
 # Family suffixes skipped (one word only) when finding a surname.
 SURNAME_SUFFIXES = ["junior", "jr", "jr.", "filho", "filha", "neto", "neta"]
@@ -101,19 +103,26 @@ def block_members(keyed: DataFrame) -> DataFrame:
     """Members of blocks with two or more names, numbered in review order.
 
     (first, last, pos, nome, n): pos is 1-based in the block's order, n the
-    block size.
+    block size. All names are sorted together over many tasks, and a block's
+    positions count from its first place.
     """
-    o = _member_order(F.col("autor_trm"), F.col("autor"))
-    w = Window.partitionBy("first", "last").orderBy(*o)
-    wc = Window.partitionBy("first", "last")
-    m = keyed.select(
-        "first", "last", "autor", "autor_trm",
-        F.row_number().over(w).alias("pos"),
-        F.count(F.lit(1)).over(wc).alias("n"),
-    )
-    return m.filter(F.col("n") > 1).select(
-        "first", "last", F.col("pos").cast("int").alias("pos"), F.col("autor_trm").alias("nome"), "n"
-    )
+    order = [c.alias(f"o{i}") for i, c in enumerate(_member_order(F.col("autor_trm"), F.col("autor")))]
+    placed = sorted_number(keyed.select("first", "last", *order), ["first", "last", "o0", "o1", "o2"], "place")
+    blocks = placed.groupBy("first", "last").agg(F.min("place").alias("start"), F.count(F.lit(1)).alias("n"))
+    pos = (F.col("place") - F.col("start") + 1).cast("int").alias("pos")
+    return placed.join(blocks.filter("n > 1"), ["first", "last"]).select("first", "last", pos, F.col("o1").alias("nome"), "n")
+
+
+def letter_bits(name: Column) -> Column:
+    """Two bits for each letter from a to z: it stands in the name, and it does so more than once.
+
+    One edit changes at most two of the bits.
+    """
+    bits = F.lit(0).cast("bigint")
+    for i, letter in enumerate(ascii_lowercase):
+        n = count_char(name, letter)
+        bits += F.when(n > 1, F.lit(3 << 2 * i)).when(n == 1, F.lit(1 << 2 * i)).otherwise(F.lit(0)).cast("bigint")
+    return bits
 
 
 def phonetic_blocks(keyed: DataFrame) -> DataFrame:
@@ -137,35 +146,36 @@ def similar_pairs(
     when d < cut, or (with ``relax``) when either name holds exactly one
     separator and d < 2 * cut; d is the edit distance over the longer length.
     """
-    bound = 2.0 * cut if relax else cut
     m = members.select(
-        "first", "last", "pos", "nome", F.length("nome").alias("len"),
-        F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(tile))).cast("int").alias("t"),
-    ).withColumn("tile", F.pmod(F.col("pos"), F.col("t")))
-    tiles = F.sequence(F.lit(0), F.col("t") - 1)
+        "first", "last", "pos", "nome", F.length("nome").alias("len"), letter_bits(F.col("nome")).alias("bits"),
+        (F.lit(relax) & (count_char(F.col("nome"), sep) == 1)).alias("wide"),
+        F.floor((F.col("pos") - 1) / tile).cast("int").alias("tile"),
+        F.floor((F.col("n") - 1) / tile).cast("int").alias("last_tile"),
+    )
     left = m.select(
-        "first", "last", F.col("tile").alias("ta"), F.explode(tiles).alias("tb"),
-        F.col("pos").alias("pos1"), F.col("nome").alias("nome1"), F.col("len").alias("len1"),
+        "first", "last", F.col("tile").alias("ta"), F.explode(F.sequence(F.lit(0), "tile")).alias("tb"),
+        *[F.col(c).alias(f"{c}1") for c in ("pos", "nome", "len", "bits", "wide")],
     )
     right = m.select(
-        "first", "last", F.explode(tiles).alias("ta"), F.col("tile").alias("tb"),
-        F.col("pos").alias("pos2"), F.col("nome").alias("nome2"), F.col("len").alias("len2"),
+        "first", "last", F.explode(F.sequence("tile", "last_tile")).alias("ta"), F.col("tile").alias("tb"),
+        *[F.col(c).alias(f"{c}2") for c in ("pos", "nome", "len", "bits", "wide")],
     )
     maxlen = F.greatest(F.col("len1"), F.col("len2"))
+    bound = F.when(F.col("wide1") | F.col("wide2"), F.lit(2.0 * cut)).otherwise(F.lit(cut)) * maxlen
     cond = (
         (F.col("pos1") > F.col("pos2"))
-        # The distance is at least the length gap, so this loses no pair.
-        & (F.abs(F.col("len1") - F.col("len2")).cast("double") < F.lit(bound) * maxlen)
-    )
-    pairs = left.join(right, ["first", "last", "ta", "tb"]).filter(cond)
-    limit = F.floor(F.lit(bound) * maxlen).cast("int")
+        # The distance is at least the length gap and half the number of differing bits, so this loses no pair.
+        & (F.abs(F.col("len1") - F.col("len2")) < bound)
+        & (F.bit_count(F.col("bits1").bitwiseXOR(F.col("bits2"))) < 2 * bound)
+    )
+    # The number of tasks is fixed, because the work grows with the pairs and not with the bytes, by which Spark merges tasks.
+    keys, tasks = ["first", "last", "ta", "tb"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys).filter(cond)
+    limit = F.floor(bound).cast("int")
     dist = F.call_function("levenshtein", F.col("nome1"), F.col("nome2"), limit)
     pairs = pairs.withColumn("dist", dist).filter(F.col("dist") >= 0)
     d = F.col("dist").cast("double") / maxlen.cast("double")
-    one_sep = (count_char(F.col("nome1"), sep) == 1) | (count_char(F.col("nome2"), sep) == 1)
-    keep = d < F.lit(cut)
-    if relax:
-        keep = keep | (one_sep & (d < F.lit(2.0 * cut)))
+    keep = (d < F.lit(cut)) | ((F.col("wide1") | F.col("wide2")) & (d < F.lit(2.0 * cut)))
     return pairs.filter(keep).select(
         "first", "last", "pos1", "pos2", "nome1", "nome2",
         F.bround(F.lit(100.0) * (F.lit(1.0) - d), 0).cast("int").alias("score"),

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from anais.functions.text import initcap_upper_only, trim_spaces
+from anais.functions.text import fold_key, initcap_upper_only, trim_spaces
+from anais.operators.emails import usable_addresses
 from anais.operators.sequence import DEFAULT_BUCKET, fill_forward, running_number
 
 INTEGER_ID = r"\A[+-]?[0-9]+\z"
@@ -145,3 +146,38 @@ def item_places(filled: DataFrame, items: DataFrame) -> DataFrame:
     themed = items.join(filled.select("line_no", "tema"), "line_no")
     first = themed.groupBy("codigo").agg(F.min(F.struct("line_no", "sigla", "tema", "seq", "rnum")).alias("p"))
     return first.select("codigo", "p.sigla", "p.tema", "p.seq", "p.rnum")
+
+
+def theme_balance(filled: DataFrame, kinds: DataFrame, mentions: DataFrame) -> DataFrame:
+    """(sigla, tema, n_records, n_authors, modalidades): what each theme of each programme group holds.
+
+    ``kinds`` has (codigo, modalidade) of every record. Themes that differ only in case, accents or
+    spacing are one, shown in the spelling that comes last in binary order. A record that a theme lists
+    twice counts once.
+    """
+    listed = filled.join(kinds, "codigo").withColumn("theme", fold_key(F.col("tema")))
+    spelt = listed.groupBy("theme").agg(F.max("tema").alias("tema"))
+    placed = listed.select("sigla", "theme", "codigo", "modalidade").distinct()
+    per_kind = placed.groupBy("sigla", "theme", "modalidade").agg(F.count(F.lit(1)).alias("n"))
+    # One entry for each presentation type; those without a type come last.
+    entry = F.struct(F.col("modalidade").isNull().alias("last"), "modalidade", "n")
+    types = per_kind.groupBy("sigla", "theme").agg(F.sum("n").alias("n_records"), F.array_sort(F.collect_list(entry)).alias("types"))
+    signed = placed.join(mentions.filter("autor != ''").select("codigo", "autor").distinct(), "codigo")
+    authors = signed.groupBy("sigla", "theme").agg(F.countDistinct("autor").alias("n_authors"))
+    return types.join(authors, ["sigla", "theme"], "left").join(spelt, "theme").select(
+        "sigla", "tema", "n_records", F.coalesce("n_authors", F.lit(0)).cast("bigint").alias("n_authors"),
+        F.transform("types", lambda t: F.struct(t["modalidade"].alias("modalidade"), t["n"].alias("n"))).alias("modalidades"),
+    )
+
+
+def programme_notices(records: DataFrame, items: DataFrame, mx_snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who is told about which place in the programme, and which records have nobody to tell.
+
+    The notices are (address, line_no, codigo, titulo, seq, rnum), one for each usable address of a
+    record and each of its places. The second table is (codigo, titulo, e_mail).
+    """
+    placed = records.select("codigo", "titulo", "e_mail").join(items.select("codigo").distinct(), "codigo", "left_semi")
+    addresses = usable_addresses(placed, mx_snapshot)
+    notices = items.join(placed.select("codigo", "titulo"), "codigo").join(addresses, "codigo")
+    silent = placed.join(addresses, "codigo", "left_anti")
+    return notices.select("address", "line_no", "codigo", "titulo", "seq", "rnum"), silent

@@ -34,3 +34,28 @@ def text_revisions(versions: DataFrame, text: str) -> DataFrame:
     )
     deleted, inserted = (marked_characters(F.col("ops"), mark) for mark in (DELETED, INSERTED))
     return marked.withColumns({"n_deleted": deleted, "n_inserted": inserted})
+
+
+def later_texts(records: DataFrame, revisions: DataFrame, text: str) -> DataFrame:
+    """(codigo, revised_at, low, high): smallest and largest text in each export later than the record's own.
+
+    ``low`` and ``high`` differ if the export contradicts itself. Nulls and blank texts are left out, and outer
+    spaces don't count.
+    """
+    handed_in = revisions.select("codigo", F.col("exported_at").alias("revised_at"), trim_spaces(F.col(text)).alias("new"))
+    exports = handed_in.filter("new != ''").groupBy("codigo", "revised_at").agg(F.min("new").alias("low"), F.max("new").alias("high"))
+    return exports.join(records.select("codigo", "exported_at"), "codigo").filter("revised_at > exported_at").drop("exported_at")
+
+
+def with_latest_text(records: DataFrame, later: DataFrame, text: str) -> DataFrame:
+    """The records with the text of their latest export in ``later`` that has just one, and its time ``revised_at``."""
+    newest = later.filter("low = high").groupBy("codigo").agg(F.max(F.struct("revised_at", "low")).alias("new"))
+    revised = records.join(newest, "codigo", "left").withColumn(text, F.coalesce("new.low", text))
+    return revised.select(*records.columns, "new.revised_at")
+
+
+def contradictory_texts(revisions: DataFrame, later: DataFrame, text: str) -> DataFrame:
+    """(codigo, exported_at, text): the distinct texts of exports in ``later`` that contradict themselves."""
+    clashes = later.filter("low != high").select("codigo", F.col("revised_at").alias("exported_at"))
+    texts = revisions.select("codigo", "exported_at", trim_spaces(F.col(text)).alias(text)).filter(F.col(text) != "").distinct()
+    return texts.join(clashes, ["codigo", "exported_at"], "left_semi")

@@ -131,3 +131,30 @@ def author_institutions(mentions: DataFrame, units: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("unit")).alias("institutions"),
         F.countDistinct("codigo").alias("n_records"),
     )
+
+
+def same_title_links(records: DataFrame, shingle: int = 5) -> DataFrame:
+    """(src, dst): links between records with the same title whose abstracts share a run of words.
+
+    Every record is linked to the first one with its title and run, which connects the same records
+    as all pairs would.
+    """
+    titled = records.select("codigo", fold_key(F.col("titulo")).alias("title"))
+    repeated = titled.groupBy("title").count().filter("count > 1").select("title")
+    same = titled.join(repeated, "title", "left_semi")
+    texts = records.join(same, "codigo", "left_semi")
+    runs = shingle_hashes(texts, "codigo", "resumo", shingle).select(F.col("id").alias("codigo"), F.explode("shingles").alias("run"))
+    tagged = runs.join(same, "codigo")
+    first = tagged.groupBy("title", "run").agg(F.min("codigo").alias("dst"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return tagged.join(first, ["title", "run"]).select(F.col("codigo").alias("src"), "dst").filter("src != dst").distinct()
+
+
+def duplicate_groups(records: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """(codigo, keep, size): records that are one work submitted several times, and which of them to keep.
+
+    Records are linked by near-identical abstracts, or by equal titles if their abstracts share a run
+    of words, so a placeholder title joins nothing. Records without an abstract are left out.
+    """
+    alike = near_duplicates(records, threshold).select(F.col("codigo1").alias("src"), F.col("codigo2").alias("dst"))
+    found = component_sizes(connected_components(alike.unionByName(same_title_links(records))))
+    return found.select(F.col("node").alias("codigo"), F.col("component").alias("keep"), "size")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from anais.operators import names as N
 from anais.operators import stats as S
 from anais.plans.common import load_current
+from anais.session import materialize
 
 
 def _mentions_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -49,3 +50,9 @@ def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_authors(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     m, _ = _mentions_and_records(spark, data_dir)
     return S.top_names(m, k)
+
+
+def duplicate_submission_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that are one work submitted several times, with the one to keep."""
+    records, _ = materialize(load_current(spark, data_dir, "titulo", "resumo"), "titled-abstracts")
+    return S.duplicate_groups(records)

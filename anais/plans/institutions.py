@@ -9,6 +9,7 @@ from anais.operators import institutions as I
 from anais.operators.similarity import edit_distance_pairs
 from anais.plans.common import load_current
 from anais.plans.records import out_dir
+from anais.session import materialize
 from anais.sources.documents import table_refresh
 from anais.sources.tables import read_table
 
@@ -75,3 +76,11 @@ def author_institution_conflicts(spark: SparkSession, data_dir: str) -> DataFram
     from anais.operators.names import author_mentions
 
     return I.institution_conflicts(author_mentions(load_current(spark, data_dir, "autores")), _units(spark, data_dir))
+
+
+def institution_clusters(spark: SparkSession, data_dir: str, max_ratio: float = 0.15) -> DataFrame:
+    """Institution spellings that are near-identical or linked by a review, with one spelling to use for each group."""
+    cleaned, _ = materialize(_units(spark, data_dir), "cleaned-units")
+    alike = edit_distance_pairs(I.unit_keys(cleaned), max_ratio).select(F.col("key1").alias("src"), F.col("key2").alias("dst"))
+    reviewed = I.override_links(institution_units(spark, data_dir), cleaned, apply_institution_overrides(spark, data_dir))
+    return I.institution_clusters(cleaned, alike.unionByName(reviewed))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from anais.operators import programme as G
+from anais.operators.categories import canonical_value
+from anais.operators.names import author_mentions
 from anais.plans.common import config_map, load_current
 from anais.plans.records import out_dir
+from anais.session import materialize
 from anais.sources.csv import csv_report_sink
 from anais.sources.documents import table_refresh
 from anais.sources.tables import read_table
@@ -50,3 +53,24 @@ def programme_numbering(spark: SparkSession, data_dir: str, out: str | None = No
     problems = G.outline_reconciliation(typed, load_current(spark, data_dir))
     csv_report_sink(problems, f"{base}/outline_problems", ["issue", "codigo"])
     return items
+
+
+def theme_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, authors and presentation types per programme group and theme, to balance the sessions."""
+    records, _ = materialize(load_current(spark, data_dir, "modalidade_aprovada", "autores"), "balance-records")
+    kinds = canonical_value(records, "modalidade_aprovada", config_map(spark, data_dir, "modalidade").select("key"), "modalidade")
+    return G.theme_balance(outline_fill(spark, data_dir), kinds.select("codigo", "modalidade"), author_mentions(records))
+
+
+def programme_notices(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each contact address with the places of its records in the programme.
+
+    Stores the notices, and beside them the programme's records that have no usable address. A rerun
+    replaces both.
+    """
+    base = out_dir(spark, out, "programme")
+    records, _ = materialize(load_current(spark, data_dir, "titulo", "e_mail"), "notice-records")
+    items, _ = materialize(item_sequence(spark, data_dir), "notice-items")
+    notices, silent = G.programme_notices(records, items, read_table(spark, data_dir, "mx_snapshot"))
+    table_refresh(silent, f"{base}/without_address")
+    return table_refresh(notices, f"{base}/notices")

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for the programme outline."""
 
+from anais.plans.names_sql import MENTIONS_CTE, fold_key_sql
 from anais.plans.records_sql import CURRENT_RECORDS_CTE
 
 _RECASE = (
@@ -71,3 +72,31 @@ mods AS (
 SELECT i.line_no, i.codigo, i.sigla, r.modalidade_aprovada, m.v AS prefix
 FROM items i JOIN records r USING (codigo) LEFT JOIN mods m ON m.k = r.modalidade_aprovada
 WHERE m.v IS NULL OR NOT starts_with(i.sigla, m.v)"""
+
+THEME_BALANCE_SQL = f"""WITH {CURRENT_RECORDS_CTE}, {OUTLINE_CTE}, {MENTIONS_CTE},
+types AS (SELECT unnest(json_keys(conf, '$.modalidade')) AS k FROM pub_config),
+listed AS (
+  SELECT i.sigla, i.tema, {fold_key_sql('i.tema')} AS theme, i.codigo, t.k AS modalidade
+  FROM items i JOIN records r USING (codigo)
+  LEFT JOIN types t ON {fold_key_sql('t.k')} = {fold_key_sql('r.modalidade_aprovada')}
+),
+spelt AS (SELECT theme, max(tema) AS tema FROM listed GROUP BY theme),
+per_type AS (SELECT sigla, theme, modalidade, count(DISTINCT codigo) AS n FROM listed GROUP BY ALL),
+authors AS (
+  SELECT l.sigla, l.theme, count(DISTINCT m.autor) AS n FROM listed l JOIN mentions m USING (codigo)
+  WHERE m.autor <> '' GROUP BY ALL
+)
+SELECT p.sigla, s.tema, sum(p.n)::BIGINT AS n_records, coalesce(any_value(a.n), 0) AS n_authors,
+       list({{'modalidade': p.modalidade, 'n': p.n}} ORDER BY p.modalidade NULLS LAST) AS modalidades
+FROM per_type p JOIN spelt s USING (theme) LEFT JOIN authors a USING (sigla, theme)
+GROUP BY p.sigla, s.tema"""
+
+PROGRAMME_NOTICES_SQL = f"""WITH {CURRENT_RECORDS_CTE}, {OUTLINE_CTE},
+seqs AS ({ITEM_SEQUENCE_SQL.split(OUTLINE_CTE)[1]}),
+pieces AS (SELECT codigo, titulo, unnest(regexp_split_to_array(lower(e_mail), '[\\s,;]+')) AS address FROM records),
+usable AS (
+  SELECT DISTINCT codigo, titulo, address FROM pieces
+  WHERE regexp_full_match(address, '[a-z0-9_\\-.]+@[^@]+')
+    AND split_part(address, '@', 2) NOT IN (SELECT domain FROM mx_snapshot WHERE has_mx = false)
+)
+SELECT u.address, s.line_no, s.codigo, u.titulo, s.seq, s.rnum FROM seqs s JOIN usable u USING (codigo)"""

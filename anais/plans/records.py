@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from anais.operators import records as R
 from anais.operators.categories import metadata_report as _metadata
-from anais.operators.revisions import text_revisions
+from anais.operators.revisions import contradictory_texts, later_texts, text_revisions, with_latest_text
 from anais.session import materialize, read_small_files, work_path, write_small_file
 from anais.sources.csv import csv_report_sink, csv_scan
 from anais.sources.documents import stored_table, table_refresh
@@ -148,3 +148,17 @@ def abstract_revision_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest character edit for each abstract that differs from the export before."""
     tables = (read_table(spark, data_dir, t).select("codigo", "exported_at", "resumo") for t in ("submissions", "abstract_revisions"))
     return text_revisions(DataFrame.unionByName(*tables), "resumo")
+
+
+def revised_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The current records with the latest abstracts that authors handed in after acceptance.
+
+    Stores the revised table, and beside it the revisions that nobody can use because one export
+    holds two different texts. A rerun replaces both.
+    """
+    base = out_dir(spark, out, "records", data_key(data_dir))
+    records, _ = materialize(R.current_records(submissions(spark, data_dir)), "current-records")
+    revisions = read_table(spark, data_dir, "abstract_revisions")
+    later, _ = materialize(later_texts(records, revisions, "resumo"), "later-texts")
+    table_refresh(contradictory_texts(revisions, later, "resumo"), f"{base}/contradictory_revisions")
+    return table_refresh(with_latest_text(records, later, "resumo"), f"{base}/revised")

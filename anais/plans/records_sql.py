@@ -78,3 +78,13 @@ SELECT codigo, {TEXT_COLUMNS}, exported_at FROM latest
 WHERE n_versions = 1 AND titulo IS NOT NULL AND titulo <> ''"""
 
 METADATA_REPORT_SQL = f"WITH {CURRENT_RECORDS_CTE} SELECT codigo, titulo, e_mail, instituicao, cidade FROM records"
+
+REVISED_RECORDS_SQL = f"""WITH {CURRENT_RECORDS_CTE},
+later AS (
+  SELECT r.codigo, v.exported_at AS revised_at, trim(v.resumo, ' ') AS new
+  FROM records r JOIN abstract_revisions v ON v.codigo = r.codigo AND v.exported_at > r.exported_at
+  WHERE trim(v.resumo, ' ') <> ''
+),
+usable AS (SELECT codigo, revised_at, min(new) AS new FROM later GROUP BY ALL HAVING count(DISTINCT new) = 1),
+newest AS (SELECT codigo, max(revised_at) AS revised_at, arg_max(new, revised_at) AS new FROM usable GROUP BY codigo)
+SELECT r.* REPLACE (coalesce(n.new, r.resumo) AS resumo), n.revised_at FROM records r LEFT JOIN newest n USING (codigo)"""

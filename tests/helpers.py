@@ -16,6 +16,9 @@ def norm(v):
         return None if math.isnan(v) else round(v, 9)
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict):
+        # DuckDB gives a struct as a dict, Spark as a row.
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, datetime.datetime):

@@ -24,6 +24,7 @@ CASES = [
     (records.constraint_violations, R.CONSTRAINT_VIOLATIONS_SQL),
     (records.export_changes, R.EXPORT_CHANGES_SQL),
     (records.records_as_of, R.RECORDS_AS_OF_THIRD_EXPORT_SQL),
+    (records.revised_records, R.REVISED_RECORDS_SQL),
     (records.metadata_report, R.METADATA_REPORT_SQL),
     (records.csv_report_roundtrip, R.METADATA_REPORT_SQL),
     (records.refresh_records_table, R.CURRENT_RECORDS_SQL),
@@ -62,6 +63,8 @@ CASES = [
     (programme.item_sequence, G.ITEM_SEQUENCE_SQL),
     (programme.outline_reconciliation, G.OUTLINE_RECONCILIATION_SQL),
     (programme.outline_modality_mismatch, G.OUTLINE_MODALITY_MISMATCH_SQL),
+    (programme.theme_balance_report, G.THEME_BALANCE_SQL),
+    (programme.programme_notices, G.PROGRAMME_NOTICES_SQL),
     (publishing.assign_parts, P.ASSIGN_PARTS_SQL),
     (publishing.config_lookup, P.CONFIG_LOOKUP_SQL),
     (publishing.json_contributors, P.JSON_CONTRIBUTORS_SQL),
