@@ -2,18 +2,17 @@
 
 The rows are cut into trees of bounded size: by the nearest of a few pivots, and a
 pivot with many rows by hash as well. A tree has pages. An inner page holds routing vectors
-with covering radii, a leaf holds rows, and every entry keeps its distance to the routing
-vector of its page. A search visits pages best first and leaves out entries, and
-the computation of their distances, when the triangle inequality over stored distances
-shows that they cannot reach the k-th best score.
+with covering radii, a leaf holds rows with their distances to the routing vector. Blocks of
+queries visit the leaves, nearest first. Queries leave out pages, and pages leave out rows,
+when the triangle inequality over these distances shows that they cannot reach the k-th best score.
 
 Inner products are no metric. So every vector gets one more component that brings
 all of a tree's vectors to the same length, and queries get 0 there. Then the nearest
 vector has the largest inner product. The bounds are only used to leave out; scores are
 computed exactly from the integer components.
 
-Blocks of queries meet trees on the trees' numbers. Per tree and query at most k rows
-go on to the final ranking.
+Every task gets the queries once and takes its trees past them, so no copies of queries are stored
+or sent for each tree. Per tree and query at most k rows go on to the final ranking.
 
 Defined results: rows without an id or vector, or with a null component, take no part. Shorter
 vectors count as filled up with 0. Equal scores go to the smaller id. Rows that repeat an id are
@@ -23,8 +22,6 @@ does not fit a long is returned as the nearest long.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -43,7 +40,7 @@ LARGEST = 1 << 56
 LONG = (1 << 63) - 1
 TREE_SCHEMA = (
     "tree bigint, width int, ids array<bigint>, vectors array<{kind}>, gap array<double>, first array<int>, "
-    "last array<int>, leaf array<boolean>, router array<int>, radius array<double>, page_gap array<double>"
+    "last array<int>, leaf array<boolean>, router array<int>, radius array<double>"
 )
 
 
@@ -72,7 +69,7 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> dict:
     points, _ = lifted(vectors)
     rng = np.random.default_rng(len(ids))
     order, gaps = [], []
-    pages: list[list] = [[0, 0, True, 0, 0.0, 0.0]]
+    pages: list[list] = [[0, 0, True, 0, 0.0]]
     waiting = [(0, np.arange(len(ids)), 0)]
     for page, rows, router in waiting:  # grows while it is read: breadth first
         away = np.linalg.norm(points[rows] - points[router], axis=1)
@@ -92,56 +89,70 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> dict:
         pages[page][:3] = len(pages), len(pages) + len(parts), False
         for part, r in parts:
             waiting.append((len(pages), part, int(r)))
-            pages.append([0, 0, True, 0, 0.0, float(np.linalg.norm(points[r] - points[router]))])
+            pages.append([0, 0, True, 0, 0.0])
     place = np.empty(len(ids), dtype=np.int64)
     place[order] = np.arange(len(ids))
-    first, last, leaf, routers, radius, page_gap = map(np.array, zip(*pages, strict=True))
+    first, last, leaf, routers, radius = map(np.array, zip(*pages, strict=True))
     return {
         "ids": ids[order], "vectors": vectors[order], "gap": np.array(gaps), "first": first, "last": last,
-        "leaf": leaf, "router": place[routers], "radius": radius, "page_gap": page_gap,
+        "leaf": leaf, "router": place[routers], "radius": radius,
     }
 
 
-def search_tree(tree: dict, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """The k best (score, id) of a tree for one query, best first; the row with id ``own`` is left out."""
-    vectors, ids = tree["vectors"], tree["ids"]
-    square = float((query.astype(np.float64) ** 2).sum()) + tree["longest"]
-
-    def distance(rows: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(square - 2.0 * (vectors[rows] @ query).astype(np.float64), 0))
-
-    best, reach = [], np.inf
-    root = float(distance(tree["router"][:1])[0])
-    waiting = [(max(root - tree["radius"][0], 0.0), 0, root)]
-    slack = 1e-6 * (1 + np.sqrt(square))
-    while waiting:
-        bound, page, to_router = heapq.heappop(waiting)
-        if bound > reach + slack:
-            break
-        if tree["leaf"][page]:
-            first, last = tree["first"][page], tree["last"][page]
-            ends = np.searchsorted(tree["gap"][first:last], [to_router - reach - slack, to_router + reach + slack])
-            rows = slice(first + ends[0], first + ends[1])
-            scores, names = vectors[rows] @ query, ids[rows]
-            good = np.flatnonzero((scores >= (best[-1][0] if len(best) == k else -np.inf)) & (names != own))
-            if len(good) > k:
-                good = good[scores[good] >= np.partition(scores[good], -k)[-k]]
-                good = good[np.lexsort((names[good], -scores[good]))[:k]]
-            if len(good):
-                found = zip(map(int, scores[good]), names[good].tolist(), strict=True)
-                best = sorted([*best, *found], key=lambda x: (-x[0], x[1]))[:k]
-                if len(best) == k:
-                    reach = np.sqrt(max(square - 2.0 * float(best[-1][0]), 0))
+def search_block(tree: dict, names: np.ndarray, asked: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best rows of a tree for each query, best first, as (query's place, id, score).
+
+    ``names`` has the queries' ids; rows with a query's own id are no candidates for it.
+    """
+    vectors, ids, n = tree["vectors"], tree["ids"], len(names)
+    squares = (asked.astype(np.float64) ** 2).sum(axis=1) + tree["longest"]
+    slack = 1e-6 * (1 + np.sqrt(squares))
+    to_router = np.sqrt(np.maximum(squares - 2.0 * (vectors[tree["router"]] @ asked.T).astype(np.float64), 0))
+    bound = to_router - tree["radius"][:, None]
+    for page in np.flatnonzero(~tree["leaf"]):  # a page stands before those below it
+        below = slice(tree["first"][page], tree["last"][page])
+        bound[below] = np.maximum(bound[below], bound[page])
+    lowest = np.iinfo(np.int64).min if vectors.dtype == np.int64 else -np.inf
+    # The k-th best so far: its score, id and distance.
+    worst, worst_id, reach = np.full(n, lowest, vectors.dtype), np.zeros(n, np.int64), np.full(n, np.inf)
+    best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, vectors.dtype)
+    leaves = np.flatnonzero(tree["leaf"])
+    for page in leaves[np.argsort(bound[leaves].sum(axis=1), kind="stable")]:
+        asking = np.flatnonzero(bound[page] <= reach + slack)
+        if not len(asking):
             continue
-        inside = np.arange(tree["first"][page], tree["last"][page])
-        inside = inside[np.abs(to_router - tree["page_gap"][inside]) - tree["radius"][inside] <= reach + slack]
-        away = distance(tree["router"][inside])
-        for p, d, low in zip(inside.tolist(), away.tolist(), (away - tree["radius"][inside]).tolist(), strict=True):
-            if low <= reach + slack:
-                heapq.heappush(waiting, (max(low, 0.0), p, d))
+        first, last, around = tree["first"][page], tree["last"][page], reach[asking] + slack[asking]
+        ends = (to_router[page, asking] - around).min(), (to_router[page, asking] + around).max()
+        rows = slice(*(first + np.searchsorted(tree["gap"][first:last], ends)))
+        scores, own = vectors[rows] @ asked[asking].T, ids[rows, None]
+        good = (scores > worst[asking]) | ((scores == worst[asking]) & (own < worst_id[asking]))
+        good = good.astype(bool) & (own != names[asking])
+        many = np.flatnonzero(good.sum(axis=0) > 4 * k)
+        if len(many):
+            kth = np.partition(np.where(good[:, many], scores[:, many], lowest), -k, axis=0)[-k]
+            good[:, many] &= (scores[:, many] >= kth).astype(bool)
+        row, query = np.nonzero(good)
+        if not len(row):
+            continue
+        found = asking[query], ids[rows][row], scores[row, query]
+        places, others, points = (np.concatenate(x) for x in zip(best, found, strict=True))
+        order = np.lexsort((others, -points, places))
+        order = order[np.arange(len(order)) - np.searchsorted(places[order], places[order]) < k]
+        best = places[order], others[order], points[order]
+        counts = np.bincount(best[0], minlength=n)
+        full = np.flatnonzero(counts == k)
+        last_ones = np.cumsum(counts)[full] - 1
+        worst[full], worst_id[full] = best[2][last_ones], best[1][last_ones]
+        reach[full] = np.sqrt(np.maximum(squares[full] - 2.0 * worst[full].astype(np.float64), 0))
     return best
 
 
+def search_tree(tree: dict, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
+    """The k best (score, id) of a tree for one query, best first; the row with id ``own`` is left out."""
+    _, found, scores = search_block(tree, np.array([own]), query[None], k)
+    return list(zip(map(int, scores), found.tolist(), strict=True))
+
+
 def planted_trees(rows: DataFrame, width: int, kind: str) -> DataFrame:
     """One row per tree over (vec_id, vector); ``kind`` is the components' type, int or bigint."""
     n = rows.count()
@@ -164,7 +175,7 @@ def planted_trees(rows: DataFrame, width: int, kind: str) -> DataFrame:
         tree["vectors"] = tree["vectors"].reshape(-1)
         row = {"tree": table["tree"][0].as_py(), "width": width} | {k: v.tolist() for k, v in tree.items()}
         kinds = {"ids": pa.int64(), "vectors": pa.int32() if kind == "int" else pa.int64(), "leaf": pa.bool_()}
-        kinds |= dict.fromkeys(["gap", "radius", "page_gap"], pa.float64())
+        kinds |= dict.fromkeys(["gap", "radius"], pa.float64())
         fields = [("tree", pa.int64()), ("width", pa.int32())]
         fields += [(k, pa.list_(kinds.get(k, pa.int32()))) for k in tree]
         return pa.Table.from_pylist([row], pa.schema(fields))
@@ -188,9 +199,6 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int) -> DataFrame:
     queries = usable.filter(is_query)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-queries.count() // QUERY_BLOCK)))).alias("block")
     blocks = queries.groupBy(block).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    # The trees' numbers are one small array; each block of queries is dealt to all of them.
-    numbers = [r[0] for r in trees.select("tree").collect()]
-    dealt = blocks.withColumn("tree", F.explode(F.lit(numbers).cast("array<bigint>")))
 
     @F.arrow_udf("array<struct<query_id:bigint,vec_id:bigint,score:decimal(38,0)>>")
     def search(tree_rows: pa.Array, query_rows: pa.Array) -> pa.Array:
@@ -205,12 +213,17 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int) -> DataFrame:
             most = tree["longest"] * float((asked.astype(np.float64) ** 2).sum(axis=1).max(initial=0))
             exact = np.float64 if most < 2.0**104 else np.int64 if most < 2.0**124 else object
             tree["vectors"], asked = tree["vectors"].astype(exact), asked.astype(exact)
-            names = block.values.field("vec_id").to_pylist()
-            found = [(q, search_tree(tree, q, x, k)) for q, x in zip(names, asked, strict=True)]
-            out.append([{"query_id": q, "vec_id": i, "score": s} for q, best in found for s, i in best])
+            names = block.values.field("vec_id").to_numpy()
+            places, ids, scores = search_block(tree, names, asked, k)
+            out.append(
+                [{"query_id": q, "vec_id": i, "score": int(s)} for q, i, s in zip(names[places].tolist(), ids.tolist(), scores, strict=True)]
+            )
         return pa.array(out, pa.list_(pa.struct([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.decimal128(38, 0))])))
 
-    pairs = trees.select("tree", F.struct("*").alias("page")).join(dealt, "tree")
+    # Each tree passes all blocks of queries, which every task holds once. The number of tasks is fixed, because
+    # the work grows with the pairs and not with the bytes, by which Spark merges tasks.
+    spread = trees.select("tree", F.struct("*").alias("page")).repartition(max(1, trees.count()), "tree")
+    pairs = spread.crossJoin(F.broadcast(blocks))
     found = pairs.select(F.explode(search("page", "queries")).alias("f")).select("f.*")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

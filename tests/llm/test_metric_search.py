@@ -64,3 +64,12 @@ def test_large_components_and_repeated_ids(spark, scratch):
             best = sorted((-sum(a * b for a, b in zip(x, y)), k) for k, y in whole if k != q)[:5]
             want |= {(q, n + 1): (k, max(min(-s, 2**63 - 1), -(2**63))) for n, (s, k) in enumerate(best)}
     assert got == want
+
+
+def test_queries_are_not_copied_for_each_tree(spark, monkeypatch):
+    monkeypatch.setattr(metric_search, "TREE_ROWS", 20)
+    rows = spark.range(100).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("int"), F.lit(1)).alias("vector"))
+    found = top_inner_products(rows, F.col("vec_id") % 10 == 0, 2)
+    # The only rows that are multiplied are the results.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate ") == 1
+    assert found.filter("rank = 1").count() == 10
