@@ -14,8 +14,13 @@ for long texts by banded MinHash; callers verify with the exact Jaccard index.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 from pyspark.sql.window import Window
 
 
@@ -74,44 +79,54 @@ def shingle_hashes(df: DataFrame, id_col: str, text_col: str, k: int = 5) -> Dat
     """(id, shingles): distinct 64-bit hashes of runs of ``k`` consecutive words.
 
     Text is lower-cased and split on whitespace; a text shorter than ``k``
-    words is one shingle. The word array is materialised as a column before
-    the per-shingle lambda runs, so each text is split once, not once per
-    shingle.
+    words is one shingle, and one without words is left out. A shingle is a hash of
+    its words' hashes. These are bound to a lambda's variable, so that each text is
+    split once: a column would be put back into the per-shingle lambda wherever the
+    planner moves a filter on the shingles.
     """
     words = F.filter(F.split(F.lower(F.col(text_col)), r"\s+", -1), lambda w: w != F.lit(""))
-    split = df.select(F.col(id_col).alias("id"), words.alias("_w"))
-    n = F.size("_w")
-    starts = F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1)))
-    sh = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(F.col("_w"), i, k), " ")))
-    return split.select("id", F.when(n > 0, F.array_distinct(sh)).alias("shingles")).filter(
-        F.col("shingles").isNotNull()
-    )
+
+    def runs(w: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(w) - k, F.lit(0)))
+        # Behind the last word there are nulls, which a hash leaves out.
+        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + j) for j in range(k)])))
+
+    shingles = F.get(F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), runs), F.lit(0))
+    return df.filter(F.col(text_col).rlike(r"\S")).select(F.col(id_col).alias("id"), shingles.alias("shingles"))
 
 
 def minhash_signatures(shingles: DataFrame, n_hashes: int) -> DataFrame:
     """(id, sig): ``n_hashes`` MinHash values per shingle set.
 
-    Shingles are exploded to rows and every hash is a plain seeded column
-    expression, so the work runs in generated code; the per-record minimum is
-    a hash aggregation with a map-side partial step.
+    A set is hashed where it stands, so no row is made or moved for a shingle.
     """
-    rows = shingles.select("id", F.explode("shingles").alias("s"))
-    hashed = rows.select("id", *[F.xxhash64(F.col("s"), F.lit(i)).alias(f"h{i}") for i in range(n_hashes)])
-    mins = hashed.groupBy("id").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(n_hashes)])
-    return mins.select("id", F.array(*[F.col(f"h{i}") for i in range(n_hashes)]).alias("sig"))
+    numbers = np.random.default_rng(n_hashes).integers(0, 1 << 64, (n_hashes, 2), dtype=np.uint64, endpoint=False)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A few sets at a time, so that their shingles stay in the processor's cache.
+        for batch in (b.slice(at, 256) for b in batches for at in range(0, len(b), 256)):
+            sets = batch.column("shingles")
+            lengths = np.array(sets.value_lengths(), dtype=np.int64)
+            values, starts = sets.flatten().to_numpy().view(np.uint64), np.cumsum(lengths) - lengths
+            out = np.empty((len(sets), n_hashes), dtype=np.uint64)
+            for i, (mask, factor) in enumerate(numbers):
+                out[:, i] = np.minimum.reduceat((values ^ mask) * (factor | np.uint64(1)), starts)
+            ends = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * n_hashes, pa.int32())
+            sig = pa.ListArray.from_arrays(ends, pa.array(out.reshape(-1).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), sig], ["id", "sig"])
+
+    schema = shingles.select("id").schema.add("sig", ArrayType(LongType()))
+    return shingles.select("id", "shingles").mapInArrow(sign, schema)
 
 
 def lsh_candidates(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
     """Distinct (id1 < id2) pairs agreeing on all ``rows`` values of some band."""
-    banded = signatures.select(
-        "id",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)))
-        ).alias("band", "bucket"),
-    )
-    a = banded.select(F.col("id").alias("id1"), "band", "bucket")
-    b = banded.select(F.col("id").alias("id2"), "band", "bucket")
-    return a.join(b, ["band", "bucket"]).filter(F.col("id1") < F.col("id2")).select("id1", "id2").distinct()
+    buckets = F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
+    # A bucket's number holds its band; most buckets have one record and end here.
+    shared = signatures.select("id", F.explode(buckets).alias("bucket")).groupBy("bucket").agg(F.collect_set("id").alias("ids"))
+    first = shared.filter(F.size("ids") > 1).select("ids", F.explode("ids").alias("id1"))
+    later = F.filter("ids", lambda i: i > F.col("id1"))
+    return first.select("id1", F.explode(later).alias("id2")).distinct()
 
 
 def jaccard(a: str, b: str):

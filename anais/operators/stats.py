@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from anais.functions.text import fold_key
 from anais.operators.graph import component_sizes, connected_components
 from anais.operators.similarity import jaccard, lsh_candidates, minhash_signatures, shingle_hashes
+from anais.session import materialize
 
 
 def named_mentions(mentions: DataFrame) -> DataFrame:
@@ -84,10 +85,14 @@ def near_duplicates(
 
     Banded MinHash proposes candidates (with 20 bands of 5 rows a pair at 0.8
     is found with probability above 0.999); every candidate is then checked
-    with the exact Jaccard index of its shingle sets.
+    with the exact Jaccard index of its shingle sets. Only the texts of candidates
+    are read again for that, so no shingle set is stored or moved for the others.
     """
-    sh = shingle_hashes(records.filter(F.col("resumo").isNotNull()), "codigo", "resumo", shingle).cache()
-    cand = lsh_candidates(minhash_signatures(sh, bands * rows), bands, rows)
+    texts = records.filter(F.col("resumo").isNotNull()).select("codigo", "resumo")
+    signatures = minhash_signatures(shingle_hashes(texts, "codigo", "resumo", shingle), bands * rows)
+    cand, _ = materialize(lsh_candidates(signatures, bands, rows), "alike-texts")
+    named = cand.select(F.explode(F.array("id1", "id2")).alias("codigo")).distinct()
+    sh, _ = materialize(shingle_hashes(texts.join(named, "codigo", "left_semi"), "codigo", "resumo", shingle), "candidate-shingles")
     a = sh.select(F.col("id").alias("id1"), F.col("shingles").alias("s1"))
     b = sh.select(F.col("id").alias("id2"), F.col("shingles").alias("s2"))
     j = cand.join(a, "id1").join(b, "id2")
@@ -139,11 +144,14 @@ def same_title_links(records: DataFrame, shingle: int = 5) -> DataFrame:
     Every record is linked to the first one with its title and run, which connects the same records
     as all pairs would.
     """
-    titled = records.select("codigo", fold_key(F.col("titulo")).alias("title"))
-    repeated = titled.groupBy("title").count().filter("count > 1").select("title")
-    same = titled.join(repeated, "title", "left_semi")
+    titled = records.select("codigo", fold_key(F.col("titulo")).alias("key"))
+    repeated = titled.groupBy("key").agg(F.min("codigo").alias("title"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # From here on, a title is the number of its first record.
+    same, _ = materialize(titled.join(repeated, "key").select("codigo", "title"), "repeated-titles")
     texts = records.join(same, "codigo", "left_semi")
-    runs = shingle_hashes(texts, "codigo", "resumo", shingle).select(F.col("id").alias("codigo"), F.explode("shingles").alias("run"))
+    # Stored, because a filter on the shingles would else be moved to where all records are.
+    sets, _ = materialize(shingle_hashes(texts, "codigo", "resumo", shingle), "titled-runs")
+    runs = sets.select(F.col("id").alias("codigo"), F.explode("shingles").alias("run"))
     tagged = runs.join(same, "codigo")
     first = tagged.groupBy("title", "run").agg(F.min("codigo").alias("dst"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     return tagged.join(first, ["title", "run"]).select(F.col("codigo").alias("src"), "dst").filter("src != dst").distinct()

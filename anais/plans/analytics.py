@@ -34,7 +34,8 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.near_duplicates(load_current(spark, data_dir, "resumo"))
+    records, _ = materialize(load_current(spark, data_dir, "resumo"), "abstracts")
+    return S.near_duplicates(records)
 
 
 def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

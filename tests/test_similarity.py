@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from anais.operators.similarity import edit_distance_pairs
+from anais.operators.similarity import edit_distance_pairs, lsh_candidates, minhash_signatures, shingle_hashes
 from anais.operators.stats import near_duplicates
 
 
@@ -97,3 +97,10 @@ def test_near_duplicates_exact_and_high_recall(spark):
     for k, v in got.items():
         assert abs(v - truth[k]) < 1e-12
     assert len(got) >= 0.95 * len(truth)
+
+
+def test_signing_makes_no_row_for_each_shingle(spark):
+    texts = spark.createDataFrame([(k, " ".join(f"w{k // 2}x{i}" for i in range(40))) for k in range(6)], "codigo long, resumo string")
+    signed = minhash_signatures(shingle_hashes(texts, "codigo", "resumo"), 10)
+    assert "Generate" not in signed._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, lsh_candidates(signed, 5, 2).collect())) == [(0, 1), (2, 3), (4, 5)]
