@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from anais.operators.records import TEXT, trim_rows, with_row_hash
 from anais.session import is_folder, read_small_files, write_small_file
-from anais.sources.tables import SUBMISSION_COLUMNS
 
 
 def export_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1000) -> DataFrame:
@@ -35,10 +34,13 @@ def export_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1
     return stream.parquet(source)
 
 
-def newest_rows(rows: DataFrame) -> DataFrame:
-    """One row per record of ``rows``, which are hashed export rows or results of this function."""
+def newest_rows(rows: DataFrame, columns: list[str] = TEXT) -> DataFrame:
+    """One row per record of ``rows``, which are hashed export rows or results of this function.
+
+    Of the text, it has only ``columns``; they must include the title.
+    """
     newest = rows.groupBy("codigo").agg(
-        F.max(F.struct("exported_at", "_h1", "_h2", *TEXT)).alias("top"),
+        F.max(F.struct("exported_at", "_h1", "_h2", *columns)).alias("top"),
         F.max(F.struct("exported_at", "_not1", "_not2")).alias("low"),
     )
     return newest.select("codigo", "top.*", "low._not1", "low._not2")
@@ -50,13 +52,18 @@ def is_valid() -> Column:
     return F.coalesce(single & (F.col("titulo") != ""), F.lit(False))
 
 
-def run_upsert_stream(spark: SparkSession, data_dir: str, log_path: str, checkpoint: str, files_per_trigger: int = 1000):
-    """Log the changes of every available file, then stop; returns the query."""
+def run_upsert_stream(
+    spark: SparkSession, data_dir: str, log_path: str, checkpoint: str, files_per_trigger: int = 1000, columns: list[str] = TEXT
+):
+    """Log the changes of every available file, then stop; returns the query.
+
+    Rows are compared as a whole, but only the text ``columns`` are sorted, moved and kept.
+    """
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         hashed = with_row_hash(trim_rows(batch))
         inverted = hashed.withColumns({"_not1": F.bitwise_not("_h1"), "_not2": F.bitwise_not("_h2")})
-        newest_rows(inverted).write.mode("overwrite").parquet(f"{log_path}/epoch={epoch_id}")
+        newest_rows(inverted, columns).write.mode("overwrite").parquet(f"{log_path}/epoch={epoch_id}")
 
     q = (
         export_stream(spark, data_dir, files_per_trigger)
@@ -69,7 +76,7 @@ def run_upsert_stream(spark: SparkSession, data_dir: str, log_path: str, checkpo
     return q
 
 
-def fold_changes(spark: SparkSession, log_path: str, table_path: str) -> DataFrame:
+def fold_changes(spark: SparkSession, log_path: str, table_path: str, columns: list[str] = TEXT) -> DataFrame:
     """Bring the stored table up to date with the change log and return the valid records.
 
     Each version of the table is a folder of its own, so rows returned earlier stay readable. It counts
@@ -84,6 +91,6 @@ def fold_changes(spark: SparkSession, log_path: str, table_path: str) -> DataFra
         if entries:
             rows = rows.unionByName(spark.read.parquet(last["table"]).drop("valid"))
         last = {"epoch": epoch, "table": f"{table_path}/upto-{epoch}"}
-        newest_rows(rows).withColumn("valid", is_valid()).write.mode("overwrite").partitionBy("valid").parquet(last["table"])
+        newest_rows(rows, columns).withColumn("valid", is_valid()).write.mode("overwrite").partitionBy("valid").parquet(last["table"])
         write_small_file(spark, f"{table_path}/_versions/{epoch}.json", json.dumps(last))
-    return spark.read.parquet(last["table"]).filter(F.col("valid").cast("boolean")).select(*SUBMISSION_COLUMNS)
+    return spark.read.parquet(last["table"]).filter(F.col("valid").cast("boolean")).select("codigo", *columns, "exported_at")

@@ -54,3 +54,11 @@ def test_stream_counts_equal_batch_counts(spark, sf0001):
     # A second run resumes from the checkpoint and changes nothing.
     got = rows(streams.stream_author_counts(spark, sf0001).collect())
     assert got == duckdb_rows(sf0001, S.AUTHOR_MENTION_COUNTS_SQL)
+
+
+def test_counts_keep_only_their_own_text(spark, sf0001, scratch):
+    from anais.plans.streams import stream_email_domain_counts
+
+    assert stream_email_domain_counts(spark, sf0001, out=scratch).count()
+    (log,) = glob.glob(f"{scratch}/**/changes", recursive=True)
+    assert not {"resumo", "autores", "instituicao"} & set(spark.read.parquet(log).columns)
