@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from anais.functions.text import trim_spaces
+from anais.session import materialize
 from anais.sources.documents import table_refresh
 from anais.sources.tables import SUBMISSION_COLUMNS, SUBMISSION_TEXT_COLUMNS
 
@@ -130,17 +131,16 @@ def _quarantine_from(trimmed: DataFrame, s: DataFrame) -> DataFrame:
         *[F.col(f"top.{c}").alias(c) for c in TEXT],
         F.col("top.exported_at").alias("exported_at"),
     )
-    conflicts = s.filter(~F.col("single")).select(
-        "codigo", F.col("top.exported_at").alias("_latest")
-    )
-    # Repeated copies collapse first, in the map-side step of the
-    # de-duplication, so a record id repeated across a large share of the rows
-    # reaches the join as its few distinct rows, not as every copy.
+    conflicts = s.filter(~F.col("single")).select("codigo", F.col("top.exported_at").alias("_latest"))
+    # Stored first, so that the planner knows how few they are and the other rows stay where they are.
+    # What is left of a record id repeated across a large share of the rows collapses in the map-side
+    # step of the de-duplication.
+    conflicts, _ = materialize(conflicts, "conflicting-records")
     conflicting = (
-        trimmed.dropDuplicates()
-        .join(conflicts, "codigo")
+        trimmed.join(conflicts, "codigo")
         .filter(F.col("exported_at") == F.col("_latest"))
         .drop("_latest")
+        .dropDuplicates()
         .select(F.lit("conflicting_versions").alias("rule"), *SUBMISSION_COLUMNS)
     )
     return conflicting.unionByName(missing)
@@ -197,17 +197,22 @@ def records_as_of(raw: DataFrame, as_of) -> DataFrame:
     return current_records(raw.filter(F.col("exported_at") <= F.lit(as_of)))
 
 
-def batch_upsert(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Apply one export's rows to a stored records table.
+def apply_batch(stored: DataFrame | None, batch: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Write the table that one export makes of the stored records, and the export's rejected rows.
 
     Valid batch rows replace or insert their ``codigo``; a ``codigo`` whose
     batch rows disagree or lack a title loses its stored row. Nothing else
-    is deleted.
+    is deleted. Both outputs come from one aggregation of the batch.
     """
-    s = _latest_summary(trim_rows(batch), ["codigo"])
-    valid = _current_from(s)
-    if stored is None:
-        return valid
-    touched = s.select("codigo")
-    kept = stored.join(touched, "codigo", "left_anti")
-    return kept.unionByName(valid)
+    trimmed = trim_rows(batch)
+    s = _latest_summary(trimmed, ["codigo"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _quarantine_from(trimmed, s).write.mode("overwrite").parquet(quarantine_path)
+        new = _current_from(s)
+        if stored is not None:
+            # Stored first, so that the planner can leave the stored records where they are.
+            touched, _ = materialize(s.select("codigo"), "touched-records")
+            new = stored.join(touched, "codigo", "left_anti").unionByName(new)
+        new.write.mode("overwrite").parquet(table_path)
+    finally:
+        s.unpersist()

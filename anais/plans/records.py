@@ -121,10 +121,8 @@ def merge_submission_exports(
         if stop_after is not None and done >= stop_after:
             break
         batch = raw.filter(F.col("exported_at") == F.lit(t))
-        R.quarantine(batch).write.mode("overwrite").parquet(f"{base}/quarantine/v{i:05d}")
-        new = R.batch_upsert(stored, batch)
         path = f"{base}/v{i:05d}"
-        new.write.mode("overwrite").parquet(path)
+        R.apply_batch(stored, batch, path, f"{base}/quarantine/v{i:05d}")
         _append_log(spark, log_path, i, {"exported_at": t.isoformat(), "table": path})
         stored = spark.read.parquet(path)
         done += 1

@@ -152,3 +152,12 @@ def test_merged_exports_keep_the_rows_they_reject(spark, scratch):
     assert [r.codigo for r in merged.collect()] == [1]
     rejected = [spark.read.parquet(f"{scratch}/merged/quarantine/v{i:05d}").select("rule", "codigo").collect() for i in (0, 1)]
     assert [[tuple(r) for r in batch] for batch in rejected] == [[("missing_title", 2)], []]
+
+
+def test_only_conflicting_rows_are_compared(spark, sf0001):
+    from anais.operators.records import quarantine
+
+    found = quarantine(spark.read.parquet(f"{sf0001}/submissions.parquet"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The plan is read from the top: rows are joined with the conflicts before equal ones are removed.
+    assert plan.index("Aggregate") < plan.index("Join")
