@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, VarianceThresholdSelector, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,27 +140,38 @@ def theme_split(held_out_of: int = 5) -> Column:
     return F.pmod(F.xxhash64(F.col("codigo")), F.lit(held_out_of)) == 0
 
 
-def _text(records: DataFrame) -> DataFrame:
-    return records.withColumn("_text", F.concat_ws(" ", F.col("titulo"), F.col("titulo"), F.col("resumo")))
+def word_counts(records: DataFrame, buckets: int = 1 << 16) -> DataFrame:
+    """Add ``word_counts``: how often each word stands in the title, which counts twice, and the abstract.
+
+    Every word counts except Portuguese stop words: words are hashed into ``buckets`` features,
+    so the width is fixed and no vocabulary is gathered. Records that have their counts stay as
+    they are, so a caller can store them and split the texts once for training and prediction.
+    """
+    if "word_counts" in records.columns:
+        return records
+    text = F.lower(F.concat_ws(" ", F.col("titulo"), F.col("titulo"), F.col("resumo")))
+    ignored = ["", *StopWordsRemover.loadDefaultStopWords("portuguese")]
+    words = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: ~w.isin(ignored))
+    hashed = HashingTF(inputCol="_words", outputCol="word_counts", numFeatures=buckets)
+    return hashed.transform(records.withColumn("_words", words)).drop("_words")
 
 
-def train_theme_model(labelled: DataFrame, buckets: int = 1 << 16, max_iter: int = 30):
+def train_theme_model(labelled: DataFrame, max_iter: int = 30):
     """Fit TF-IDF + multinomial logistic regression; returns (labels, model).
 
-    Every word counts: words are hashed into ``buckets`` features, so the model's
-    width is fixed and no vocabulary is gathered. Each L-BFGS iteration is one
-    distributed pass over the cached training vectors; held-out accuracy settles
-    well before ``max_iter`` passes.
+    Each L-BFGS iteration is one distributed pass over the cached training vectors; held-out
+    accuracy settles well before ``max_iter`` passes.
     """
     from pyspark.ml.feature import StringIndexer
 
-    train = _text(labelled).filter(~theme_split())
-    indexer = StringIndexer(inputCol="theme_label", outputCol="label").fit(train)
+    # Dealt evenly, because every pass waits for the task with the most vectors.
+    tasks = 4 * labelled.sparkSession.sparkContext.defaultParallelism
+    train = word_counts(labelled).filter(~theme_split()).select("codigo", "theme_label", "word_counts").repartition(tasks, "codigo")
+    indexer = StringIndexer(inputCol="theme_label", outputCol="label").fit(labelled.filter(~theme_split()))
     stages = [
-        RegexTokenizer(inputCol="_text", outputCol="_tok", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        StopWordsRemover(inputCol="_tok", outputCol="_words", stopWords=StopWordsRemover.loadDefaultStopWords("portuguese")),
-        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=buckets),
-        IDF(inputCol="_tf", outputCol="features"),
+        IDF(inputCol="word_counts", outputCol="_weighted"),
+        # Without the features that no training text has, a pass is as wide as the vocabulary.
+        VarianceThresholdSelector(featuresCol="_weighted", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001, family="multinomial"),
     ]
     return list(indexer.labels), Pipeline(stages=stages).fit(indexer.transform(train))
@@ -174,7 +185,7 @@ def _predicted_label(labels: list[str]) -> Column:
 def predict_themes(trained, records: DataFrame, spellings: DataFrame) -> DataFrame:
     """(codigo, predicted): the predicted theme in its most frequent spelling."""
     labels, model = trained
-    scored = model.transform(_text(records))
+    scored = model.transform(word_counts(records))
     pred = scored.select("codigo", _predicted_label(labels).alias("theme_label"))
     # One row per theme label, no more rows than the model has classes, and the
     # fitted model already holds one coefficient row per class.
@@ -192,7 +203,7 @@ def theme_spellings(labelled: DataFrame) -> DataFrame:
 def held_out_accuracy(trained, labelled: DataFrame) -> tuple[float, float]:
     """(accuracy, accuracy of always predicting the commonest theme) on the held-out share."""
     labels, model = trained
-    test = _text(labelled).filter(theme_split())
+    test = word_counts(labelled).filter(theme_split())
     pred = model.transform(test).select("theme_label", _predicted_label(labels).alias("p"))
     acc = pred.select(F.avg((F.col("p") == F.col("theme_label")).cast("double"))).first()[0]
     base = test.select(F.avg((F.col("theme_label") == F.lit(labels[0])).cast("double"))).first()[0]

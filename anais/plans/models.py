@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from anais.operators import models as M
 from anais.plans.common import load_current
 from anais.plans.names import similar_pairs
+from anais.session import materialize
 from anais.sources.tables import read_table
 
 
@@ -19,7 +20,8 @@ def pair_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on records with a theme; predict a theme for every current record."""
-    records = load_current(spark, data_dir).cache()
+    texts = load_current(spark, data_dir, "titulo", "resumo", "temario")
+    records, _ = materialize(M.word_counts(texts).select("codigo", "temario", "word_counts"), "word-counts")
     labelled = M.theme_labels(records)
     model = M.train_theme_model(labelled)
     return M.predict_themes(model, records, M.theme_spellings(labelled))

@@ -40,3 +40,16 @@ def test_pair_model_auc_and_symmetry(spark, sf001):
     for k, v in a.items():
         assert 0.0 <= v <= 1.0
         assert abs(v - b[k]) < 1e-9
+
+
+def test_theme_model_is_as_wide_as_its_vocabulary(spark):
+    # Made-up records: the word tells the theme; "de" is a stop word.
+    rows = [(i, f"Palavra{i % 3}", "de texto" if i % 2 else None, f"tema {i % 3}") for i in range(60)]
+    records = spark.createDataFrame(rows, "codigo long, titulo string, resumo string, temario string")
+    counted = M.word_counts(records)
+    assert [sorted(r[0].values) for r in counted.orderBy("codigo").select("word_counts").head(2)] == [[2.0], [1.0, 2.0]]
+    labelled = M.theme_labels(counted.drop("titulo", "resumo"))
+    trained = M.train_theme_model(labelled)
+    assert trained[1].stages[-1].numFeatures == 4
+    found = M.predict_themes(trained, labelled, M.theme_spellings(labelled)).collect()
+    assert {r.codigo: r.predicted for r in found} == {r[0]: r[3] for r in rows}
