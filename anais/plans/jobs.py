@@ -10,6 +10,7 @@ from anais.operators import emails as E
 from anais.operators import names as N
 from anais.operators import records as R
 from anais.plans.records import out_dir
+from anais.session import materialize
 from anais.sources.csv import csv_report_sink
 from anais.sources.tables import submissions
 
@@ -23,7 +24,8 @@ def _name_tables(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     rollup = N.author_rollup(N.author_mentions(records)).cache()
     keyed = N.phonetic_keys(N.name_parts(rollup.select("autor"))).cache()
     blocks = N.phonetic_blocks(keyed)
-    sheet = N.review_sheet(N.similar_pairs(N.block_members(keyed)))
+    # Stored, because a sorted report reads its rows twice and comparing the names is the costliest step.
+    sheet, _ = materialize(N.review_sheet(N.similar_pairs(N.block_members(keyed))), "review-sheet")
     return rollup, blocks, sheet
 
 
@@ -49,6 +51,5 @@ def author_review_round(spark: SparkSession, data_dir: str, out: str | None = No
     rollup, blocks, sheet = _name_tables(records)
     csv_report_sink(rollup, f"{base}/authors", [F.col("autor")])
     csv_report_sink(blocks, f"{base}/blocks", [F.col("first"), F.col("last")])
-    sheet = sheet.cache()
     csv_report_sink(sheet, f"{base}/review_sheet", N.sheet_order())
     return sheet

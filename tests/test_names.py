@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from anais.functions.diff import diff_ops
 from anais.functions.phonetic import metaphone
 from anais.operators import names as N
+from anais.plans.common import load_current
+from anais.plans.jobs import _name_tables
 
 # Codes the encoder must reproduce (published Metaphone variant).
 PINNED_CODES = {
@@ -210,3 +212,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert a == b
+
+
+def test_sheet_of_the_reports_is_stored_before_it_is_sorted(spark, sf0001):
+    *_, sheet = _name_tables(load_current(spark, sf0001, "autores"))
+    assert "ArrowEvalPython" not in sheet._jdf.queryExecution().toString()
+    assert sheet.count() > 0
