@@ -181,7 +181,13 @@ def author_index(contribs: DataFrame, pub_ids: DataFrame) -> DataFrame:
     return g.select("autor", "n_items", html.alias("html"))
 
 
-def _numbered(records: DataFrame) -> DataFrame:
+def numbered(records: DataFrame) -> DataFrame:
+    """Add ``_ord``: the position of each record by id.
+
+    Numbered records stay as they are, so a caller can store them for several documents.
+    """
+    if "_ord" in records.columns:
+        return records
     r = records.withColumn("_all", F.lit(0))
     return running_number(r, "_all", "codigo", "_ord", ID_BUCKET).drop("_all")
 
@@ -215,7 +221,7 @@ def xml_dump(records: DataFrame, columns: list[str] | None = None, doc: str = "d
         F.lit('\n\n<article-dump codigo="'), F.col("codigo").cast("string"), F.lit('"><codigo>'),
         F.col("codigo").cast("string"), F.lit("</codigo>"), concat_skip_nulls(*children), F.lit("</article-dump>"),
     )
-    body = _numbered(records).select(
+    body = numbered(records).select(
         F.lit(doc).alias("doc"), F.col("_ord").cast("bigint").alias("ord"), "codigo", frag.alias("content")
     )
     return _wrap(doc, body, "<dumps>", "</dumps>", records)
@@ -238,7 +244,7 @@ def html_body(records: DataFrame, doc: str = "body") -> DataFrame:
         F.lit('\n<div class="resumo">'), F.coalesce(paragraphs, F.lit("")), F.lit("</div>"),
         F.lit("</section>"),
     )
-    body = _numbered(records).select(
+    body = numbered(records).select(
         F.lit(doc).alias("doc"), F.col("_ord").cast("bigint").alias("ord"), "codigo", frag.alias("content")
     )
     return _wrap(doc, body, "<div>", "</div>", records)

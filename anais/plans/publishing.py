@@ -136,7 +136,10 @@ def programme_book(spark: SparkSession, data_dir: str, out: str | None = None) -
 def publish_proceedings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the dump, contents, index and body documents; return the manifest."""
     base = out_dir(spark, out, "documents", "proceedings")
-    records = load_current(spark, data_dir).cache()
+    printed = load_current(spark, data_dir, "titulo", "resumo", "temario", "modalidade_aprovada", "instituicao", "autores").cache()
+    # Stored with their numbers, so that the texts are moved for that once and not for each document and the manifest.
+    records, _ = materialize(P.numbered(printed), "numbered-records")
+    printed.unpersist()
     contents = P.contents_summary(records, config_map(spark, data_dir, "modalidade"))
     contents_frags = P.ordered_html(
         contents.withColumn("_last", F.col("modality").isNull() & F.col("theme").isNull()),

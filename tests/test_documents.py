@@ -7,7 +7,8 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
-from anais.operators.publishing import html_body, xml_dump
+from anais.operators.publishing import html_body, numbered, xml_dump
+from anais.session import materialize
 
 SCHEMA = (
     "codigo bigint, titulo string, resumo string, temario string, modalidade_aprovada string, "
@@ -65,3 +66,11 @@ def test_html_body_escapes_and_breaks_lines(records):
     assert "A &lt; B &amp; C &gt; D" in body[30]
     assert "&lt;b&gt;tag&lt;/b&gt;" in body[12]
     assert "<b>tag" not in body[12]
+
+
+def test_stored_numbers_serve_every_document(records):
+    stored, _ = materialize(numbered(records), "numbered-records")
+    for document in (xml_dump, html_body):
+        fragments = document(stored)
+        assert "Window" not in fragments._jdf.queryExecution().toString()
+        assert sorted(map(tuple, fragments.collect()), key=str) == sorted(map(tuple, document(records).collect()), key=str)
