@@ -18,11 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 from pyspark.sql.window import Window
 
+from anais.session import materialize
+
 
 def _tagged_qgrams(df: DataFrame, key: str, q: int) -> DataFrame:
     """(key, len, gram): each q-gram tagged with its occurrence number."""
@@ -76,23 +80,39 @@ def edit_distance_pairs(keys: DataFrame, max_ratio: float = 0.15, key: str = "ke
 
 
 def shingle_hashes(df: DataFrame, id_col: str, text_col: str, k: int = 5) -> DataFrame:
-    """(id, shingles): distinct 64-bit hashes of runs of ``k`` consecutive words.
+    """(id, shingles): 64-bit hashes of the runs of ``k`` consecutive words, in the order of the text.
 
-    Text is lower-cased and split on whitespace; a text shorter than ``k``
-    words is one shingle, and one without words is left out. A shingle is a hash of
-    its words' hashes. These are bound to a lambda's variable, so that each text is
-    split once: a column would be put back into the per-shingle lambda wherever the
-    planner moves a filter on the shingles.
+    Text is lower-cased and split on whitespace; a text shorter than ``k`` words is one
+    shingle, and one without words is left out. A run that a text repeats is there each time.
+    Whole batches are hashed at once: each different word of a batch once, then all runs
+    together as weighted sums of their words' hashes.
     """
-    words = F.filter(F.split(F.lower(F.col(text_col)), r"\s+", -1), lambda w: w != F.lit(""))
-
-    def runs(w: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(w) - k, F.lit(0)))
-        # Behind the last word there are nulls, which a hash leaves out.
-        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + j) for j in range(k)])))
-
-    shingles = F.get(F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), runs), F.lit(0))
-    return df.filter(F.col(text_col).rlike(r"\S")).select(F.col(id_col).alias("id"), shingles.alias("shingles"))
+    weights = np.random.default_rng(k).integers(0, 1 << 64, k, dtype=np.uint64, endpoint=False) | np.uint64(1)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A few texts at a time, so that their words stay in the processor's cache.
+        for batch in (b.slice(at, 1024) for b in batches for at in range(0, len(b), 1024)):
+            texts = pc.ascii_trim_whitespace(batch.column("text"))
+            named = pc.fill_null(pc.not_equal(texts, ""), False)
+            words = pc.ascii_split_whitespace(texts.filter(named))
+            coded = words.flatten().dictionary_encode()
+            lowered = [w.decode("utf-8", "replace").lower() for w in coded.dictionary.cast(pa.binary()).to_pylist()]
+            known = hash_array(np.array(lowered, dtype=object), categorize=False)
+            lengths = words.value_lengths().to_numpy()
+            # Short texts are filled up with zeros to one run.
+            filled = np.maximum(lengths, k)
+            ends, total = np.cumsum(filled), filled.sum()
+            hashes = np.zeros(total + k - 1, dtype=np.uint64)
+            hashes[np.arange(len(coded)) + np.repeat(ends - filled - np.cumsum(lengths) + lengths, lengths)] = known[coded.indices]
+            sums = sum(hashes[j:total + j] * weight for j, weight in enumerate(weights))
+            inside = np.ones(total, dtype=bool)
+            inside[(ends[:, None] - np.arange(1, k)).ravel()] = False
+            offsets = pa.array(np.concatenate([[0], np.cumsum(filled - k + 1)]), pa.int32())
+            shingles = pa.ListArray.from_arrays(offsets, pa.array(sums[inside].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("id").filter(named), shingles], ["id", "shingles"])
+
+    given = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return given.mapInArrow(runs, given.select("id").schema.add("shingles", ArrayType(LongType())))
 
 
 def minhash_signatures(shingles: DataFrame, n_hashes: int) -> DataFrame:
@@ -121,12 +141,13 @@ def minhash_signatures(shingles: DataFrame, n_hashes: int) -> DataFrame:
 
 def lsh_candidates(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
     """Distinct (id1 < id2) pairs agreeing on all ``rows`` values of some band."""
+    # A bucket's number holds its band. Stored, so that both sides of the join sign no text again.
     buckets = F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
-    # A bucket's number holds its band; most buckets have one record and end here.
-    shared = signatures.select("id", F.explode(buckets).alias("bucket")).groupBy("bucket").agg(F.collect_set("id").alias("ids"))
-    first = shared.filter(F.size("ids") > 1).select("ids", F.explode("ids").alias("id1"))
-    later = F.filter("ids", lambda i: i > F.col("id1"))
-    return first.select("id1", F.explode(later).alias("id2")).distinct()
+    stored, _ = materialize(signatures.select("id", buckets.alias("buckets")), "text-buckets")
+    members = stored.select("id", F.explode("buckets").alias("bucket"))
+    # Most buckets have one record: a join drops them as it reads, while a list for each would first be built.
+    a, b = members.withColumnRenamed("id", "id1"), members.withColumnRenamed("id", "id2")
+    return a.join(b, "bucket").filter(F.col("id1") < F.col("id2")).select("id1", "id2").distinct()
 
 
 def jaccard(a: str, b: str):

@@ -151,7 +151,7 @@ def same_title_links(records: DataFrame, shingle: int = 5) -> DataFrame:
     texts = records.join(same, "codigo", "left_semi")
     # Stored, because a filter on the shingles would else be moved to where all records are.
     sets, _ = materialize(shingle_hashes(texts, "codigo", "resumo", shingle), "titled-runs")
-    runs = sets.select(F.col("id").alias("codigo"), F.explode("shingles").alias("run"))
+    runs = sets.select(F.col("id").alias("codigo"), F.explode(F.array_distinct("shingles")).alias("run"))
     tagged = runs.join(same, "codigo")
     first = tagged.groupBy("title", "run").agg(F.min("codigo").alias("dst"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     return tagged.join(first, ["title", "run"]).select(F.col("codigo").alias("src"), "dst").filter("src != dst").distinct()

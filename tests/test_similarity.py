@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import pytest
 
@@ -104,3 +105,36 @@ def test_signing_makes_no_row_for_each_shingle(spark):
     signed = minhash_signatures(shingle_hashes(texts, "codigo", "resumo"), 10)
     assert "Generate" not in signed._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(tuple, lsh_candidates(signed, 5, 2).collect())) == [(0, 1), (2, 3), (4, 5)]
+
+
+def test_shingles_match_the_runs_of_any_text(spark):
+    # Made up for the test: odd spacing, capitals with special small forms, short, blank and missing texts.
+    texts = [
+        "a b c d e f", "A  B\tC\nD E F ", "a b c d e a b c d e", "a b c", " A b\x0bC", "c b a", "", " \n ", None, "  x",
+        "ΟΔΟΣ İstanbul Ç É ß æ", "οδος i̇stanbul ç é ß æ", "a b c d e f g", "ab c d e f", "a bc d e f",
+    ] + [f"w{i} x y z w{i // 2} v" for i in range(2500)]
+    df = spark.createDataFrame(list(enumerate(texts)), "codigo bigint, resumo string").coalesce(1)
+    got = {r.id: r.shingles for r in shingle_hashes(df, "codigo", "resumo").collect()}
+    pairs = set()
+    for i, text in enumerate(texts):
+        w = re.findall(r"[^ \t-\r]+", (text or "").lower())
+        runs = [" ".join(w[at:at + 5]) for at in range(max(len(w) - 4, 1))] if w else []
+        pairs |= set(zip(runs, got.pop(i, []), strict=True))
+    assert not got
+    # One hash for each run, and one run for each hash.
+    assert len(pairs) == len({run for run, _ in pairs}) == len({value for _, value in pairs})
+
+
+def test_the_search_handles_no_word_or_bucket_as_a_list_item_of_its_own(spark):
+    texts = spark.createDataFrame([(k, " ".join(f"w{k // 3}x{i}" for i in range(40))) for k in range(6)], "codigo long, resumo string")
+    sets = shingle_hashes(texts, "codigo", "resumo")
+    assert "lambda" not in sets._jdf.queryExecution().optimizedPlan().toString()
+    found = lsh_candidates(minhash_signatures(sets, 10), 5, 2)
+    assert "collect_set" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(0, 1), (0, 2), (1, 2), (3, 4), (3, 5), (4, 5)]
+
+
+def test_texts_without_words_have_no_near_duplicates(spark):
+    blank = spark.createDataFrame([(1, None), (2, ""), (3, " \n"), (4, " \n")], "codigo long, resumo string").coalesce(1)
+    assert shingle_hashes(blank, "codigo", "resumo").count() == 0
+    assert near_duplicates(blank).count() == 0
