author_review_round: number the names of each block in one pass

Symptom: The sorted names were read three times, once to number the whole table, once to find where each block starts and once to join both.
Evidence: On 114,211 export rows the job read 1,747,254 rows and its plans held 26 scans and 44 exchanges.
Fix: Positions now count within each block from the start, through one small table with a row for each task and block. A large block stays spread over tasks in that join too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1666 -> 1407 s, shuffle 2.01 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 5.87 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 17010 -> 11853 s, shuffle 12.64 -> 12.34 GB, spill 0.00 -> 0.00 GB, read 35.89 -> 35.68 GB, longest task 95 -> 62 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1614 -> 1360 s, shuffle 2.01 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.85 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -103,14 +103,13 @@ def block_members(keyed: DataFrame) -> DataFrame:
     """Members of blocks with two or more names, numbered in review order.
 
     (first, last, pos, nome, n): pos is 1-based in the block's order, n the
-    block size. All names are sorted together over many tasks, and a block's
-    positions count from its first place.
+    block size. All names are sorted together over many tasks, so a large block
+    is spread over several of them.
     """
     order = [c.alias(f"o{i}") for i, c in enumerate(_member_order(F.col("autor_trm"), F.col("autor")))]
-    placed = sorted_number(keyed.select("first", "last", *order), ["first", "last", "o0", "o1", "o2"], "place")
-    blocks = placed.groupBy("first", "last").agg(F.min("place").alias("start"), F.count(F.lit(1)).alias("n"))
-    pos = (F.col("place") - F.col("start") + 1).cast("int").alias("pos")
-    return placed.join(blocks.filter("n > 1"), ["first", "last"]).select("first", "last", pos, F.col("o1").alias("nome"), "n")
+    names, block = keyed.select("first", "last", *order), ["first", "last"]
+    placed = sorted_number(names, [*block, "o0", "o1", "o2"], "pos", within=block, size="n")
+    return placed.filter("n > 1").select(*block, F.col("pos").cast("int").alias("pos"), F.col("o1").alias("nome"), "n")
 
 
 def letter_bits(name: Column) -> Column:

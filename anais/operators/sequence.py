@@ -63,19 +63,30 @@ def fill_forward(
     )
 
 
-def sorted_number(df: DataFrame, order: list[str], out: str) -> DataFrame:
+def sorted_number(
+    df: DataFrame, order: list[str], out: str, within: list[str] | None = None, size: str | None = None
+) -> DataFrame:
     """Add ``out``: 1-based position of each row in the whole table, sorted by the columns ``order``.
 
+    With ``within``, the first few of these columns, each group of equal values there is counted
+    on its own, and rows with a null there are left out. ``size`` names a column for the number of
+    rows counted together.
+
     The rows are sorted over many tasks, each with a range of keys, and stored. The positions are
-    counted on from range to range through a table with one row a task. Rows that tie in all of
-    ``order`` stand in any order.
+    counted on from range to range through a table with one row for each task and group. Rows that
+    tie in all of ``order`` stand in any order.
     """
     spread = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
     # Numbered rows are stored, because a second run may cut the ranges elsewhere.
     rows, _ = materialize(spread, "sorted-rows")
-    # The high bits of the id name the task, the low 33 count its rows from 0.
-    task = F.shiftright("_id", 33).alias("_task")
-    sizes = rows.groupBy(task).agg(F.count(F.lit(1)).alias("_n"))
-    before = sizes.select("_task", (F.sum("_n").over(Window.orderBy("_task")) - F.col("_n")).alias("_before"))
-    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before") + 1
-    return rows.withColumn("_task", task).join(before, "_task").withColumn(out, place).drop("_id", "_task", "_before")
+    # The high bits of the id name the task, the low 33 count its rows.
+    rows, groups = rows.withColumn("_task", F.shiftright("_id", 33)), within or []
+    runs = rows.groupBy(*groups, "_task").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*groups)
+    runs = runs.select(
+        *groups, "_task", "_first",
+        (F.sum("_n").over(group.orderBy("_task")) - F.col("_n")).alias("_before"),
+        *([F.sum("_n").over(group).alias(size)] if size else []),
+    )
+    place = F.col("_id") - F.col("_first") + F.col("_before") + 1
+    return rows.join(runs, [*groups, "_task"]).withColumn(out, place).drop("_id", "_task", "_first", "_before")

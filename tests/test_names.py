@@ -184,6 +184,12 @@ def test_blocked_join_equals_all_pairs_with_tiles(spark):
     assert got == sorted(want)
 
 
+def test_block_members_leave_out_missing_codes_and_count_equal_names(spark):
+    rows = [("A", "B", "x", "x"), ("A", "B", "x", "x"), ("A", None, "y", "y"), ("A", None, "z", "z"), (None, "B", "w", "w")]
+    keyed = spark.createDataFrame(rows, "first string, last string, autor string, autor_trm string")
+    assert sorted(map(tuple, N.block_members(keyed).collect())) == [("A", "B", 1, "x", 2), ("A", "B", 2, "x", 2)]
+
+
 def test_block_members_order(spark):
     keyed = spark.createDataFrame(
         [("A", "B", "x", "maria  silva"), ("A", "B", "y", "maria silva"), ("A", "B", "z", "maria-silva"), ("C", "D", "w", "solo")],
