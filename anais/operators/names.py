similar_pairs: measure each distance once and load the export once

Symptom: Cost grew faster than the export, because every candidate pair had its edit distance computed several times. The export was also loaded twice, for the names and for the dictionary of their sound codes.
Evidence: From 9.4 to 59.2 MB of submissions, CPU seconds grew with the power 1.20 (4.3 to 39.1) and shuffle with 1.34 (7.5 to 88.8 MB).
Fix: The greatest distance that a pair may have is worked out first, so one bounded distance decides. The name parts are stored once and read for both uses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1180 -> 648 s, shuffle 0.72 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.68 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 106 -> 80 MB; at 6 GB of input CPU 8416 -> 3964 s, shuffle 4.24 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 3.97 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 857 -> 578 s, shuffle 0.72 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.68 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 106 -> 80 MB.

@@ -86,7 +86,7 @@ def phonetic_keys(parts: DataFrame, length: int = 5) -> DataFrame:
     The dictionary grows with the vocabulary, not with the records, and the
     adaptive planner broadcasts it only when its measured size allows.
     """
-    words = parts.select(F.col("given").alias("word")).unionByName(parts.select(F.col("surname").alias("word")))
+    words = parts.select(F.explode(F.array("given", "surname")).alias("word"))
     codes = word_codes(words, length=length).cache()
     g = codes.select(F.col("word").alias("given"), F.col("code").alias("first"))
     s = codes.select(F.col("word").alias("surname"), F.col("code").alias("last"))
@@ -160,7 +160,8 @@ def similar_pairs(
         *[F.col(c).alias(f"{c}2") for c in ("pos", "nome", "len", "bits", "wide")],
     )
     maxlen = F.greatest(F.col("len1"), F.col("len2"))
-    bound = F.when(F.col("wide1") | F.col("wide2"), F.lit(2.0 * cut)).otherwise(F.lit(cut)) * maxlen
+    share = F.when(F.col("wide1") | F.col("wide2"), F.lit(2.0 * cut)).otherwise(F.lit(cut))
+    bound = share * maxlen
     cond = (
         (F.col("pos1") > F.col("pos2"))
         # The distance is at least the length gap and half the number of differing bits, so this loses no pair.
@@ -170,14 +171,13 @@ def similar_pairs(
     # The number of tasks is fixed, because the work grows with the pairs and not with the bytes, by which Spark merges tasks.
     keys, tasks = ["first", "last", "ta", "tb"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys).filter(cond)
-    limit = F.floor(bound).cast("int")
+    # The greatest distance that is kept. Beyond it levenshtein gives -1, so it runs once for a pair, not once for each test.
+    whole = F.floor(bound).cast("int")
+    limit = F.when(whole / maxlen < share, whole).otherwise(whole - 1)
     dist = F.call_function("levenshtein", F.col("nome1"), F.col("nome2"), limit)
-    pairs = pairs.withColumn("dist", dist).filter(F.col("dist") >= 0)
-    d = F.col("dist").cast("double") / maxlen.cast("double")
-    keep = (d < F.lit(cut)) | ((F.col("wide1") | F.col("wide2")) & (d < F.lit(2.0 * cut)))
-    return pairs.filter(keep).select(
+    return pairs.filter(dist >= 0).select(
         "first", "last", "pos1", "pos2", "nome1", "nome2",
-        F.bround(F.lit(100.0) * (F.lit(1.0) - d), 0).cast("int").alias("score"),
+        F.bround(F.lit(100.0) * (F.lit(1.0) - dist / maxlen), 0).cast("int").alias("score"),
     )
 
 

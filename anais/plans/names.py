@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from anais.operators import names as N
 from anais.plans.common import load_current
 from anais.plans.records import out_dir, written_report
+from anais.session import materialize
 
 
 def author_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,9 @@ def name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phonetic_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.phonetic_keys(name_parts(spark, data_dir))
+    # Stored, because the names are read once for their words and once to take the codes.
+    parts, _ = materialize(name_parts(spark, data_dir), "name-parts")
+    return N.phonetic_keys(parts)
 
 
 def phonetic_blocks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

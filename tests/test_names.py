@@ -184,6 +184,32 @@ def test_blocked_join_equals_all_pairs_with_tiles(spark):
     assert got == sorted(want)
 
 
+def test_pairs_at_the_bounds_of_every_length(spark):
+    """Distances just below, at and above both bounds, for names of up to 60 letters made up for the test."""
+    rows, want = [], {}
+    for length, relaxed in itertools.product(range(2, 61), (False, True)):
+        for edits in {int(length * share) + k for share in (0.2, 0.4) for k in (-1, 0, 1)} & set(range(length)):
+            name = " " + "a" * (length - 1) if relaxed else "a" * length
+            block = f"{length}-{edits}-{relaxed}"
+            rows += [(block, "L", 1, name, 2), (block, "L", 2, name[: length - edits] + "b" * edits, 2)]
+            d = edits / length
+            if d < 0.2 or relaxed and d < 0.4:
+                want[block] = round(100 * (1 - d))
+    members = spark.createDataFrame(rows, "first string, last string, pos int, nome string, n bigint")
+    assert {r.first: r.score for r in N.similar_pairs(members).select("first", "score").collect()} == want
+
+
+def test_edit_distance_runs_once_to_choose_a_pair_and_once_for_its_score(spark):
+    plan = N.similar_pairs(_pair_members(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("levenshtein(") == 2
+
+
+def test_names_are_taken_from_the_export_once(spark, sf0001):
+    from anais.plans.names import phonetic_keys
+
+    assert "submissions.parquet" not in phonetic_keys(spark, sf0001)._jdf.queryExecution().toString()
+
+
 def test_block_members_leave_out_missing_codes_and_count_equal_names(spark):
     rows = [("A", "B", "x", "x"), ("A", "B", "x", "x"), ("A", None, "y", "y"), ("A", None, "z", "z"), (None, "B", "w", "w")]
     keyed = spark.createDataFrame(rows, "first string, last string, autor string, autor_trm string")
