@@ -23,7 +23,8 @@ def _name_tables(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Author rollup, block report and review sheet, sharing the keyed names."""
     rollup = N.author_rollup(N.author_mentions(records)).cache()
     keyed = N.phonetic_keys(N.name_parts(rollup.select("autor"))).cache()
-    blocks = N.phonetic_blocks(keyed)
+    # Dealt out in the order of the written report, so that its sort needs no second shuffle and no second grouping.
+    blocks = N.phonetic_blocks(keyed.repartitionByRange("first", "last"))
     # Stored, because a sorted report reads its rows twice and comparing the names is the costliest step.
     sheet, _ = materialize(N.review_sheet(N.similar_pairs(N.block_members(keyed))), "review-sheet")
     return rollup, blocks, sheet

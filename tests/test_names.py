@@ -250,3 +250,10 @@ def test_sheet_of_the_reports_is_stored_before_it_is_sorted(spark, sf0001):
     *_, sheet = _name_tables(load_current(spark, sf0001, "autores"))
     assert "ArrowEvalPython" not in sheet._jdf.queryExecution().toString()
     assert sheet.count() > 0
+
+
+def test_block_report_is_sorted_where_its_names_were_grouped(spark, sf0001):
+    _, blocks, _ = _name_tables(load_current(spark, sf0001, "autores"))
+    plan = blocks.orderBy("first", "last")._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("InMemoryTableScan")[0].count("Exchange") == 1
+    assert blocks.count() > 0
